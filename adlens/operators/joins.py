@@ -50,7 +50,7 @@ def lookup_join(
     def condition(extra: list[Column]) -> Column:
         eqs = [F.col(b).eqNullSafe(F.col(s)) if ns else (F.col(b) == F.col(s)) for b, s, ns in keys]
         parts = eqs + extra + ([residual] if residual is not None else [])
-        return reduce(lambda a, c: a & c, parts)
+        return reduce(lambda a, c: a & c, parts) if parts else F.lit(True)
 
     if fits_broadcast(small, limit):
         return big.join(F.broadcast(small), condition([]), how)

@@ -24,7 +24,8 @@ from adlens.schemas import MATCH_COLUMNS
 
 POINT_COLUMNS = ["client_id", "has_details", "sex", "age", "country", "city"]
 
-_NULL_STR = F.lit(None).cast("string")
+def _null_str() -> Column:
+    return F.lit(None).cast("string")
 
 
 def rule_side(rules: DataFrame, timed: bool, with_writes: bool = False) -> DataFrame:
@@ -54,7 +55,7 @@ def rule_side(rules: DataFrame, timed: bool, with_writes: bool = False) -> DataF
 
 def _index_values(has_rule: Column, xs: Column) -> Column:
     # A null rule or a null list is a wildcard; an empty list yields no entry.
-    return F.when(~has_rule | xs.isNull(), F.array(_NULL_STR)).otherwise(F.array_distinct(xs))
+    return F.when(~has_rule | xs.isNull(), F.array(_null_str())).otherwise(F.array_distinct(xs))
 
 
 def index_rules(rules: DataFrame) -> DataFrame:
@@ -71,8 +72,8 @@ def probe_points(points: DataFrame) -> DataFrame:
         .withColumn("p_country", F.lower("country"))
         .withColumn("p_city", F.lower("city"))
     )
-    return p.withColumn("pk_country", F.explode(F.array_distinct(F.array(F.col("p_country"), _NULL_STR)))).withColumn(
-        "pk_city", F.explode(F.array_distinct(F.array(F.col("p_city"), _NULL_STR)))
+    return p.withColumn("pk_country", F.explode(F.array_distinct(F.array(F.col("p_country"), _null_str())))).withColumn(
+        "pk_city", F.explode(F.array_distinct(F.array(F.col("p_city"), _null_str())))
     )
 
 
@@ -141,11 +142,15 @@ def attach_ads(pairs: DataFrame, ads: DataFrame, at: str | None = None) -> DataF
     return joined.withColumn("ad_announcement_id", F.col("a_id")).drop("a_id", "a_from", "a_to")
 
 
-def as_match_rows(joined: DataFrame, timed: bool = True) -> DataFrame:
-    """Project joined pairs to the match columns (with the ping's ``ts``/``seq`` when timed)."""
+def as_match_rows(joined: DataFrame, timed: bool = True, ts_from: str = "ts") -> DataFrame:
+    """Project joined pairs to the match columns (with the ping's time and ``seq`` when timed).
+
+    ``ts_from`` names the column reported as the ping's ``ts``.
+    """
     with_key = joined.withColumn("match_key", match_key())
-    cols = MATCH_COLUMNS if timed else MATCH_COLUMNS[:-2]
-    return with_key.select(*cols)
+    if not timed:
+        return with_key.select(*MATCH_COLUMNS[:-2])
+    return with_key.select(*MATCH_COLUMNS[:-2], F.col(ts_from).alias("ts"), "seq")
 
 
 def match_at_time(pings: DataFrame, rule_versions: DataFrame, ad_versions: DataFrame) -> DataFrame:

@@ -7,12 +7,42 @@ from pyspark.sql import functions as F
 
 from adlens.operators.state import latest_envelope
 from adlens.plans import inputs
+from adlens.plans.reference_sql import (
+    current_cte,
+    ingest_sql,
+    rejects_cte,
+    table_sql,
+    valid_cte,
+    versions_sql,
+    with_ctes,
+)
 from adlens.session import new_run_dir
 from adlens.sources.changelog import log_path, read_log
 from adlens.sources.ingest import all_rejects, clean_records, valid_raw
 from adlens.sources.sinks import materialize, path_exists, write_table
 
 
+# DuckDB SQL stating what the jobs below return.
+INGEST_CLIENT_LOG_SQL = ingest_sql("client")
+INGEST_RULE_LOG_SQL = ingest_sql("rule")
+INGEST_AD_LOG_SQL = ingest_sql("ad")
+INGEST_PARTNER_LOG_SQL = ingest_sql("partner")
+INGEST_REJECTS_SQL = with_ctes(rejects_cte()) + "SELECT * FROM rejects"
+CLIENT_TABLE_SQL = table_sql("client")
+RULE_TABLE_SQL = table_sql("rule")
+AD_TABLE_SQL = table_sql("ad")
+PARTNER_TABLE_SQL = table_sql("partner")
+RULE_VERSIONS_SQL = versions_sql("rule")
+AD_VERSIONS_SQL = versions_sql("ad")
+CLIENT_VERSIONS_SQL = versions_sql("client")
+COMPACT_CLIENT_LOG_SQL = (
+    with_ctes(valid_cte("client"))
+    + "SELECT key, ts, seq, value FROM (SELECT *, row_number() OVER (PARTITION BY key ORDER BY ts DESC, seq DESC) AS rn "
+    "FROM v_client) WHERE rn = 1"
+)
+LIVE_RULE_RECORDS_SQL = with_ctes(valid_cte("rule"), current_cte("rule")) + "SELECT key, value FROM cur_rule"
+
+
 # ---------------------------------------------------------------- ingest
 
 

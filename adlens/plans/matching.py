@@ -28,6 +28,17 @@ from adlens.operators.matching import (
 from adlens.operators.state import in_force, state_at
 from adlens.operators.views import upsert_view
 from adlens.plans import inputs
+from adlens.plans.reference_sql import (
+    MATCH_KEY_SQL,
+    MATCH_OUT,
+    SNAPSHOT_MATCHES,
+    TIMED_MATCHES,
+    current_cte,
+    satisfied_sql,
+    state_at_cte,
+    valid_cte,
+    with_ctes,
+)
 from adlens.schemas import MATCH_COLUMNS
 from adlens.session import new_run_dir
 from adlens.sources.changelog import log_path, read_log
@@ -40,6 +51,65 @@ MATCH_SCHEMA = T.StructType(
 )
 
 
+# DuckDB SQL stating what the jobs below return.
+AD_MATCHES_SQL = TIMED_MATCHES + f"SELECT {MATCH_KEY_SQL} AS match_key, {MATCH_OUT}, ts, seq FROM matches"
+AD_MATCHES_SNAPSHOT_SQL = SNAPSHOT_MATCHES + f"SELECT {MATCH_KEY_SQL} AS match_key, * FROM snap"
+AD_MATCHES_REPEATED_SQL = (
+    TIMED_MATCHES
+    + f"SELECT {MATCH_KEY_SQL} AS match_key, m.rule_id, m.client_id, m.ad_announcement_id, m.announcement_name, "
+    "m.announcement_text, m.announcement_category, m.ad_partner_id, m.ts, m.seq FROM matches m "
+    "JOIN v_rule w ON w.key = m.rule_id AND w.value IS NOT NULL AND w.ts <= m.ts"
+)
+_LAST_TS = "(SELECT max(ts) FROM (SELECT ts FROM client_log UNION ALL SELECT ts FROM rule_log UNION ALL SELECT ts FROM ad_log))"
+AD_MATCHES_AS_OF_SQL = with_ctes(
+    valid_cte("client"),
+    valid_cte("rule"),
+    valid_cte("ad"),
+    state_at_cte("client", _LAST_TS),
+    state_at_cte("rule", _LAST_TS),
+    state_at_cte("ad", _LAST_TS),
+    "snap AS (SELECT r.key AS rule_id, c.key AS client_id, a.key AS ad_announcement_id, "
+    "a.value.announcement_details.name AS announcement_name, a.value.announcement_details.text AS announcement_text, "
+    "a.value.announcement_details.category AS announcement_category, "
+    "a.value.announcement_details.ad_partner_id AS ad_partner_id "
+    "FROM at_client c JOIN at_rule r ON "
+    + satisfied_sql("r.value.rule", "c.value.client_details")
+    + " JOIN at_ad a ON a.key = r.value.ad_announcement_id)",
+) + f"SELECT {MATCH_KEY_SQL} AS match_key, * FROM snap"
+MATCH_VIEW_SQL = (
+    TIMED_MATCHES
+    + f"SELECT {MATCH_KEY_SQL} AS match_key, {MATCH_OUT}, ts, seq FROM (SELECT *, row_number() OVER (PARTITION BY "
+    "client_id, rule_id, ad_announcement_id ORDER BY ts DESC, seq DESC) AS rn FROM matches) WHERE rn = 1"
+)
+PARTNER_ENRICHMENT_SQL = TIMED_MATCHES.replace("WITH ", "WITH " + valid_cte("partner") + ",\n" + current_cte("partner") + ",\n", 1) + (
+    f"SELECT {MATCH_KEY_SQL} AS match_key, m.rule_id, m.client_id, m.ad_announcement_id, m.announcement_name, "
+    "m.announcement_text, m.announcement_category, m.ad_partner_id, m.ts, m.seq, p.value.name AS partner_name, "
+    "p.value.url AS partner_url FROM matches m LEFT JOIN cur_partner p ON p.key = m.ad_partner_id"
+)
+ADS_ALL_RULES_SQL = with_ctes(
+    valid_cte("client"),
+    valid_cte("rule"),
+    valid_cte("ad"),
+    current_cte("client"),
+    current_cte("rule"),
+    current_cte("ad"),
+    "ad_rules AS (SELECT a.key AS ad_id, r.key AS rule_id, r.value.rule AS rule FROM cur_ad a "
+    "JOIN cur_rule r ON r.value.ad_announcement_id = a.key)",
+    "per_ad AS (SELECT ad_id, count(*) AS rules FROM ad_rules GROUP BY ad_id)",
+    "passed AS (SELECT c.key AS client_id, x.ad_id, count(*) AS passed FROM cur_client c JOIN ad_rules x ON "
+    + satisfied_sql("x.rule", "c.value.client_details")
+    + " GROUP BY c.key, x.ad_id)",
+) + (
+    "SELECT p.client_id, p.ad_id AS ad_announcement_id, n.rules FROM passed p JOIN per_ad n ON n.ad_id = p.ad_id "
+    "WHERE p.passed = n.rules"
+)
+ONE_AD_PER_PING_SQL = TIMED_MATCHES + (
+    f"SELECT {MATCH_KEY_SQL} AS match_key, {MATCH_OUT}, ts, seq FROM (SELECT *, row_number() OVER (PARTITION BY seq "
+    "ORDER BY ad_announcement_id, rule_id) AS rn FROM matches) WHERE rn = 1"
+)
+UNROUTABLE_MATCHES_SQL = TIMED_MATCHES + "SELECT seq, ts, client_id, rule_id FROM pairs WHERE ad_id IS NULL"
+
+
 def match_pings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match rows of every ping (lazy; the basis of the match reports)."""
     return match_at_time(
@@ -122,12 +192,14 @@ def unroutable_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_or_empty(spark, paths["unroutable"], MATCH_SCHEMA).select("seq", "ts", "client_id", "rule_id")
 
 
-def repeated_matches(pings: DataFrame, rule_versions_with_writes: DataFrame, ad_versions: DataFrame) -> DataFrame:
+def repeated_matches(
+    pings: DataFrame, rule_versions_with_writes: DataFrame, ad_versions: DataFrame, ts_from: str = "ts"
+) -> DataFrame:
     """Match rows repeated once per write of the rule so far, as the original rule list did."""
     pairs = satisfied_pairs(pings, rule_side(rule_versions_with_writes, timed=True, with_writes=True), at="ts")
     joined = attach_ads(pairs, ad_side(ad_versions, timed=True), at="ts")
     copies = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("writes").cast("int"))))
-    return as_match_rows(copies)
+    return as_match_rows(copies, ts_from=ts_from)
 
 
 def ad_matches_repeated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -87,3 +87,100 @@ TIMED_MATCHES = (
         "AND (a.vt IS NULL OR x.ts < a.vt))",
     )
 )
+
+
+def flat_cols(log: str, prefix: str = "value") -> str:
+    """The flattened payload columns of a log, as the clean tables name them."""
+    v = prefix
+    if log == "client":
+        d = f"{v}.client_details"
+        return (
+            f"({v} IS NOT NULL AND {d} IS NOT NULL) AS has_details, {d}.name AS name, {d}.sex AS sex, "
+            f"{d}.age AS age, {d}.country AS country, {d}.city AS city"
+        )
+    if log == "rule":
+        r = f"{v}.rule"
+        return (
+            f"{v}.name AS name, {v}.ad_announcement_id AS ad_announcement_id, "
+            f"({v} IS NOT NULL AND {r} IS NOT NULL) AS has_rule, {r}.sex_constraint AS sex_constraint, "
+            f"{r}.age_constraint AS age_constraint, {r}.country_constraint AS country_constraint, "
+            f"{r}.city_constraint AS city_constraint"
+        )
+    if log == "ad":
+        d = f"{v}.announcement_details"
+        return (
+            f"({v} IS NOT NULL AND {d} IS NOT NULL) AS has_details, {d}.name AS announcement_name, "
+            f"{d}.text AS announcement_text, {d}.category AS announcement_category, {d}.ad_partner_id AS ad_partner_id"
+        )
+    return f"{v}.name AS name, {v}.url AS url"
+
+
+ID_COLUMN = {"client": "client_id", "rule": "rule_id", "ad": "ad_id", "partner": "partner_id"}
+
+UTC_DAY = "CAST(timezone('UTC', {ts}) AS DATE)"
+
+# Characters of the Unicode White_Space property, as a regular-expression class.
+WHITE_SPACE_CLASS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def ingest_sql(log: str) -> str:
+    return (
+        with_ctes(valid_cte(log))
+        + f"SELECT key, ts, seq, key AS {ID_COLUMN[log]}, value IS NULL AS deleted, {flat_cols(log)} FROM v_{log}"
+    )
+
+
+def table_sql(log: str) -> str:
+    return with_ctes(valid_cte(log), current_cte(log)) + (
+        f"SELECT key AS {ID_COLUMN[log]}, ts, seq, {flat_cols(log)} FROM cur_{log}"
+    )
+
+
+def versions_sql(log: str) -> str:
+    return with_ctes(valid_cte(log), versions_cte(log)) + (
+        f"SELECT key AS {ID_COLUMN[log]}, seq, vf AS valid_from, vt AS valid_to, value IS NULL AS deleted, "
+        f"{flat_cols(log)} FROM ver_{log}"
+    )
+
+
+def rejects_cte() -> str:
+    parts = []
+    for log in ("client", "rule", "ad", "partner"):
+        parts.append(
+            f"SELECT DISTINCT ON (seq) '{log}' AS log, seq, key, ts, CASE WHEN key IS NULL THEN 'null_key' "
+            f"WHEN value IS NOT NULL AND value.id IS NULL THEN 'null_id' "
+            f"WHEN value IS NOT NULL AND value.id <> key THEN 'key_mismatch' END AS reason FROM {log}_log "
+            f"WHERE key IS NULL OR (value IS NOT NULL AND (value.id IS NULL OR value.id <> key))"
+        )
+    return "rejects AS (" + " UNION ALL ".join(parts) + ")"
+
+
+MATCH_OUT = (
+    "rule_id, client_id, ad_announcement_id, announcement_name, announcement_text, announcement_category, ad_partner_id"
+)
+
+# Live clients, rules and ads matched as of now; columns as the current eligibility table.
+SNAPSHOT_MATCHES = with_ctes(
+    valid_cte("client"),
+    valid_cte("rule"),
+    valid_cte("ad"),
+    current_cte("client"),
+    current_cte("rule"),
+    current_cte("ad"),
+    "snap AS (SELECT r.key AS rule_id, c.key AS client_id, a.key AS ad_announcement_id, "
+    "a.value.announcement_details.name AS announcement_name, a.value.announcement_details.text AS announcement_text, "
+    "a.value.announcement_details.category AS announcement_category, "
+    "a.value.announcement_details.ad_partner_id AS ad_partner_id "
+    "FROM cur_client c JOIN cur_rule r ON "
+    + satisfied_sql("r.value.rule", "c.value.client_details")
+    + " JOIN cur_ad a ON a.key = r.value.ad_announcement_id)",
+)
+
+
+def state_at_cte(log: str, instant: str) -> str:
+    """Version of each key in force at ``instant``, deleted keys dropped."""
+    return (
+        f"at_{log} AS (SELECT key, ts, seq, value FROM (SELECT *, row_number() OVER "
+        f"(PARTITION BY key ORDER BY ts DESC, seq DESC) AS rn FROM v_{log} WHERE ts <= {instant}) "
+        f"WHERE rn = 1 AND value IS NOT NULL)"
+    )
