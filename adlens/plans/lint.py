@@ -7,12 +7,114 @@ from pyspark.sql import functions as F
 
 from adlens.functions.constraints import lower_list
 from adlens.plans import inputs
+from adlens.plans.reference_sql import WHITE_SPACE_CLASS, current_cte, lc, valid_cte, with_ctes
 
 # Starts or ends with a character of the Unicode White_Space property.
 PADDED = r"^\p{IsWhite_Space}|\p{IsWhite_Space}\z"
 
 STRING_LISTS = ["sex_constraint", "country_constraint", "city_constraint"]
 
+# ---------------------------------------------------------------- reference SQL
+
+_PAD = f"'^{WHITE_SPACE_CLASS}|{WHITE_SPACE_CLASS}$'"
+
+
+def _sql_padded(x: str) -> str:
+    return f"coalesce(regexp_matches({x}, {_PAD}), false)"
+
+
+def _sql_any_padded(xs: str) -> str:
+    return f"coalesce(len(list_filter({xs}, lambda x: {_sql_padded('x')})) > 0, false)"
+
+
+def _sql_case_dup(xs: str) -> str:
+    return f"coalesce(len(list_distinct(list_transform({xs}, lambda x: {lc('x')}))) < len({xs}), false)"
+
+
+_RL = "r.value.rule"
+_RULE_CHECKS = [
+    ("null_rule", f"{_RL} IS NULL"),
+    ("no_ad", "r.value.ad_announcement_id IS NULL"),
+    ("unknown_ad", "r.value.ad_announcement_id IS NOT NULL AND r.value.ad_announcement_id NOT IN (SELECT key FROM cur_ad)"),
+    (
+        "empty_list",
+        " OR ".join(f"coalesce(len({_RL}.{c}) = 0, false)" for c in ("sex_constraint", "country_constraint", "city_constraint")),
+    ),
+    ("age_ignored", f"{_RL}.age_constraint IS NOT NULL AND len({_RL}.age_constraint) <> 2"),
+    ("age_reversed", f"coalesce(len({_RL}.age_constraint) = 2 AND {_RL}.age_constraint[1] > {_RL}.age_constraint[2], false)"),
+    ("padded_value", " OR ".join(_sql_any_padded(f"{_RL}.{c}") for c in ("sex_constraint", "country_constraint", "city_constraint"))),
+    ("case_duplicate", " OR ".join(_sql_case_dup(f"{_RL}.{c}") for c in ("sex_constraint", "country_constraint", "city_constraint"))),
+]
+
+# DuckDB SQL stating what the jobs below return.
+RULE_LINT_SQL = with_ctes(valid_cte("rule"), valid_cte("ad"), current_cte("rule"), current_cte("ad")) + " UNION ALL ".join(
+    f"SELECT r.key AS rule_id, '{name}' AS issue FROM cur_rule r WHERE {cond}" for name, cond in _RULE_CHECKS
+)
+_CD = "c.value.client_details"
+_CLIENT_CHECKS = [
+    ("no_details", f"{_CD} IS NULL"),
+    ("null_sex", f"{_CD} IS NOT NULL AND {_CD}.sex IS NULL"),
+    ("null_age", f"{_CD} IS NOT NULL AND {_CD}.age IS NULL"),
+    ("null_country", f"{_CD} IS NOT NULL AND {_CD}.country IS NULL"),
+    ("null_city", f"{_CD} IS NOT NULL AND {_CD}.city IS NULL"),
+    ("age_out_of_range", f"{_CD} IS NOT NULL AND ({_CD}.age < 0 OR {_CD}.age > 120)"),
+    (
+        "padded_value",
+        f"{_CD} IS NOT NULL AND ({_sql_padded(_CD + '.sex')} OR {_sql_padded(_CD + '.country')} "
+        f"OR {_sql_padded(_CD + '.city')})",
+    ),
+]
+CLIENT_LINT_SQL = with_ctes(valid_cte("client"), current_cte("client")) + " UNION ALL ".join(
+    f"SELECT c.key AS client_id, '{name}' AS issue FROM cur_client c WHERE {cond}" for name, cond in _CLIENT_CHECKS
+)
+ORPHAN_ADS_SQL = with_ctes(valid_cte("rule"), valid_cte("ad"), current_cte("rule"), current_cte("ad")) + (
+    "SELECT a.key AS ad_announcement_id, a.value.announcement_details.name AS announcement_name, "
+    "a.value.announcement_details.ad_partner_id AS ad_partner_id FROM cur_ad a "
+    "WHERE a.key NOT IN (SELECT value.ad_announcement_id FROM cur_rule WHERE value.ad_announcement_id IS NOT NULL)"
+)
+UNKNOWN_PARTNER_ADS_SQL = with_ctes(
+    valid_cte("ad"),
+    valid_cte("partner"),
+    current_cte("ad"),
+    current_cte("partner"),
+    "last_p AS (SELECT key, value IS NULL AS deleted FROM (SELECT *, row_number() OVER (PARTITION BY key "
+    "ORDER BY ts DESC, seq DESC) AS rn FROM v_partner) WHERE rn = 1)",
+) + (
+    "SELECT a.key AS ad_announcement_id, a.value.announcement_details.ad_partner_id AS ad_partner_id, "
+    "coalesce(l.deleted, false) AS deleted FROM cur_ad a LEFT JOIN last_p l ON l.key = a.value.announcement_details.ad_partner_id "
+    "WHERE a.value.announcement_details.ad_partner_id IS NOT NULL "
+    "AND a.value.announcement_details.ad_partner_id NOT IN (SELECT key FROM cur_partner)"
+)
+
+
+def _sql_norm(xs: str) -> str:
+    return f"list_sort(list_distinct(list_transform({xs}, lambda x: {lc('x')})))"
+
+
+DUPLICATE_RULES_SQL = with_ctes(
+    valid_cte("rule"),
+    current_cte("rule"),
+    "sig AS (SELECT key AS rule_id, (value.ad_announcement_id, value.rule IS NULL, "
+    f"{_sql_norm('value.rule.sex_constraint')}, value.rule.age_constraint, "
+    f"{_sql_norm('value.rule.country_constraint')}, {_sql_norm('value.rule.city_constraint')}) AS s FROM cur_rule)",
+) + (
+    "SELECT rule_id, min(rule_id) OVER (PARTITION BY s) AS group_id, count(*) OVER (PARTITION BY s) AS group_size "
+    "FROM sig QUALIFY count(*) OVER (PARTITION BY s) >= 2"
+)
+DUPLICATE_RECORDS_SQL = " UNION ALL ".join(
+    f"SELECT '{log}' AS log, seq, count(*) AS copies, count(DISTINCT (key, ts, value)) = 1 AS identical "
+    f"FROM {log}_log GROUP BY seq HAVING count(*) > 1"
+    for log in ("client", "rule", "ad", "partner")
+)
+LATE_RECORDS_SQL = with_ctes(
+    valid_cte("client"),
+    "pm AS (SELECT seq, key, ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prior_max "
+    "FROM v_client)",
+) + (
+    "SELECT seq, key, ts, CAST(epoch_ms(prior_max) - epoch_ms(ts) AS BIGINT) AS lag_ms FROM pm "
+    "WHERE ts < prior_max - INTERVAL 1 HOUR"
+)
+
 
 def padded(c: Column) -> Column:
     return F.coalesce(c.rlike(PADDED), F.lit(False))

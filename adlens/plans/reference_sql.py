@@ -184,3 +184,16 @@ def state_at_cte(log: str, instant: str) -> str:
         f"(PARTITION BY key ORDER BY ts DESC, seq DESC) AS rn FROM v_{log} WHERE ts <= {instant}) "
         f"WHERE rn = 1 AND value IS NOT NULL)"
     )
+
+
+def timed_with(*ctes: str) -> str:
+    """The timed-match CTEs followed by more CTEs."""
+    return TIMED_MATCHES.rstrip("\n") + ",\n" + ",\n".join(ctes) + "\n"
+
+
+def snapshot_with(*ctes: str) -> str:
+    """The snapshot CTEs followed by more CTEs."""
+    return SNAPSHOT_MATCHES.rstrip("\n") + ",\n" + ",\n".join(ctes) + "\n"
+
+
+RULE_WRITES_CTE = "w AS (SELECT seq, ts, key AS id FROM v_rule WHERE value IS NOT NULL)"

@@ -18,11 +18,148 @@ from adlens.operators.joins import lookup_join
 from adlens.operators.matching import POINT_COLUMNS, rule_side, satisfied_pairs
 from adlens.plans import inputs
 from adlens.plans.matching import match_pings, snapshot_matches, with_partners
+from adlens.plans.reference_sql import (
+    MATCH_KEY_SQL,
+    SNAPSHOT_MATCHES,
+    TIMED_MATCHES,
+    UTC_DAY,
+    current_cte,
+    in_list_sql,
+    in_range_sql,
+    lc,
+    satisfied_sql,
+    snapshot_with,
+    timed_with,
+    valid_cte,
+    with_ctes,
+)
 
 # Sketch size of the distinct-count estimates: 2^14 buckets, about 0.8% relative error.
 HLL_LG_K = 14
 
 
+# ---------------------------------------------------------------- reference SQL
+
+_D = "c.value.client_details"
+_R = "r.value.rule"
+_VERDICTS = (
+    "verdicts AS (SELECT c.key AS client_id, r.key AS rule_id, "
+    f"{in_list_sql(_R + '.city_constraint', _D + '.city')} AS city_ok, "
+    f"{in_list_sql(_R + '.country_constraint', _D + '.country')} AS country_ok, "
+    f"{in_list_sql(_R + '.sex_constraint', _D + '.sex')} AS sex_ok, "
+    f"{in_range_sql(_R + '.age_constraint', _D + '.age')} AS age_ok, "
+    f"{satisfied_sql(_R, _D)} AS satisfied, r.value.ad_announcement_id AS ad_announcement_id "
+    "FROM cur_client c CROSS JOIN cur_rule r)"
+)
+_CURRENT = [valid_cte("client"), valid_cte("rule"), current_cte("client"), current_cte("rule")]
+
+# DuckDB SQL stating what the jobs below return.
+CONSTRAINT_VERDICTS_SQL = with_ctes(*_CURRENT, _VERDICTS) + (
+    "SELECT client_id, rule_id, city_ok, country_ok, sex_ok, age_ok, satisfied FROM verdicts"
+)
+ELIGIBLE_PAIRS_SQL = with_ctes(*_CURRENT, _VERDICTS) + (
+    "SELECT client_id, rule_id, ad_announcement_id FROM verdicts WHERE satisfied"
+)
+RULE_FUNNEL_SQL = with_ctes(*_CURRENT, _VERDICTS) + (
+    "SELECT r.key AS rule_id, (SELECT count(*) FROM cur_client) AS clients, "
+    "coalesce(sum(city_ok::INT), 0) AS pass_city, coalesce(sum(country_ok::INT), 0) AS pass_country, "
+    "coalesce(sum(sex_ok::INT), 0) AS pass_sex, coalesce(sum(age_ok::INT), 0) AS pass_age, "
+    "coalesce(sum(satisfied::INT), 0) AS pass_all FROM cur_rule r LEFT JOIN verdicts v ON v.rule_id = r.key "
+    "GROUP BY r.key"
+)
+RULE_REACH_PREVIEW_SQL = with_ctes(valid_cte("client"), current_cte("client")) + (
+    "SELECT (SELECT count(*) FROM cur_client) AS reach_clients, "
+    "(SELECT count(*) FROM v_client WHERE value IS NOT NULL) AS reach_pings"
+)
+RULE_CHANGE_IMPACT_SQL = with_ctes(
+    valid_cte("client"),
+    valid_cte("rule"),
+    current_cte("client"),
+    "rv AS (SELECT key AS rule_id, seq, ts, value, lag(value) OVER w AS prev_value, lag(seq) OVER w AS prev_seq "
+    "FROM v_rule WINDOW w AS (PARTITION BY key ORDER BY ts, seq))",
+    "upd AS (SELECT * FROM rv WHERE value IS NOT NULL AND prev_seq IS NOT NULL AND prev_value IS NOT NULL)",
+    "ev AS (SELECT u.rule_id, u.seq, u.ts, "
+    + satisfied_sql("u.value.rule", _D)
+    + " AS new_ok, "
+    + satisfied_sql("u.prev_value.rule", _D)
+    + " AS old_ok FROM upd u LEFT JOIN cur_client c ON true)",
+) + (
+    "SELECT rule_id, seq, ts, coalesce(sum(old_ok::INT), 0) AS clients_before, "
+    "coalesce(sum(new_ok::INT), 0) AS clients_after, coalesce(sum((new_ok AND NOT old_ok)::INT), 0) AS gained, "
+    "coalesce(sum((old_ok AND NOT new_ok)::INT), 0) AS lost FROM ev GROUP BY rule_id, seq, ts"
+)
+AD_AUDIENCE_SIZE_SQL = snapshot_with(
+    "nr AS (SELECT value.ad_announcement_id AS ad, count(*) AS n FROM cur_rule GROUP BY 1)",
+    "na AS (SELECT ad_announcement_id AS ad, count(DISTINCT client_id) AS n FROM snap GROUP BY 1)",
+) + (
+    "SELECT a.key AS ad_announcement_id, coalesce(nr.n, 0) AS rules, coalesce(na.n, 0) AS audience FROM cur_ad a "
+    "LEFT JOIN nr ON nr.ad = a.key LEFT JOIN na ON na.ad = a.key"
+)
+CLIENTS_WITHOUT_ADS_SQL = snapshot_with("seen AS (SELECT DISTINCT client_id FROM snap)") + (
+    "SELECT c.key AS client_id, c.value.client_details IS NOT NULL AS has_details, "
+    "c.value.client_details.country AS country, c.value.client_details.city AS city FROM cur_client c "
+    "WHERE c.key NOT IN (SELECT client_id FROM seen)"
+)
+DEAD_RULES_SQL = snapshot_with(
+    "hit AS (SELECT DISTINCT rule_id FROM snap)",
+    "reach AS (SELECT r.key AS rule_id, count(c.key) AS n FROM cur_rule r LEFT JOIN cur_client c ON "
+    + satisfied_sql(_R, _D)
+    + " GROUP BY r.key)",
+) + (
+    "SELECT r.key AS rule_id, r.value.ad_announcement_id AS ad_announcement_id, CASE "
+    "WHEN r.value.ad_announcement_id IS NULL THEN 'no_ad' "
+    "WHEN r.value.ad_announcement_id NOT IN (SELECT key FROM cur_ad) THEN 'unknown_ad' "
+    "WHEN (SELECT n FROM reach x WHERE x.rule_id = r.key) = 0 THEN 'no_audience' END AS reason "
+    "FROM cur_rule r WHERE r.key NOT IN (SELECT rule_id FROM hit)"
+)
+CLIENT_SEGMENTS_SQL = with_ctes(valid_cte("client"), current_cte("client")) + (
+    f"SELECT {lc('value.client_details.country')} AS country_lc, {lc('value.client_details.city')} AS city_lc, "
+    "count(*) AS clients FROM cur_client GROUP BY 1, 2"
+)
+RULE_MATCH_COUNTS_SQL = TIMED_MATCHES + (
+    "SELECT rule_id, count(*) AS matches, count(DISTINCT client_id) AS clients, "
+    "count(DISTINCT ad_announcement_id) AS ads, min(ts) AS first_ts, max(ts) AS last_ts FROM matches GROUP BY rule_id"
+)
+CLIENT_AD_FREQUENCY_SQL = TIMED_MATCHES + (
+    "SELECT client_id, ad_announcement_id, count(DISTINCT seq) AS pings, count(DISTINCT rule_id) AS rules, "
+    "min(ts) AS first_ts, max(ts) AS last_ts FROM matches GROUP BY client_id, ad_announcement_id"
+)
+CATEGORY_DAILY_MATCHES_SQL = TIMED_MATCHES + (
+    f"SELECT {lc('announcement_category')} AS category, {UTC_DAY.format(ts='ts')} AS day, count(*) AS matches, "
+    "count(DISTINCT client_id) AS clients FROM matches GROUP BY 1, 2"
+)
+PARTNER_DAILY_REPORT_SQL = TIMED_MATCHES.replace(
+    "WITH ", "WITH " + valid_cte("partner") + ",\n" + current_cte("partner") + ",\n", 1
+) + (
+    f"SELECT m.ad_partner_id, {UTC_DAY.format(ts='m.ts')} AS day, max(p.value.name) AS partner_name, "
+    "count(*) AS matches, count(DISTINCT m.client_id) AS clients, count(DISTINCT m.ad_announcement_id) AS ads "
+    "FROM matches m LEFT JOIN cur_partner p ON p.key = m.ad_partner_id GROUP BY 1, 2"
+)
+UNMATCHED_PING_RATE_SQL = timed_with("hit AS (SELECT DISTINCT seq FROM matches)") + (
+    f"SELECT {UTC_DAY.format(ts='p.ts')} AS day, count(*) AS pings, count(h.seq) AS matched, "
+    "count(h.seq) / count(*) AS rate FROM pings p LEFT JOIN hit h ON h.seq = p.seq GROUP BY 1"
+)
+MATCH_KEY_COLLISIONS_SQL = timed_with(
+    f"keyed AS (SELECT DISTINCT {MATCH_KEY_SQL} AS match_key, client_id, rule_id, ad_announcement_id FROM matches)"
+) + "SELECT match_key, count(*) AS triples FROM keyed GROUP BY match_key HAVING count(*) > 1"
+TOP_PINGING_CLIENTS_SQL = with_ctes(valid_cte("client")) + (
+    "SELECT CAST(rank AS INT) AS rank, client_id, pings FROM (SELECT key AS client_id, count(*) AS pings, "
+    "row_number() OVER (ORDER BY count(*) DESC, key) AS rank FROM v_client WHERE value IS NOT NULL GROUP BY key) "
+    "WHERE rank <= 100"
+)
+DAILY_ACTIVITY_SQL = with_ctes(
+    valid_cte("client"),
+    f"d AS (SELECT *, {UTC_DAY.format(ts='ts')} AS day FROM v_client)",
+    "firsts AS (SELECT key, arg_min(day, (ts, seq)) AS day FROM d GROUP BY key)",
+    "nc AS (SELECT day, count(*) AS n FROM firsts GROUP BY day)",
+) + (
+    "SELECT d.day, count(*) FILTER (WHERE value IS NOT NULL) AS pings, "
+    "count(DISTINCT key) FILTER (WHERE value IS NOT NULL) AS clients, "
+    "count(*) FILTER (WHERE value IS NULL) AS deletions, coalesce(any_value(nc.n), 0) AS new_clients "
+    "FROM d LEFT JOIN nc ON nc.day = d.day GROUP BY d.day"
+)
+
+
 # ---------------------------------------------------------------- verdicts
 
 

@@ -2,7 +2,8 @@
 
 import pytest
 
-from adlens.plans import changelogs, matching
+from adlens.plans import audit, changelogs, lint, matching, replay, reports
+from adlens.streaming import jobs as streaming
 from tests.compare import assert_same
 
 CASES = [
@@ -28,6 +29,43 @@ CASES = [
     ("ads_all_rules", matching.ads_all_rules, matching.ADS_ALL_RULES_SQL),
     ("one_ad_per_ping", matching.one_ad_per_ping, matching.ONE_AD_PER_PING_SQL),
     ("unroutable_matches", matching.unroutable_matches, matching.UNROUTABLE_MATCHES_SQL),
+    ("rule_id_list", audit.rule_id_list, audit.RULE_ID_LIST_SQL),
+    ("client_rule_list", audit.client_rule_list, audit.CLIENT_RULE_LIST_SQL),
+    ("client_rule_pairs", audit.client_rule_pairs, audit.CLIENT_RULE_PAIRS_SQL),
+    ("rule_lookup_asof", audit.rule_lookup_asof, audit.RULE_LOOKUP_ASOF_SQL),
+    ("ping_coverage", audit.ping_coverage, audit.PING_COVERAGE_SQL),
+    ("constraint_verdicts", reports.constraint_verdicts, reports.CONSTRAINT_VERDICTS_SQL),
+    ("eligible_pairs", reports.eligible_pairs, reports.ELIGIBLE_PAIRS_SQL),
+    ("rule_funnel", reports.rule_funnel, reports.RULE_FUNNEL_SQL),
+    ("rule_reach_preview", reports.rule_reach_preview, reports.RULE_REACH_PREVIEW_SQL),
+    ("rule_change_impact", reports.rule_change_impact, reports.RULE_CHANGE_IMPACT_SQL),
+    ("ad_audience_size", reports.ad_audience_size, reports.AD_AUDIENCE_SIZE_SQL),
+    ("clients_without_ads", reports.clients_without_ads, reports.CLIENTS_WITHOUT_ADS_SQL),
+    ("dead_rules", reports.dead_rules, reports.DEAD_RULES_SQL),
+    ("client_segments", reports.client_segments, reports.CLIENT_SEGMENTS_SQL),
+    ("rule_match_counts", reports.rule_match_counts, reports.RULE_MATCH_COUNTS_SQL),
+    ("client_ad_frequency", reports.client_ad_frequency, reports.CLIENT_AD_FREQUENCY_SQL),
+    ("category_daily_matches", reports.category_daily_matches, reports.CATEGORY_DAILY_MATCHES_SQL),
+    ("partner_daily_report", reports.partner_daily_report, reports.PARTNER_DAILY_REPORT_SQL),
+    ("unmatched_ping_rate", reports.unmatched_ping_rate, reports.UNMATCHED_PING_RATE_SQL),
+    ("match_key_collisions", reports.match_key_collisions, reports.MATCH_KEY_COLLISIONS_SQL),
+    ("top_pinging_clients", reports.top_pinging_clients, reports.TOP_PINGING_CLIENTS_SQL),
+    ("daily_activity", reports.daily_activity, reports.DAILY_ACTIVITY_SQL),
+    ("rule_lint", lint.rule_lint, lint.RULE_LINT_SQL),
+    ("client_lint", lint.client_lint, lint.CLIENT_LINT_SQL),
+    ("orphan_ads", lint.orphan_ads, lint.ORPHAN_ADS_SQL),
+    ("unknown_partner_ads", lint.unknown_partner_ads, lint.UNKNOWN_PARTNER_ADS_SQL),
+    ("duplicate_rules", lint.duplicate_rules, lint.DUPLICATE_RULES_SQL),
+    ("duplicate_records", lint.duplicate_records, lint.DUPLICATE_RECORDS_SQL),
+    ("late_records", lint.late_records, lint.LATE_RECORDS_SQL),
+    ("stream_ad_matches", streaming.stream_ad_matches, matching.AD_MATCHES_SQL),
+    ("stream_replay", streaming.stream_replay, matching.AD_MATCHES_SQL),
+    ("stream_match_view", streaming.stream_match_view, matching.MATCH_VIEW_SQL),
+    ("stream_client_table", streaming.stream_client_table, changelogs.CLIENT_TABLE_SQL),
+    ("stream_ingest_rejects", streaming.stream_ingest_rejects, streaming.STREAM_INGEST_REJECTS_SQL),
+    ("stream_match_counts_by_ad", streaming.stream_match_counts_by_ad, streaming.STREAM_MATCH_COUNTS_BY_AD_SQL),
+    ("stream_rule_id_list", streaming.stream_rule_id_list, streaming.STREAM_RULE_ID_LIST_SQL),
+    ("ad_matches_incremental", replay.ad_matches_incremental, matching.AD_MATCHES_SQL),
 ]
 
 
