@@ -93,16 +93,31 @@ def verdict() -> Column:
     )
 
 
-def satisfied_pairs(points: DataFrame, rules: DataFrame, at: str | None = None) -> DataFrame:
+STRATEGIES = ("indexed", "nested")
+
+
+def satisfied_pairs(points: DataFrame, rules: DataFrame, at: str | None = None, strategy: str = "indexed") -> DataFrame:
     """Every (point, rule) pair whose verdict is true.
 
     ``points`` carries the client columns (and ``at`` when timed); ``rules``
     comes from ``rule_side``. With ``at`` a rule version counts only while in
-    force at the point's ``at`` time.
+    force at the point's ``at`` time. ``strategy="nested"`` compares every
+    point with every rule row (a broadcast nested loop), which gives the same
+    rows and serves as the plain baseline of the indexed join.
     """
+    if strategy not in STRATEGIES:
+        raise ValueError(f"unknown strategy: {strategy}")
     residual = verdict()
     if at is not None:
         residual = in_force(F.col("r_from"), F.col("r_to"), F.col(at)) & residual
+    if strategy == "nested":
+        lowered = (
+            points.withColumn("p_sex", F.lower("sex"))
+            .withColumn("p_country", F.lower("country"))
+            .withColumn("p_city", F.lower("city"))
+        )
+        joined = lookup_join(lowered, rules, [], residual, salt_by=["client_id"] + ([at] if at else []))
+        return joined.drop("p_sex", "p_country", "p_city")
     joined = lookup_join(
         probe_points(points),
         index_rules(rules),
@@ -153,9 +168,11 @@ def as_match_rows(joined: DataFrame, timed: bool = True, ts_from: str = "ts") ->
     return with_key.select(*MATCH_COLUMNS[:-2], F.col(ts_from).alias("ts"), "seq")
 
 
-def match_at_time(pings: DataFrame, rule_versions: DataFrame, ad_versions: DataFrame) -> DataFrame:
+def match_at_time(
+    pings: DataFrame, rule_versions: DataFrame, ad_versions: DataFrame, strategy: str = "indexed"
+) -> DataFrame:
     """Match rows for each ping against rule and ad versions in force at its ``ts``."""
-    pairs = satisfied_pairs(pings, rule_side(rule_versions, timed=True), at="ts")
+    pairs = satisfied_pairs(pings, rule_side(rule_versions, timed=True), at="ts", strategy=strategy)
     return as_match_rows(attach_ads(pairs, ad_side(ad_versions, timed=True), at="ts"))
 
 

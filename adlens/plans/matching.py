@@ -110,10 +110,13 @@ ONE_AD_PER_PING_SQL = TIMED_MATCHES + (
 UNROUTABLE_MATCHES_SQL = TIMED_MATCHES + "SELECT seq, ts, client_id, rule_id FROM pairs WHERE ad_id IS NULL"
 
 
-def match_pings(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_pings(spark: SparkSession, data_dir: str, strategy: str = "indexed") -> DataFrame:
     """Match rows of every ping (lazy; the basis of the match reports)."""
     return match_at_time(
-        inputs.pings(spark, data_dir), inputs.versions(spark, data_dir, "rule"), inputs.versions(spark, data_dir, "ad")
+        inputs.pings(spark, data_dir),
+        inputs.versions(spark, data_dir, "rule"),
+        inputs.versions(spark, data_dir, "ad"),
+        strategy=strategy,
     )
 
 
