@@ -1,10 +1,12 @@
-"""Helpers to compare a Spark result with DuckDB SQL over the same tables, as multisets."""
+"""Compare a Spark result with DuckDB SQL over the same tables, as multisets.
+
+The Spark side is written to Parquet and both sides are compared inside
+DuckDB with ``EXCEPT ALL``, so large results never pass through Python.
+"""
 
 from __future__ import annotations
 
-import datetime as dt
-import math
-from decimal import Decimal
+import tempfile
 
 import duckdb
 
@@ -13,48 +15,42 @@ TABLES = ("client_log", "rule_log", "ad_log", "partner_log")
 
 def duck(data_dir: str):
     con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con
 
 
-def norm(v):
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
-    if isinstance(v, Decimal):
-        return round(float(v), 9)
-    if isinstance(v, (list, tuple)):
-        return tuple(norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(norm(x) for x in v.values())
-    return v
-
-
-def rows_of_spark(df) -> list[tuple]:
-    return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)
-
-
-def rows_of_sql(data_dir: str, sql: str, columns: list[str]) -> list[tuple]:
-    con = duck(data_dir)
-    cols = ", ".join(f'"{c}"' for c in columns)
-    got = con.execute(f"SELECT {cols} FROM ({sql})").fetchall()
-    return sorted((tuple(norm(x) for x in r) for r in got), key=repr)
+def _normalized(con, relation: str, columns: list[str]) -> str:
+    types = dict(con.execute(f"SELECT column_name, column_type FROM (DESCRIBE SELECT * FROM {relation})").fetchall())
+    parts = []
+    for c in columns:
+        t = types[c].upper()
+        if t.startswith("TIMESTAMP"):
+            parts.append(f'CAST("{c}" AS TIMESTAMPTZ) AS "{c}"')
+        elif t in ("DOUBLE", "FLOAT") or t.startswith("DECIMAL"):
+            parts.append(f'round(CAST("{c}" AS DOUBLE), 9) AS "{c}"')
+        elif t in ("INTEGER", "BIGINT", "HUGEINT", "SMALLINT"):
+            parts.append(f'CAST("{c}" AS BIGINT) AS "{c}"')
+        else:
+            parts.append(f'"{c}"')
+    return f"SELECT {', '.join(parts)} FROM {relation}"
 
 
 def assert_same(df, data_dir: str, sql: str) -> int:
     """Assert the Spark DataFrame equals the SQL result as a multiset; returns the row count."""
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/result"
+    df.write.parquet(path)
+    con = duck(data_dir)
+    con.execute(f"CREATE VIEW spark_raw AS SELECT * FROM read_parquet('{path}/*.parquet')")
+    con.execute(f"CREATE VIEW sql_raw AS {sql}")
     columns = df.columns
-    left = rows_of_spark(df)
-    right = rows_of_sql(data_dir, sql, columns)
-    if left != right:
-        ls, rs = set(left), set(right)
-        only_l = [r for r in left if r not in rs][:5]
-        only_r = [r for r in right if r not in ls][:5]
-        raise AssertionError(
-            f"{len(left)} Spark rows vs {len(right)} SQL rows\nonly in Spark: {only_l}\nonly in SQL: {only_r}"
-        )
-    return len(left)
+    con.execute(f"CREATE VIEW s AS {_normalized(con, 'spark_raw', columns)}")
+    con.execute(f"CREATE VIEW o AS {_normalized(con, 'sql_raw', columns)}")
+    only_s = con.execute("SELECT * FROM (SELECT * FROM s EXCEPT ALL SELECT * FROM o) LIMIT 5").fetchall()
+    only_o = con.execute("SELECT * FROM (SELECT * FROM o EXCEPT ALL SELECT * FROM s) LIMIT 5").fetchall()
+    n_s = con.execute("SELECT count(*) FROM s").fetchone()[0]
+    n_o = con.execute("SELECT count(*) FROM o").fetchone()[0]
+    if only_s or only_o or n_s != n_o:
+        raise AssertionError(f"{n_s} Spark rows vs {n_o} SQL rows\nonly in Spark: {only_s}\nonly in SQL: {only_o}")
+    return n_s
