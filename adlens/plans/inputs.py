@@ -76,9 +76,12 @@ def versions_of(log: str, clean_df: DataFrame, count_writes: bool = False) -> Da
 
 
 def pings_of(client_clean: DataFrame) -> DataFrame:
-    """Pings: valid non-tombstone client records, one per ``seq``."""
-    return client_clean.where(~F.col("deleted")).select("seq", "ts", *POINT_COLUMNS)
+    """Pings: valid non-tombstone client records, one per ``seq``.
+
+    Copies are removed after the projection, so the profile name is never read.
+    """
+    return client_clean.where(~F.col("deleted")).select("seq", "ts", *POINT_COLUMNS).distinct()
 
 
 def pings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return pings_of(clean(spark, data_dir, "client"))
+    return pings_of(clean(spark, data_dir, "client", dedupe=False))

@@ -162,7 +162,7 @@ def run_matching(
         "ad": read_log(spark, ad_source, "ad"),
     }
     write_table(all_rejects(raws, keep_value=True), f"{out_dir}/quarantine")
-    pings = inputs.pings_of(clean_records("client", raws["client"]))
+    pings = inputs.pings_of(clean_records("client", raws["client"], dedupe=False))
     rules = inputs.versions_of("rule", clean_records("rule", raws["rule"]))
     ads = inputs.versions_of("ad", clean_records("ad", raws["ad"]))
     write_table(pair_outcomes(pings, rules, ads), f"{out_dir}/pairs", mode="append", partition_by=["outcome"])

@@ -52,7 +52,7 @@ def run_increment(
             all_rejects({"client": batch, "rule": raws["rule"], "ad": raws["ad"]}, keep_value=True),
             f"{state_dir}/quarantine/from_seq={first}",
         )
-        pings = inputs.pings_of(clean_records("client", batch))
+        pings = inputs.pings_of(clean_records("client", batch, dedupe=False))
         rules = inputs.versions_of("rule", clean_records("rule", raws["rule"]))
         ads = inputs.versions_of("ad", clean_records("ad", raws["ad"]))
         outcomes = pair_outcomes(pings, rules, ads)

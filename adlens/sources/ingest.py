@@ -3,9 +3,12 @@
 A record is valid when its key is not null and, unless it is a tombstone, its
 ``value.id`` is not null and equals the key exactly (case and white space
 count). Rows with an equal ``seq`` are one record, so each clean or rejected
-record is kept once. Deduplication runs as an aggregation on ``seq`` with
-map-side partial aggregation, so a large group of copies collapses before the
-shuffle.
+record is kept once.
+
+Copies are identical in every column, so removing them is a ``distinct`` over
+whatever columns a job needs (always including ``seq``). That is a hash
+aggregation with map-side partial aggregation: a large group of copies
+collapses before the shuffle, and columns a job does not use are never read.
 """
 
 from __future__ import annotations
@@ -31,8 +34,8 @@ def reject_reason(df: DataFrame) -> Column:
 
 
 def one_per_seq(df: DataFrame) -> DataFrame:
-    """Keep one row per ``seq``; rows sharing a ``seq`` are copies of one record."""
-    return df.dropDuplicates(["seq"])
+    """Keep one row per ``seq``; rows sharing a ``seq`` are identical copies of one record."""
+    return df.distinct()
 
 
 def _flatten(log: str, df: DataFrame) -> DataFrame:
@@ -100,10 +103,8 @@ def clean_records(log: str, raw: DataFrame, dedupe: bool = True) -> DataFrame:
     ``dedupe=False`` skips removing copies, for callers whose own grouping
     is already insensitive to repeated rows.
     """
-    valid = valid_raw(raw)
-    if dedupe:
-        valid = one_per_seq(valid)
-    return _flatten(log, valid)
+    flat = _flatten(log, valid_raw(raw))
+    return one_per_seq(flat) if dedupe else flat
 
 
 def rejected_records(log: str, raw: DataFrame, keep_value: bool = False) -> DataFrame:
