@@ -57,6 +57,7 @@ def lookup_join(
 
     salt_cols = salt_by or [b for b, _, _ in keys]
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(salts)))
-    salted_small = small.withColumn("_small_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).cast("long"))
+    salt_range = F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))
+    salted_small = small.withColumn("_small_salt", F.explode(salt_range))
     joined = salted_big.join(salted_small, condition([F.col("_salt") == F.col("_small_salt")]), how)
     return joined.drop("_salt", "_small_salt")
