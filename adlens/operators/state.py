@@ -48,16 +48,21 @@ def with_validity(
     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
     count_writes: bool = False,
 ) -> DataFrame:
-    """Add ``valid_from`` and ``valid_to`` to every record (one row per ``seq``).
+    """Add ``valid_from`` and ``valid_to`` to every record, keeping one row per ``seq``.
 
     ``valid_to`` is the ``ts`` of the next record of the same key by
     ``(ts, seq)``, or null for the last. With ``count_writes``, ``writes``
     counts the key's non-tombstone records up to and including this one.
+    ``clean`` may still hold copies: they sit next to each other in the
+    window's order and are dropped there, so removing them costs no shuffle
+    of its own.
     """
     order = ["ts", "seq"]
     live = (~F.col("deleted")).cast("long")
     d = clean.withColumn("_bucket", _bucket(bucket_seconds))
     w_in = Window.partitionBy(key, "_bucket").orderBy(*order)
+    d = d.withColumn("_prev_seq", F.lag("seq").over(w_in))
+    d = d.where(F.col("_prev_seq").isNull() | (F.col("_prev_seq") != F.col("seq"))).drop("_prev_seq")
     d = d.withColumn("_next_in", F.lead("ts").over(w_in))
     if count_writes:
         d = d.withColumn("_writes_in", F.sum(live).over(w_in.rowsBetween(Window.unboundedPreceding, 0)))

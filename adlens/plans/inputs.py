@@ -64,7 +64,7 @@ def table_of(log: str, clean_df: DataFrame) -> DataFrame:
 
 def versions(spark: SparkSession, data_dir: str, log: str, count_writes: bool = False) -> DataFrame:
     """Version history of a log with ``valid_from``/``valid_to``, tombstones included."""
-    return versions_of(log, clean(spark, data_dir, log), count_writes)
+    return versions_of(log, clean(spark, data_dir, log, dedupe=False), count_writes)
 
 
 def versions_of(log: str, clean_df: DataFrame, count_writes: bool = False) -> DataFrame:

@@ -163,8 +163,8 @@ def run_matching(
     }
     write_table(all_rejects(raws, keep_value=True), f"{out_dir}/quarantine")
     pings = inputs.pings_of(clean_records("client", raws["client"], dedupe=False))
-    rules = inputs.versions_of("rule", clean_records("rule", raws["rule"]))
-    ads = inputs.versions_of("ad", clean_records("ad", raws["ad"]))
+    rules = inputs.versions_of("rule", clean_records("rule", raws["rule"], dedupe=False))
+    ads = inputs.versions_of("ad", clean_records("ad", raws["ad"], dedupe=False))
     write_table(pair_outcomes(pings, rules, ads), f"{out_dir}/pairs", mode="append", partition_by=["outcome"])
     return {
         "quarantine": f"{out_dir}/quarantine",

@@ -53,8 +53,8 @@ def run_increment(
             f"{state_dir}/quarantine/from_seq={first}",
         )
         pings = inputs.pings_of(clean_records("client", batch, dedupe=False))
-        rules = inputs.versions_of("rule", clean_records("rule", raws["rule"]))
-        ads = inputs.versions_of("ad", clean_records("ad", raws["ad"]))
+        rules = inputs.versions_of("rule", clean_records("rule", raws["rule"], dedupe=False))
+        ads = inputs.versions_of("ad", clean_records("ad", raws["ad"], dedupe=False))
         outcomes = pair_outcomes(pings, rules, ads)
         write_table(outcomes.where(F.col("outcome") == "match").select(*MATCH_COLUMNS), f"{log_dir}/from_seq={first}")
         write_table(
