@@ -147,14 +147,20 @@ def pair_outcomes(pings: DataFrame, rule_versions: DataFrame, ad_versions: DataF
 
 
 def run_matching(
-    spark: SparkSession, client_source: str, rule_source: str, ad_source: str, out_dir: str
+    spark: SparkSession,
+    client_source: str,
+    rule_source: str,
+    ad_source: str,
+    out_dir: str,
+    strict: bool = False,
 ) -> dict[str, str]:
     """The matching job: quarantine invalid records, match pings, keep unroutable pairs aside.
 
     Writes ``<out_dir>/quarantine`` (invalid records of the three logs) and
     appends to ``<out_dir>/pairs``, partitioned by outcome: the match log is
     ``pairs/outcome=match`` and the unroutable pairs sit beside it in
-    ``pairs/outcome=unroutable``. Returns the paths.
+    ``pairs/outcome=unroutable``. With ``strict`` a satisfied pair whose rule
+    names no ad fails the job instead. Returns the paths.
     """
     raws = {
         "client": read_log(spark, client_source, "client"),
@@ -165,7 +171,11 @@ def run_matching(
     pings = inputs.pings_of(clean_records("client", raws["client"], dedupe=False))
     rules = inputs.versions_of("rule", clean_records("rule", raws["rule"], dedupe=False))
     ads = inputs.versions_of("ad", clean_records("ad", raws["ad"], dedupe=False))
-    write_table(pair_outcomes(pings, rules, ads), f"{out_dir}/pairs", mode="append", partition_by=["outcome"])
+    outcomes = pair_outcomes(pings, rules, ads)
+    if strict:
+        failure = F.raise_error(F.format_string("rule %s names no ad but matched ping %s", "rule_id", "seq"))
+        outcomes = outcomes.withColumn("outcome", F.when(F.col("outcome") == "unroutable", failure).otherwise(F.col("outcome")))
+    write_table(outcomes, f"{out_dir}/pairs", mode="append", partition_by=["outcome"])
     return {
         "quarantine": f"{out_dir}/quarantine",
         "match_log": f"{out_dir}/pairs/outcome=match",
