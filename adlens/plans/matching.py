@@ -73,7 +73,7 @@ AD_MATCHES_AS_OF_SQL = with_ctes(
     "a.value.announcement_details.category AS announcement_category, "
     "a.value.announcement_details.ad_partner_id AS ad_partner_id "
     "FROM at_client c JOIN at_rule r ON "
-    + satisfied_sql("r.value.rule", "c.value.client_details")
+    + satisfied_sql("r", "c")
     + " JOIN at_ad a ON a.key = r.value.ad_announcement_id)",
 ) + f"SELECT {MATCH_KEY_SQL} AS match_key, * FROM snap"
 MATCH_VIEW_SQL = (
@@ -93,11 +93,11 @@ ADS_ALL_RULES_SQL = with_ctes(
     current_cte("client"),
     current_cte("rule"),
     current_cte("ad"),
-    "ad_rules AS (SELECT a.key AS ad_id, r.key AS rule_id, r.value.rule AS rule FROM cur_ad a "
-    "JOIN cur_rule r ON r.value.ad_announcement_id = a.key)",
+    "ad_rules AS (SELECT a.key AS ad_id, r.key AS rule_id, r.has_rule, r.l_sex, r.l_age, r.l_country, r.l_city "
+    "FROM cur_ad a JOIN cur_rule r ON r.value.ad_announcement_id = a.key)",
     "per_ad AS (SELECT ad_id, count(*) AS rules FROM ad_rules GROUP BY ad_id)",
     "passed AS (SELECT c.key AS client_id, x.ad_id, count(*) AS passed FROM cur_client c JOIN ad_rules x ON "
-    + satisfied_sql("x.rule", "c.value.client_details")
+    + satisfied_sql("x", "c")
     + " GROUP BY c.key, x.ad_id)",
 ) + (
     "SELECT p.client_id, p.ad_id AS ad_announcement_id, n.rules FROM passed p JOIN per_ad n ON n.ad_id = p.ad_id "
@@ -167,7 +167,9 @@ def run_matching(
         "rule": read_log(spark, rule_source, "rule"),
         "ad": read_log(spark, ad_source, "ad"),
     }
-    write_table(all_rejects(raws, keep_value=True), f"{out_dir}/quarantine")
+    # The skipped records are listed with their reason; their values stay in the raw logs, so the
+    # client log is read again only for its key, id, ts and seq columns.
+    write_table(all_rejects(raws), f"{out_dir}/quarantine")
     pings = inputs.pings_of(clean_records("client", raws["client"], dedupe=False))
     rules = inputs.versions_of("rule", clean_records("rule", raws["rule"], dedupe=False))
     ads = inputs.versions_of("ad", clean_records("ad", raws["ad"], dedupe=False))

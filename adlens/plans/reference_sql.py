@@ -19,21 +19,51 @@ def lc(expr: str) -> str:
 
 
 def in_list_sql(xs: str, value: str) -> str:
-    return f"({xs} IS NULL OR coalesce(list_contains(list_transform({xs}, lambda x: {lc("x")}), {lc(value)}), false))"
+    """Membership of an already lower-cased value in an already lower-cased list."""
+    return f"({xs} IS NULL OR coalesce(list_contains({xs}, {value}), false))"
 
 
 def in_range_sql(xs: str, value: str) -> str:
     return f"({xs} IS NULL OR len({xs}) <> 2 OR coalesce({value} BETWEEN {xs}[1] AND {xs}[2], false))"
 
 
-def satisfied_sql(rule: str, details: str) -> str:
-    """Verdict of a rule struct against a client-details struct."""
+def lower_list_sql(xs: str) -> str:
+    return f"list_transform({xs}, lambda x: {lc('x')})"
+
+
+def rule_cols(value: str) -> str:
+    """A rule record's constraint lists, lower-cased once: has_rule, l_sex, l_age, l_country, l_city."""
+    r = f"{value}.rule"
+    return (
+        f"({value} IS NOT NULL AND {r} IS NOT NULL) AS has_rule, {lower_list_sql(r + '.sex_constraint')} AS l_sex, "
+        f"{r}.age_constraint AS l_age, {lower_list_sql(r + '.country_constraint')} AS l_country, "
+        f"{lower_list_sql(r + '.city_constraint')} AS l_city"
+    )
+
+
+def client_cols(details: str) -> str:
+    """A client's attributes, lower-cased once: has_details, c_sex, c_age, c_country, c_city."""
+    return (
+        f"{details} IS NOT NULL AS has_details, {lc(details + '.sex')} AS c_sex, {details}.age AS c_age, "
+        f"{lc(details + '.country')} AS c_country, {lc(details + '.city')} AS c_city"
+    )
+
+
+def check_sql(r: str, c: str, which: str) -> str:
+    """One constraint check between rule alias ``r`` and client alias ``c`` (both with lowered columns)."""
+    if which == "age":
+        return f"(NOT {r}.has_rule OR {in_range_sql(r + '.l_age', c + '.c_age')})"
+    return f"(NOT {r}.has_rule OR {in_list_sql(f'{r}.l_{which}', f'{c}.c_{which}')})"
+
+
+def satisfied_sql(r: str, c: str) -> str:
+    """The verdict between rule alias ``r`` and client alias ``c`` (both with lowered columns)."""
     return (
-        f"({rule} IS NULL OR ({details} IS NOT NULL"
-        f" AND {in_list_sql(rule + '.city_constraint', details + '.city')}"
-        f" AND {in_list_sql(rule + '.country_constraint', details + '.country')}"
-        f" AND {in_list_sql(rule + '.sex_constraint', details + '.sex')}"
-        f" AND {in_range_sql(rule + '.age_constraint', details + '.age')}))"
+        f"(NOT {r}.has_rule OR ({c}.has_details"
+        f" AND {in_list_sql(r + '.l_city', c + '.c_city')}"
+        f" AND {in_list_sql(r + '.l_country', c + '.c_country')}"
+        f" AND {in_list_sql(r + '.l_sex', c + '.c_sex')}"
+        f" AND {in_range_sql(r + '.l_age', c + '.c_age')}))"
     )
 
 
@@ -46,17 +76,26 @@ def valid_cte(log: str) -> str:
 
 
 def versions_cte(log: str) -> str:
-    """Versions of a log with validity: vf, vt (null for the last)."""
+    """Versions of a log with validity: vf, vt (null for the last); rules also carry lowered lists."""
+    extra = f", {rule_cols('value')}" if log == "rule" else ""
     return (
-        f"ver_{log} AS (SELECT key, seq, ts AS vf, lead(ts) OVER (PARTITION BY key ORDER BY ts, seq) AS vt, value "
-        f"FROM v_{log})"
+        f"ver_{log} AS (SELECT key, seq, ts AS vf, lead(ts) OVER (PARTITION BY key ORDER BY ts, seq) AS vt, value"
+        f"{extra} FROM v_{log})"
     )
 
 
+def _lowered(log: str) -> str:
+    if log == "rule":
+        return f", {rule_cols('value')}"
+    if log == "client":
+        return f", {client_cols('value.client_details')}"
+    return ""
+
+
 def current_cte(log: str) -> str:
-    """Latest valid record per key, deleted keys dropped."""
+    """Latest valid record per key, deleted keys dropped; rules and clients carry lowered columns."""
     return (
-        f"cur_{log} AS (SELECT key, ts, seq, value FROM (SELECT *, row_number() OVER "
+        f"cur_{log} AS (SELECT key, ts, seq, value{_lowered(log)} FROM (SELECT *, row_number() OVER "
         f"(PARTITION BY key ORDER BY ts DESC, seq DESC) AS rn FROM v_{log}) WHERE rn = 1 AND value IS NOT NULL)"
     )
 
@@ -75,10 +114,11 @@ TIMED_MATCHES = (
         valid_cte("ad"),
         versions_cte("rule"),
         versions_cte("ad"),
-        "pings AS (SELECT seq, ts, key AS client_id, value.client_details AS d FROM v_client WHERE value IS NOT NULL)",
+        "pings AS (SELECT seq, ts, key AS client_id, value.client_details AS d, "
+        f"{client_cols('value.client_details')} FROM v_client WHERE value IS NOT NULL)",
         "pairs AS (SELECT p.seq, p.ts, p.client_id, r.key AS rule_id, r.value.ad_announcement_id AS ad_id "
         "FROM pings p JOIN ver_rule r ON r.value IS NOT NULL AND r.vf <= p.ts AND (r.vt IS NULL OR p.ts < r.vt) "
-        f"AND {satisfied_sql('r.value.rule', 'p.d')})",
+        f"AND {satisfied_sql('r', 'p')})",
         "matches AS (SELECT x.rule_id, x.client_id, a.key AS ad_announcement_id, "
         "a.value.announcement_details.name AS announcement_name, a.value.announcement_details.text AS announcement_text, "
         "a.value.announcement_details.category AS announcement_category, "
@@ -172,7 +212,7 @@ SNAPSHOT_MATCHES = with_ctes(
     "a.value.announcement_details.category AS announcement_category, "
     "a.value.announcement_details.ad_partner_id AS ad_partner_id "
     "FROM cur_client c JOIN cur_rule r ON "
-    + satisfied_sql("r.value.rule", "c.value.client_details")
+    + satisfied_sql("r", "c")
     + " JOIN cur_ad a ON a.key = r.value.ad_announcement_id)",
 )
 
@@ -180,7 +220,7 @@ SNAPSHOT_MATCHES = with_ctes(
 def state_at_cte(log: str, instant: str) -> str:
     """Version of each key in force at ``instant``, deleted keys dropped."""
     return (
-        f"at_{log} AS (SELECT key, ts, seq, value FROM (SELECT *, row_number() OVER "
+        f"at_{log} AS (SELECT key, ts, seq, value{_lowered(log)} FROM (SELECT *, row_number() OVER "
         f"(PARTITION BY key ORDER BY ts DESC, seq DESC) AS rn FROM v_{log} WHERE ts <= {instant}) "
         f"WHERE rn = 1 AND value IS NOT NULL)"
     )

@@ -24,9 +24,9 @@ from adlens.plans.reference_sql import (
     TIMED_MATCHES,
     UTC_DAY,
     current_cte,
-    in_list_sql,
-    in_range_sql,
+    check_sql,
     lc,
+    rule_cols,
     satisfied_sql,
     snapshot_with,
     timed_with,
@@ -40,15 +40,11 @@ HLL_LG_K = 14
 
 # ---------------------------------------------------------------- reference SQL
 
-_D = "c.value.client_details"
-_R = "r.value.rule"
 _VERDICTS = (
     "verdicts AS (SELECT c.key AS client_id, r.key AS rule_id, "
-    f"{in_list_sql(_R + '.city_constraint', _D + '.city')} AS city_ok, "
-    f"{in_list_sql(_R + '.country_constraint', _D + '.country')} AS country_ok, "
-    f"{in_list_sql(_R + '.sex_constraint', _D + '.sex')} AS sex_ok, "
-    f"{in_range_sql(_R + '.age_constraint', _D + '.age')} AS age_ok, "
-    f"{satisfied_sql(_R, _D)} AS satisfied, r.value.ad_announcement_id AS ad_announcement_id "
+    f"{check_sql('r', 'c', 'city')} AS city_ok, {check_sql('r', 'c', 'country')} AS country_ok, "
+    f"{check_sql('r', 'c', 'sex')} AS sex_ok, {check_sql('r', 'c', 'age')} AS age_ok, "
+    f"{satisfied_sql('r', 'c')} AS satisfied, r.value.ad_announcement_id AS ad_announcement_id "
     "FROM cur_client c CROSS JOIN cur_rule r)"
 )
 _CURRENT = [valid_cte("client"), valid_cte("rule"), current_cte("client"), current_cte("rule")]
@@ -78,11 +74,13 @@ RULE_CHANGE_IMPACT_SQL = with_ctes(
     "rv AS (SELECT key AS rule_id, seq, ts, value, lag(value) OVER w AS prev_value, lag(seq) OVER w AS prev_seq "
     "FROM v_rule WINDOW w AS (PARTITION BY key ORDER BY ts, seq))",
     "upd AS (SELECT * FROM rv WHERE value IS NOT NULL AND prev_seq IS NOT NULL AND prev_value IS NOT NULL)",
+    f"nv AS (SELECT seq, {rule_cols('value')} FROM upd)",
+    f"ov AS (SELECT seq, {rule_cols('prev_value')} FROM upd)",
     "ev AS (SELECT u.rule_id, u.seq, u.ts, "
-    + satisfied_sql("u.value.rule", _D)
+    + satisfied_sql("n", "c")
     + " AS new_ok, "
-    + satisfied_sql("u.prev_value.rule", _D)
-    + " AS old_ok FROM upd u LEFT JOIN cur_client c ON true)",
+    + satisfied_sql("o", "c")
+    + " AS old_ok FROM upd u JOIN nv n ON n.seq = u.seq JOIN ov o ON o.seq = u.seq LEFT JOIN cur_client c ON true)",
 ) + (
     "SELECT rule_id, seq, ts, coalesce(sum(old_ok::INT), 0) AS clients_before, "
     "coalesce(sum(new_ok::INT), 0) AS clients_after, coalesce(sum((new_ok AND NOT old_ok)::INT), 0) AS gained, "
@@ -103,7 +101,7 @@ CLIENTS_WITHOUT_ADS_SQL = snapshot_with("seen AS (SELECT DISTINCT client_id FROM
 DEAD_RULES_SQL = snapshot_with(
     "hit AS (SELECT DISTINCT rule_id FROM snap)",
     "reach AS (SELECT r.key AS rule_id, count(c.key) AS n FROM cur_rule r LEFT JOIN cur_client c ON "
-    + satisfied_sql(_R, _D)
+    + satisfied_sql("r", "c")
     + " GROUP BY r.key)",
 ) + (
     "SELECT r.key AS rule_id, r.value.ad_announcement_id AS ad_announcement_id, CASE "
