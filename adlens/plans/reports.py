@@ -20,7 +20,6 @@ from adlens.plans import inputs
 from adlens.plans.matching import match_pings, snapshot_matches, with_partners
 from adlens.plans.reference_sql import (
     MATCH_KEY_SQL,
-    SNAPSHOT_MATCHES,
     TIMED_MATCHES,
     UTC_DAY,
     current_cte,
