@@ -29,6 +29,18 @@ def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """Compute a small lookup side once into the shared checkpoint folder.
+
+    The size check and the broadcast then read the same written rows instead
+    of computing the side twice, and its lineage is cut.
+    """
+    from adlens.session import work_root
+
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def lookup_join(
     big: DataFrame,
     small: DataFrame,
@@ -46,6 +58,7 @@ def lookup_join(
     side's columns hashed into the salt when the join has to shuffle.
     """
     limit = max_broadcast_rows(small) if max_rows is None else max_rows
+    small = settle(small)
 
     def condition(extra: list[Column]) -> Column:
         eqs = [F.col(b).eqNullSafe(F.col(s)) if ns else (F.col(b) == F.col(s)) for b, s, ns in keys]
