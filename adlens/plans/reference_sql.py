@@ -116,13 +116,14 @@ TIMED_MATCHES = (
         versions_cte("ad"),
         "pings AS (SELECT seq, ts, key AS client_id, value.client_details AS d, "
         f"{client_cols('value.client_details')} FROM v_client WHERE value IS NOT NULL)",
-        "pairs AS (SELECT p.seq, p.ts, p.client_id, r.key AS rule_id, r.value.ad_announcement_id AS ad_id "
+        "pairs AS (SELECT p.seq, p.ts, p.client_id, r.key AS rule_id, r.value.ad_announcement_id AS ad_id, "
+        "r.seq AS rule_seq "
         "FROM pings p JOIN ver_rule r ON r.value IS NOT NULL AND r.vf <= p.ts AND (r.vt IS NULL OR p.ts < r.vt) "
         f"AND {satisfied_sql('r', 'p')})",
         "matches AS (SELECT x.rule_id, x.client_id, a.key AS ad_announcement_id, "
         "a.value.announcement_details.name AS announcement_name, a.value.announcement_details.text AS announcement_text, "
         "a.value.announcement_details.category AS announcement_category, "
-        "a.value.announcement_details.ad_partner_id AS ad_partner_id, x.ts, x.seq "
+        "a.value.announcement_details.ad_partner_id AS ad_partner_id, x.ts, x.seq, x.rule_seq "
         "FROM pairs x JOIN ver_ad a ON a.key = x.ad_id AND a.value IS NOT NULL AND a.vf <= x.ts "
         "AND (a.vt IS NULL OR x.ts < a.vt))",
     )

@@ -48,10 +48,9 @@ def run_increment(
     if top is not None:
         batch = new_client.where(F.col("seq") <= top)
         first = floor + 1
-        write_table(
-            all_rejects({"client": batch, "rule": raws["rule"], "ad": raws["ad"]}, keep_value=True),
-            f"{state_dir}/quarantine/from_seq={first}",
-        )
+        write_table(all_rejects({"client": batch}, keep_value=True), f"{state_dir}/quarantine/from_seq={first}")
+        # The rule and ad logs are read whole on every run, so their rejects are rewritten as one table.
+        write_table(all_rejects({"rule": raws["rule"], "ad": raws["ad"]}, keep_value=True), f"{state_dir}/quarantine_lookups")
         pings = inputs.pings_of(clean_records("client", batch, dedupe=False))
         rules = inputs.versions_of("rule", clean_records("rule", raws["rule"], dedupe=False))
         ads = inputs.versions_of("ad", clean_records("ad", raws["ad"], dedupe=False))

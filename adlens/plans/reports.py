@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from adlens.functions.constraints import age_ok, city_ok, country_ok, lower_list, rule_satisfied, sex_ok
 from adlens.functions.keys import utc_day
 from adlens.operators.joins import lookup_join
-from adlens.operators.matching import POINT_COLUMNS, rule_side, satisfied_pairs
+from adlens.operators.matching import POINT_COLUMNS, ad_side, attach_ads, rule_side, satisfied_pairs
 from adlens.plans import inputs
 from adlens.plans.matching import match_pings, snapshot_matches, with_partners
 from adlens.plans.reference_sql import (
@@ -157,6 +157,21 @@ DAILY_ACTIVITY_SQL = with_ctes(
 )
 
 
+RULE_VERSION_REACH_SQL = TIMED_MATCHES + (
+    "SELECT rule_id, rule_seq, count(*) AS matches, count(DISTINCT client_id) AS clients, "
+    "count(DISTINCT ad_announcement_id) AS ads, min(ts) AS first_ts, max(ts) AS last_ts "
+    "FROM matches GROUP BY rule_id, rule_seq"
+)
+STALE_RULES_SQL = timed_with(
+    current_cte("rule"),
+    "lm AS (SELECT rule_id, max(ts) AS last_ts FROM matches GROUP BY rule_id)",
+    "horizon AS (SELECT max(ts) - INTERVAL 7 DAY AS h FROM pings)",
+) + (
+    "SELECT r.key AS rule_id, r.value.ad_announcement_id AS ad_announcement_id, lm.last_ts FROM cur_rule r "
+    "LEFT JOIN lm ON lm.rule_id = r.key WHERE lm.last_ts IS NULL OR lm.last_ts < (SELECT h FROM horizon)"
+)
+
+
 # ---------------------------------------------------------------- verdicts
 
 
@@ -454,6 +469,33 @@ def rule_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rule_version_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rule version: matches, distinct clients and ads while it was in force, to compare versions."""
+    pairs = satisfied_pairs(
+        inputs.pings(spark, data_dir), rule_side(inputs.versions(spark, data_dir, "rule"), timed=True), at="ts"
+    )
+    matched = attach_ads(pairs, ad_side(inputs.versions(spark, data_dir, "ad"), timed=True), at="ts")
+    return matched.groupBy("rule_id", "rule_seq").agg(
+        F.count("*").alias("matches"),
+        F.countDistinct("client_id").alias("clients"),
+        F.countDistinct("ad_announcement_id").alias("ads"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+
+
+def stale_rules(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Live rules whose last match is more than ``days`` before the last ping, or that never matched."""
+    last = match_pings(spark, data_dir).groupBy(F.col("rule_id").alias("m_rule")).agg(F.max("ts").alias("last_ts"))
+    horizon = inputs.pings(spark, data_dir).agg(
+        (F.max("ts") - F.expr(f"INTERVAL {int(days)} DAYS")).alias("_horizon")
+    )
+    rules = inputs.current(spark, data_dir, "rule").select("rule_id", "ad_announcement_id")
+    out = rules.join(last, F.col("rule_id") == F.col("m_rule"), "left").crossJoin(F.broadcast(horizon))
+    stale = F.col("last_ts").isNull() | (F.col("last_ts") < F.col("_horizon"))
+    return out.where(stale).select("rule_id", "ad_announcement_id", "last_ts")
+
+
 def client_ad_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (client, ad): distinct pings and rules through which the client became eligible."""
     return match_pings(spark, data_dir).groupBy("client_id", "ad_announcement_id").agg(

@@ -66,6 +66,8 @@ CASES = [
     ("stream_match_counts_by_ad", streaming.stream_match_counts_by_ad, streaming.STREAM_MATCH_COUNTS_BY_AD_SQL),
     ("stream_rule_id_list", streaming.stream_rule_id_list, streaming.STREAM_RULE_ID_LIST_SQL),
     ("ad_matches_incremental", replay.ad_matches_incremental, matching.AD_MATCHES_SQL),
+    ("rule_version_reach", reports.rule_version_reach, reports.RULE_VERSION_REACH_SQL),
+    ("stale_rules", reports.stale_rules, reports.STALE_RULES_SQL),
 ]
 
 
