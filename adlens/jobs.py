@@ -20,7 +20,8 @@ JOBS = {
                    "ad_audience_size", "ad_audience_size_approx", "partner_reach_approx", "rule_match_counts",
                    "partner_daily_report", "category_daily_matches", "unmatched_ping_rate", "client_ad_frequency",
                    "clients_without_ads", "dead_rules", "client_segments", "top_pinging_clients", "daily_activity",
-                   "match_key_collisions", "rule_version_reach", "stale_rules"]),
+                   "match_key_collisions", "rule_version_reach", "stale_rules",
+                   "client_eligibility_changes"]),
         (lint, ["rule_lint", "client_lint", "orphan_ads", "unknown_partner_ads", "duplicate_rules",
                 "duplicate_records", "late_records"]),
         (streaming, ["stream_ad_matches", "stream_replay", "stream_match_view", "stream_client_table",

@@ -100,3 +100,22 @@ def latest_envelope(valid_raw: DataFrame, keep_deleted: bool = True) -> DataFram
     latest = valid_raw.groupBy("key").agg(F.max(F.struct("ts", "seq", "value")).alias("_latest"))
     out = latest.select("key", "_latest.ts", "_latest.seq", "_latest.value")
     return out if keep_deleted else out.where(F.col("value").isNotNull())
+
+
+def with_previous(records: DataFrame, key: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Add ``prev_seq``: the ``seq`` of the key's previous record by ``(ts, seq)`` (null for the first).
+
+    As for validity intervals, the work is split by ``(key, time bucket)``; the
+    first record of a bucket takes the last record of the key's previous
+    non-empty bucket from a one-row-per-bucket summary.
+    """
+    d = records.withColumn("_bucket", _bucket(bucket_seconds))
+    w_in = Window.partitionBy(key, "_bucket").orderBy("ts", "seq")
+    d = d.withColumn("_prev_in", F.lag("seq").over(w_in))
+    last = d.groupBy(key, "_bucket").agg(F.max(F.struct("ts", "seq")).alias("_last"))
+    w_b = Window.partitionBy(key).orderBy("_bucket")
+    last = last.select(key, "_bucket", F.lag(F.col("_last.seq")).over(w_b).alias("_prev_bucket_seq"))
+    d = d.join(last, [key, "_bucket"], "left")
+    return d.withColumn("prev_seq", F.coalesce("_prev_in", "_prev_bucket_seq")).drop(
+        "_bucket", "_prev_in", "_prev_bucket_seq"
+    )

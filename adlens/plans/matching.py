@@ -169,7 +169,7 @@ def run_matching(
     }
     # The skipped records are listed with their reason; their values stay in the raw logs, so the
     # client log is read again only for its key, id, ts and seq columns.
-    write_table(all_rejects(raws), f"{out_dir}/quarantine")
+    write_table(all_rejects(raws), f"{out_dir}/quarantine", mode="append")
     pings = inputs.pings_of(clean_records("client", raws["client"], dedupe=False))
     rules = inputs.versions_of("rule", clean_records("rule", raws["rule"], dedupe=False))
     ads = inputs.versions_of("ad", clean_records("ad", raws["ad"], dedupe=False))
@@ -279,7 +279,7 @@ def match_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One human-readable line per match, written to a text sink."""
     lines = match_pings(spark, data_dir).select(match_log_line().alias("line"))
     path = new_run_dir(spark, "match_log_lines")
-    lines.write.mode("overwrite").text(path)
+    lines.write.text(path)
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 

@@ -48,17 +48,27 @@ def run_increment(
     if top is not None:
         batch = new_client.where(F.col("seq") <= top)
         first = floor + 1
-        write_table(all_rejects({"client": batch}, keep_value=True), f"{state_dir}/quarantine/from_seq={first}")
-        # The rule and ad logs are read whole on every run, so their rejects are rewritten as one table.
-        write_table(all_rejects({"rule": raws["rule"], "ad": raws["ad"]}, keep_value=True), f"{state_dir}/quarantine_lookups")
+        # Folders keyed by the run's first seq are replaced when a failed run is retried.
+        write_table(
+            all_rejects({"client": batch}, keep_value=True), f"{state_dir}/quarantine/from_seq={first}", mode="overwrite"
+        )
+        # The rule and ad logs are read whole on every run; their rejects are kept per run beside the others.
+        write_table(
+            all_rejects({"rule": raws["rule"], "ad": raws["ad"]}, keep_value=True),
+            f"{state_dir}/quarantine_lookups/from_seq={first}",
+            mode="overwrite",
+        )
         pings = inputs.pings_of(clean_records("client", batch, dedupe=False))
         rules = inputs.versions_of("rule", clean_records("rule", raws["rule"], dedupe=False))
         ads = inputs.versions_of("ad", clean_records("ad", raws["ad"], dedupe=False))
         outcomes = pair_outcomes(pings, rules, ads)
-        write_table(outcomes.where(F.col("outcome") == "match").select(*MATCH_COLUMNS), f"{log_dir}/from_seq={first}")
+        write_table(
+            outcomes.where(F.col("outcome") == "match").select(*MATCH_COLUMNS), f"{log_dir}/from_seq={first}", mode="overwrite"
+        )
         write_table(
             outcomes.where(F.col("outcome") == "unroutable").select("seq", "ts", "client_id", "rule_id"),
             f"{state_dir}/unroutable/from_seq={first}",
+            mode="overwrite",
         )
         spark.createDataFrame([(first, int(top))], "first_seq long, high_water long").write.mode("append").parquet(
             f"{state_dir}/marks"

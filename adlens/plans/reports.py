@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from adlens.functions.constraints import age_ok, city_ok, country_ok, lower_list, rule_satisfied, sex_ok
 from adlens.functions.keys import utc_day
 from adlens.operators.joins import lookup_join
+from adlens.operators.state import with_previous
 from adlens.operators.matching import POINT_COLUMNS, ad_side, attach_ads, rule_side, satisfied_pairs
 from adlens.plans import inputs
 from adlens.plans.matching import match_pings, snapshot_matches, with_partners
@@ -172,6 +173,19 @@ STALE_RULES_SQL = timed_with(
 )
 
 
+CLIENT_ELIGIBILITY_CHANGES_SQL = timed_with(
+    "prev AS (SELECT seq, ts, client_id, lag(seq) OVER (PARTITION BY client_id ORDER BY ts, seq) AS prev_seq FROM pings)",
+    "ads AS (SELECT DISTINCT seq, ad_announcement_id FROM matches)",
+) + (
+    "SELECT p.seq, p.ts, p.client_id, a.ad_announcement_id, 'gained' AS change FROM prev p JOIN ads a ON a.seq = p.seq "
+    "WHERE p.prev_seq IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ads b WHERE b.seq = p.prev_seq "
+    "AND b.ad_announcement_id = a.ad_announcement_id) "
+    "UNION ALL SELECT p.seq, p.ts, p.client_id, b.ad_announcement_id, 'lost' AS change FROM prev p "
+    "JOIN ads b ON b.seq = p.prev_seq WHERE NOT EXISTS (SELECT 1 FROM ads a WHERE a.seq = p.seq "
+    "AND a.ad_announcement_id = b.ad_announcement_id)"
+)
+
+
 # ---------------------------------------------------------------- verdicts
 
 
@@ -496,6 +510,27 @@ def stale_rules(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
     return out.where(stale).select("rule_id", "ad_announcement_id", "last_ts")
 
 
+def eligibility_changes(pings: DataFrame, matches: DataFrame) -> DataFrame:
+    """Ads gained and lost by each ping against the same client's previous ping."""
+    ads = matches.groupBy(F.col("seq").alias("a_seq")).agg(F.collect_set("ad_announcement_id").alias("ads"))
+    ordered = with_previous(pings.select("seq", "ts", "client_id"), "client_id").where(F.col("prev_seq").isNotNull())
+    now = ordered.join(ads, F.col("seq") == F.col("a_seq"), "left").select(
+        "seq", "ts", "client_id", "prev_seq", F.coalesce("ads", F.array().cast("array<string>")).alias("now_ads")
+    )
+    before = ads.select(F.col("a_seq").alias("p_seq"), F.col("ads").alias("prev_ads"))
+    both = now.join(before, F.col("prev_seq") == F.col("p_seq"), "left").withColumn(
+        "prev_ads", F.coalesce("prev_ads", F.array().cast("array<string>"))
+    )
+    gained = both.select("seq", "ts", "client_id", F.explode(F.array_except("now_ads", "prev_ads")).alias("ad_announcement_id"), F.lit("gained").alias("change"))
+    lost = both.select("seq", "ts", "client_id", F.explode(F.array_except("prev_ads", "now_ads")).alias("ad_announcement_id"), F.lit("lost").alias("change"))
+    return gained.unionByName(lost)
+
+
+def client_eligibility_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each ping after a client's first, the ads it gained and lost against the previous ping."""
+    return eligibility_changes(inputs.pings(spark, data_dir), match_pings(spark, data_dir))
+
+
 def client_ad_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (client, ad): distinct pings and rules through which the client became eligible."""
     return match_pings(spark, data_dir).groupBy("client_id", "ad_announcement_id").agg(

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from adlens.session import new_run_dir
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> None:
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> None:
+    """Write a Parquet table; by default the path must not exist yet, so nothing is ever replaced."""
     w = df.write.mode(mode)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -43,7 +44,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
 
 
-def write_text_lines(df: DataFrame, column: str, path: str, mode: str = "overwrite") -> None:
+def write_text_lines(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
     """Write one text line per row of a string column."""
     df.select(F.col(column).alias("value")).write.mode(mode).text(path)
 

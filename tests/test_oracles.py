@@ -68,6 +68,7 @@ CASES = [
     ("ad_matches_incremental", replay.ad_matches_incremental, matching.AD_MATCHES_SQL),
     ("rule_version_reach", reports.rule_version_reach, reports.RULE_VERSION_REACH_SQL),
     ("stale_rules", reports.stale_rules, reports.STALE_RULES_SQL),
+    ("client_eligibility_changes", reports.client_eligibility_changes, reports.CLIENT_ELIGIBILITY_CHANGES_SQL),
 ]
 
 
