@@ -210,7 +210,7 @@ def unroutable_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_matches(
     pings: DataFrame, rule_versions_with_writes: DataFrame, ad_versions: DataFrame, ts_from: str = "ts"
 ) -> DataFrame:
-    """Match rows repeated once per write of the rule so far, as the original rule list did."""
+    """Match rows repeated once per write of the rule so far, as a running list of rule writes gives them."""
     pairs = satisfied_pairs(pings, rule_side(rule_versions_with_writes, timed=True, with_writes=True), at="ts")
     joined = attach_ads(pairs, ad_side(ad_versions, timed=True), at="ts")
     copies = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("writes").cast("int"))))
@@ -218,7 +218,7 @@ def repeated_matches(
 
 
 def ad_matches_repeated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replay with the original multiplicity: a match repeats once per write of its rule so far."""
+    """The replay with write multiplicity: a match repeats once per write of its rule so far."""
     rows = repeated_matches(
         inputs.pings(spark, data_dir),
         inputs.versions(spark, data_dir, "rule", count_writes=True),

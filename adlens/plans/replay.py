@@ -109,11 +109,11 @@ def with_arrival(clean: DataFrame, block: int = 1 << 20) -> DataFrame:
 
 
 def arrival_order_matches(client_clean: DataFrame, rule_clean: DataFrame, ad_clean: DataFrame) -> DataFrame:
-    """Matches as the original system would produce them when records are processed on arrival.
+    """Matches as a record-at-a-time matcher produces them when it processes records on arrival.
 
     Every log is replayed on its arrival clock, so a lookup sees the rule and
     ad records that had arrived, in write order, when the ping arrived, and a
-    rule counts once per write that had arrived (the original running list).
+    rule counts once per write that had arrived (a running list of rule writes).
     Output times are the pings' own ``ts``.
     """
     pings = with_arrival(client_clean).where(~F.col("deleted")).select("seq", "ts", "event_ts", *POINT_COLUMNS)
@@ -123,7 +123,7 @@ def arrival_order_matches(client_clean: DataFrame, rule_clean: DataFrame, ad_cle
 
 
 def ad_matches_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bug-for-bug replay where lookups see whatever had arrived first."""
+    """Replay in arrival order, where each lookup sees only the records that had arrived first."""
     return arrival_order_matches(
         inputs.clean(spark, data_dir, "client"), inputs.clean(spark, data_dir, "rule"), inputs.clean(spark, data_dir, "ad")
     )

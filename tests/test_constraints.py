@@ -1,4 +1,4 @@
-"""The targeting predicate: the original system's own cases and the edge cases of each branch."""
+"""The targeting predicate: the basic cases and the edge cases of each branch."""
 
 import pytest
 from pyspark.sql import functions as F
