@@ -1,8 +1,9 @@
 """Lookup joins that broadcast only a side of checked size.
 
-The lookup side (rules, ads, partners) is broadcast when a bounded count shows
-it holds at most ``spark.adlens.broadcastMaxRows`` rows, so the large side
-(pings, matches) is never shuffled. Beyond that bound the join shuffles on its
+The lookup side (rules, ads, partners) is broadcast when a bounded scan shows
+it holds at most ``spark.adlens.broadcastMaxRows`` rows and about
+``spark.adlens.broadcastMaxBytes`` bytes (measured as JSON text), so the large
+side (pings, matches) is never shuffled. Beyond that bound the join shuffles on its
 keys, with the large side salted and the lookup side replicated per salt, so a
 hot key (an ad targeted by many rules, the wildcard place bucket) is spread
 over many tasks instead of one.
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 DEFAULT_SALTS = 64
 
 
@@ -24,9 +26,21 @@ def max_broadcast_rows(df: DataFrame) -> int:
     return int(conf) if conf else DEFAULT_MAX_BROADCAST_ROWS
 
 
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+def max_broadcast_bytes(df: DataFrame) -> int:
+    conf = df.sparkSession.conf.get("spark.adlens.broadcastMaxBytes", None)
+    return int(conf) if conf else DEFAULT_MAX_BROADCAST_BYTES
+
+
+def fits_broadcast(df: DataFrame, max_rows: int, max_bytes: int | None = None) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes of JSON text.
+
+    Reads at most ``max_rows + 1`` rows, so the check stays cheap however
+    large ``df`` is.
+    """
+    limit_bytes = max_broadcast_bytes(df) if max_bytes is None else max_bytes
+    size = F.coalesce(F.sum(F.length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))), F.lit(0))
+    rows, nbytes = df.limit(max_rows + 1).agg(F.count(F.lit(1)), size).first()
+    return rows <= max_rows and nbytes <= limit_bytes
 
 
 def settle(df: DataFrame) -> DataFrame:

@@ -46,3 +46,11 @@ def test_salted_shuffle_when_lookup_side_is_large(spark, sf0001):
         assert broadcast_rows.exceptAll(salted).count() == 0
     finally:
         spark.conf.unset("spark.adlens.broadcastMaxRows")
+
+
+def test_byte_bound_also_forces_the_salted_join(spark, sf0001):
+    spark.conf.set("spark.adlens.broadcastMaxBytes", "100")
+    try:
+        assert "_salt" in _plan(matching.match_pings(spark, sf0001))
+    finally:
+        spark.conf.unset("spark.adlens.broadcastMaxBytes")
