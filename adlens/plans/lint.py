@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.constraints import lower_list
+from adlens.operators.joins import lookup_join
 from adlens.plans import inputs
 from adlens.plans.reference_sql import WHITE_SPACE_CLASS, current_cte, lc, valid_cte, with_ctes
 
@@ -246,7 +247,7 @@ def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     for log in ("client", "rule", "ad", "partner"):
         raw = inputs.raw(spark, data_dir, log)
         repeated = raw.groupBy(F.col("seq").alias("_s")).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
-        rows = raw.join(repeated, F.col("seq") == F.col("_s"))
+        rows = lookup_join(raw, repeated, [("seq", "_s", False)], salt_by=["seq"])
         text = F.to_json(F.struct("key", "ts", "seq", "value"))
         per_seq = rows.groupBy("seq", "copies").agg(F.min(text).alias("_lo"), F.max(text).alias("_hi"))
         parts.append(per_seq.select(F.lit(log).alias("log"), "seq", "copies", (F.col("_lo") == F.col("_hi")).alias("identical")))

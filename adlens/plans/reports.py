@@ -18,6 +18,7 @@ from adlens.operators.joins import lookup_join
 from adlens.operators.state import with_previous
 from adlens.operators.matching import POINT_COLUMNS, ad_side, attach_ads, rule_side, satisfied_pairs
 from adlens.plans import inputs
+from adlens.session import work_root
 from adlens.plans.matching import match_pings, snapshot_matches, with_partners
 from adlens.plans.reference_sql import (
     MATCH_KEY_SQL,
@@ -273,7 +274,9 @@ def _list_pass(rules: DataFrame, hist: DataFrame, list_col: str, attr: str, tota
 
 def rule_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per live rule: live clients, and how many pass each constraint and all of them."""
-    hist = profiles(inputs.current(spark, data_dir, "client")).cache()
+    # The histogram feeds five branches; it is written once to the checkpoint folder.
+    work_root(spark)
+    hist = profiles(inputs.current(spark, data_dir, "client")).checkpoint(eager=True)
     rules = rule_side(inputs.current(spark, data_dir, "rule"), timed=False)
     total_row = hist.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("clients"))
     total = F.col("clients")
@@ -562,11 +565,12 @@ def partner_daily_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_ping_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: pings, pings with at least one match, and their share."""
-    pings = inputs.pings(spark, data_dir).select("seq", "ts")
-    matched = match_pings(spark, data_dir).select(F.col("seq").alias("m_seq")).distinct()
-    flagged = pings.join(matched, F.col("seq") == F.col("m_seq"), "left")
-    daily = flagged.groupBy(utc_day("ts").alias("day")).agg(
-        F.count("*").alias("pings"), F.count("m_seq").alias("matched")
+    # Pings and their matches meet in one aggregation on seq instead of a join.
+    pings = inputs.pings(spark, data_dir).select("seq", "ts", F.lit(0).alias("hit"))
+    hits = match_pings(spark, data_dir).select("seq", "ts", F.lit(1).alias("hit"))
+    per_ping = pings.unionByName(hits).groupBy("seq").agg(F.max("ts").alias("ts"), F.max("hit").alias("hit"))
+    daily = per_ping.groupBy(utc_day("ts").alias("day")).agg(
+        F.count("*").alias("pings"), F.sum("hit").cast("long").alias("matched")
     )
     return daily.withColumn("rate", F.col("matched") / F.col("pings"))
 
