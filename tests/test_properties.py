@@ -111,3 +111,24 @@ def test_daily_activity_new_clients_sum_to_keys(spark, sf0001):
     total = reports.daily_activity(spark, sf0001).agg(F.sum("new_clients")).first()[0]
     keys = inputs.clean(spark, sf0001, "client").select("key").distinct().count()
     assert total == keys
+
+
+def test_rule_pairs_group_into_rule_lists(spark, sf0001):
+    from adlens.plans import audit
+
+    pairs = audit.client_rule_pairs(spark, sf0001).groupBy("seq").agg(
+        F.sort_array(F.collect_list("rule_id")).alias("ids")
+    )
+    lists = audit.client_rule_list(spark, sf0001).select("seq", F.sort_array("rule_ids").alias("ids"))
+    assert pairs.exceptAll(lists).count() == 0
+    assert lists.exceptAll(pairs).count() == 0
+
+
+def test_list_length_counts_writes(spark, sf0001):
+    from pyspark.sql import Window
+
+    from adlens.plans import audit
+
+    lists = audit.rule_id_list(spark, sf0001)
+    ranked = lists.withColumn("n", F.row_number().over(Window.orderBy("ts", "seq")))
+    assert ranked.where(F.size("rule_ids") != F.col("n")).count() == 0
