@@ -94,3 +94,50 @@ def test_replay_matches_definition(spark, scratch, cs, rs, ads_):
     folder = write_logs(spark, f"{scratch}/{abs(hash((tuple(cs), tuple(map(str, rs)), tuple(ads_))))}", client=clients, rule=rules, ad=ads)
     got = {(r.seq, r.rule_id, r.ad_announcement_id) for r in matching.match_pings(spark, folder).collect()}
     assert got == _expected(clients, rules, ads)
+
+
+def _arrivals(records):
+    """Each record with ts replaced by the greatest ts written to its log up to its seq."""
+    out = []
+    for k, ts, seq, value in records:
+        clock = max(t for _, t, s, _ in records if s <= seq)
+        out.append((k, clock, seq, value))
+    return out
+
+
+def _expected_arrival(clients, rules, ads):
+    from collections import Counter
+
+    rules_a, ads_a = _arrivals(rules), _arrivals(ads)
+    out = Counter()
+    for key, arrived, seq, value in _arrivals(clients):
+        if value is None:
+            continue
+        writes = Counter(k for k, t, s, v in rules_a if v is not None and t <= arrived)
+        for rid, n in writes.items():
+            rv = _in_force(rules_a, rid, arrived)
+            if rv is None or not _satisfied(rv["rule"], value["client_details"]) or rv["ad_announcement_id"] is None:
+                continue
+            if _in_force(ads_a, rv["ad_announcement_id"], arrived) is not None:
+                out[(seq, rid, rv["ad_announcement_id"])] += n
+    return out
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(cs=client_records, rs=rule_records, ads_=ad_records)
+def test_arrival_order_matches_definition(spark, scratch, cs, rs, ads_):
+    from collections import Counter
+
+    from adlens.plans import replay
+
+    clients = [
+        (cid, at(h), i, None if v is None else client(cid, "female", v[1], "X", v[0])) for i, (cid, h, v) in enumerate(cs)
+    ]
+    rules = [
+        (rid, at(h), i, None if v is None else rule(rid, v[0], cities=v[1], ages=v[2])) for i, (rid, h, v) in enumerate(rs)
+    ]
+    ads = [(aid, at(h), i, ad(aid) if live else None) for i, (aid, h, live) in enumerate(ads_)]
+    folder = write_logs(spark, f"{scratch}/{abs(hash((tuple(cs), tuple(map(str, rs)), tuple(ads_))))}", client=clients, rule=rules, ad=ads)
+    rows = replay.ad_matches_arrival_order(spark, folder).collect()
+    got = Counter((r.seq, r.rule_id, r.ad_announcement_id) for r in rows)
+    assert got == _expected_arrival(clients, rules, ads)
