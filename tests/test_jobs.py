@@ -86,3 +86,18 @@ def test_arrival_order_counts_rule_writes(spark, sf0001):
     assert rows.columns == MATCH_COLUMNS
     assert rows.count() > 0
     assert rows.where(F.col("match_key").isNull()).count() == 0
+
+
+def test_avro_round_trip_keeps_null_and_empty_lists_apart(spark, sf0001, scratch):
+    source = read_log(spark, log_path(sf0001, "rule"), "rule")
+    target = f"{scratch}/rules_avro"
+    source.write.format("org.apache.spark.sql.avro.AvroFileFormat").save(target)
+    back = read_log(spark, target, "rule", fmt="avro")
+    assert _same(back, source)
+    via_avro = changelogs.ingest_log(spark, target, "rule", f"{scratch}/out", fmt="avro")
+    assert _same(via_avro, changelogs.ingest_rule_log(spark, sf0001))
+    lists = via_avro.select(
+        F.sum(F.when(F.col("city_constraint").isNull(), 1).otherwise(0)).alias("null_lists"),
+        F.sum(F.when(F.size("city_constraint") == 0, 1).otherwise(0)).alias("empty_lists"),
+    ).first()
+    assert lists.null_lists > 0 and lists.empty_lists > 0
