@@ -80,3 +80,12 @@ def test_against_sql_small(spark, sf0001, name, job, sql):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_against_sql_odd(spark, odd, name, job, sql):
     assert_same(job(spark, odd), odd, sql)
+
+
+def test_as_of_a_past_instant(spark, odd):
+    import datetime as dt
+
+    instant = "TIMESTAMPTZ '2026-03-15 12:00:00+00'"
+    sql = matching.AD_MATCHES_AS_OF_SQL.replace(matching._LAST_TS, instant)
+    got = matching.matches_as_of(spark, odd, dt.datetime(2026, 3, 15, 12, 0, 0))
+    assert assert_same(got, odd, sql) > 0
