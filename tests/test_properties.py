@@ -132,3 +132,16 @@ def test_list_length_counts_writes(spark, sf0001):
     lists = audit.rule_id_list(spark, sf0001)
     ranked = lists.withColumn("n", F.row_number().over(Window.orderBy("ts", "seq")))
     assert ranked.where(F.size("rule_ids") != F.col("n")).count() == 0
+
+
+def test_reach_preview_of_a_candidate_rule(spark, sf0001):
+    candidate = reports.candidate_rule(sexes=["FEMALE"], ages=[18, 40], countries=None, cities=None)
+    row = reports.rule_reach_preview(spark, sf0001, candidate).first()
+
+    def ok(r):
+        return r.has_details and r.sex is not None and r.sex.lower() == "female" and r.age is not None and 18 <= r.age <= 40
+
+    clients = inputs.current(spark, sf0001, "client").collect()
+    pings = inputs.pings(spark, sf0001).collect()
+    assert row.reach_clients == sum(1 for r in clients if ok(r))
+    assert row.reach_pings == sum(1 for r in pings if ok(r))
