@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from adlens.llm.common import settle, text_of
 
 SAMPLE_PER_CLASS = 4000
-SAMPLE_CHARS = 20_000_000
 FOLDS = 4  # one of them calibrates what the others teach
 PRIOR_WORDS = 30.0
 TRUST = 20.0
@@ -63,23 +62,19 @@ class ToxicityModel:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, text: str, label: str, per_class: int = SAMPLE_PER_CLASS) -> tuple[DataFrame, float]:
-    """About ``per_class`` labelled texts of either class at most, chosen by hash, and the share of toxic ones among all.
+    """About ``per_class`` labelled texts of either class at most, as many toxic as ordinary ones, and the share of toxic labels.
 
-    Texts count with all their words, and ``SAMPLE_CHARS`` bounds a class's length in the same way.
+    The labels alone decide which texts are in the sample, so only these are gathered. Equal texts count once.
     """
     marked = labels.where(F.col(label).isin(0, 1)).groupBy(F.col(key).alias("_id")).agg(F.max(label).alias("toxic"))
-    rows = docs.select(F.col(key).alias("_id"), text_of(text).alias("text")).join(marked, "_id")
-    rows = rows.select("_id", "toxic", "text", (F.xxhash64("_id").bitwiseAND(F.lit((1 << 30) - 1)) / F.lit(float(1 << 30))).alias("_u"))
-    found = {r["toxic"]: r for r in rows.groupBy("toxic").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("text")).alias("chars")).collect()}
-    if len(found) < 2:
-        return rows.where("false"), float(1 in found)
-    texts = min(per_class, *(r["n"] for r in found.values()))
-    share = {c: min(texts / r["n"], SAMPLE_CHARS / max(r["chars"], 1)) for c, r in found.items()}
-    chosen = F.col("_u") < F.when(F.col("toxic") == 1, share[1]).otherwise(share[0])
+    found = {r["toxic"]: r["count"] for r in marked.groupBy("toxic").count().collect()}
+    texts = min(per_class, found.get(0, 0), found.get(1, 0))
+    draw = F.xxhash64("_id").bitwiseAND(F.lit((1 << 30) - 1)) / F.lit(float(1 << 30))
+    chosen = marked.where(draw < F.when(F.col("toxic") == 1, texts / found.get(1, 1)).otherwise(texts / found.get(0, 1)))
+    rows = docs.select(F.col(key).alias("_id"), text_of(text).alias("text")).join(F.broadcast(chosen), "_id")
     fold = F.pmod(F.xxhash64(F.lit("fold"), "_id"), F.lit(FOLDS))
-    sample = rows.where(chosen).groupBy(F.xxhash64("text").alias("_text")).agg(F.max(F.struct("toxic", "text", fold.alias("fold"))).alias("one"))
-    sample = sample.select("one.*")
-    return settle(sample, "labelled_sample"), found[1]["n"] / (found[0]["n"] + found[1]["n"])
+    once = rows.groupBy(F.xxhash64("text").alias("_text")).agg(F.max(F.struct("toxic", "text", fold.alias("fold"))).alias("one"))
+    return settle(once.select("one.*"), "labelled_sample"), found.get(1, 0) / max(sum(found.values()), 1)
 
 
 def _count_pairs(sample: DataFrame) -> DataFrame:
