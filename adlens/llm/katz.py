@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from adlens.llm.common import settle, text_of
 
-CLASSES = 4096
+CLASSES = 2048
 FREQUENT_WORDS = 1 << 18
 DISCOUNTED = 5  # counts up to this one are discounted
 

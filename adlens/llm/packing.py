@@ -12,7 +12,6 @@ from __future__ import annotations
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
@@ -20,12 +19,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.common import settle, text_of
-from adlens.llm.tokens import ID_TYPE, word_tokenizer
+from adlens.llm.tokens import ID_BYTES, word_tokenizer
 
 WINDOW = 2048
 OPEN_WINDOWS = 64
 END_ID = 1
-ID_BYTES = ID_TYPE.itemsize
 PARTITIONS_PER_MERGE = 32
 ROWS_AT_ONCE = 500
 
@@ -107,7 +105,7 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = word_tokenizer(tokenizer).encode
-        end = np.array([end_id], ID_TYPE).tobytes()
+        end = end_id.to_bytes(ID_BYTES, "little")
         task = TaskContext.get().partitionId()
         number = task << 32
         full = window * ID_BYTES
@@ -115,8 +113,8 @@ def pack_documents(
         for batch in batches:
             for i in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part, rows = batch.slice(i, ROWS_AT_ONCE), []
-                for doc_id, body in zip(part.column(0).to_pylist(), encode(part.column(1).to_pylist()), strict=True):
-                    ids = body + end
+                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+                    ids = encode(text) + end
                     tokens = len(ids) // ID_BYTES
                     for at in range(0, len(ids), full):
                         piece = (doc_id, at // ID_BYTES, ids[at : at + full], tokens)

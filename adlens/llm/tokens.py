@@ -4,28 +4,27 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import lru_cache
-from itertools import chain
 
-import numpy as np
-
-ID_TYPE = np.dtype("<u4")
+ID_BYTES = 4
 
 # A word that needs no splitting inside its letters, and the marks behind it.
 PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([^\w\s']*)")
 
 
-class WordTokenizer:
+class WordTokenizer(dict):
     """Encodes texts as little-endian 32-bit token ids.
 
-    Text repeats its words, so each word is encoded once and then looked up. That
-    needs a tokenizer for which spaces and line ends always separate words.
+    Text repeats its words, so each word is encoded once and then looked up. Words
+    not seen for a whole cache generation are forgotten. The tokenizer must be one
+    for which spaces and line ends always separate words.
     """
 
     CACHE = 300_000
-    BATCH = 10_000
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -33,48 +32,45 @@ class WordTokenizer:
         self._tokenizer.encode_special_tokens = True
         # Byte-level vocabularies write the bytes 0x80-0xA0 and 0xAD as letters of their own.
         self._spelling = {b: 0x100 + n for n, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
-        self._marks: dict[str, bytes] = {"": b""}
-        self._new: dict[str, bytes] = {"": b""}
-        self._old: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        self._marks: dict[str, bytes] = {}
         probe = ["straße", "façon", "plain", "àéîõü"]
-        self._by_model = [self._letters(w) for w in probe] == self._whole(probe)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self._known(set(chain.from_iterable(words)))
-        return [b"".join(map(known.__getitem__, w)) for w in words]
-
-    def _known(self, words: set[str]) -> dict[str, bytes]:
-        """A cache that has all ``words``. Words not seen for a whole cache generation are forgotten."""
-        hard = []
-        for w in words.difference(self._new):
-            ids = self._old.get(w)
-            if ids is None and self._by_model and (m := PLAIN_WORD.fullmatch(w.lower())):
-                marks = self._marks.get(m[2])
-                if marks is None:
-                    marks = self._marks[m[2]] = self._whole([m[2]])[0]
-                ids = self._letters(m[1]) + marks
-            if ids is None:
-                hard.append(w)
-            else:
-                self._new[w] = ids
-        for i in range(0, len(hard), self.BATCH):
-            self._new.update(zip(hard[i : i + self.BATCH], self._whole(hard[i : i + self.BATCH]), strict=True))
-        known = self._new
-        if len(known) > self.CACHE:
-            self._old, self._new = known, {"": b""}
-        if len(self._marks) > self.CACHE:
-            self._marks = {"": b""}
-        return known
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, ID_TYPE).tobytes() for e in found]
+        self._by_model = [self._letters(w) for w in probe] == [self._whole(w) for w in probe]
+
+    def encode(self, text: str) -> bytes:
+        if len(self) > self.CACHE:
+            self._older = dict(self)
+            self.clear()
+            self._marks.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._older.get(word)
+        if ids is None:
+            ids = self._encode(word)
+        self[word] = ids
+        return ids
+
+    def _encode(self, word: str) -> bytes:
+        plain = PLAIN_WORD.fullmatch(word.lower()) if self._by_model else None
+        if not plain:
+            return self._whole(word)
+        letters, marks = plain.groups()
+        if marks not in self._marks:
+            self._marks[marks] = self._whole(marks)
+        return self._letters(letters) + self._marks[marks]
+
+    def _whole(self, text: str) -> bytes:
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _letters(self, word: str) -> bytes:
         """The ids of a lower-case word, straight from the vocabulary's merges."""
         spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self._spelling)
-        return np.array([t.id for t in self._tokenizer.model.tokenize(spelled)], ID_TYPE).tobytes()
+        return _packed([t.id for t in self._tokenizer.model.tokenize(spelled)])
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @lru_cache(maxsize=2)
