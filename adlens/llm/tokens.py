@@ -21,7 +21,7 @@ class WordTokenizer(dict):
     for which spaces and line ends always separate words.
     """
 
-    CACHE = 300_000
+    CACHE = 700_000
 
     def __init__(self, path: str):
         super().__init__()
