@@ -9,7 +9,7 @@ JOBS = {
     name: getattr(module, name)
     for module, names in (
         (changelogs, ["ingest_client_log", "ingest_rule_log", "ingest_ad_log", "ingest_partner_log", "ingest_rejects",
-                      "publish_records", "compact_client_log", "client_table", "rule_table", "ad_table",
+                      "publish_records", "publish_environment", "compact_client_log", "client_table", "rule_table", "ad_table",
                       "partner_table", "rule_versions", "ad_versions", "client_versions"]),
         (matching, ["ad_matches", "ad_matches_snapshot", "ad_matches_repeated", "ad_matches_as_of", "match_view",
                     "match_log_lines", "partner_enrichment", "ads_all_rules", "one_ad_per_ping",
@@ -21,7 +21,7 @@ JOBS = {
                    "partner_daily_report", "category_daily_matches", "unmatched_ping_rate", "client_ad_frequency",
                    "clients_without_ads", "dead_rules", "client_segments", "top_pinging_clients", "daily_activity",
                    "match_key_collisions", "rule_version_reach", "stale_rules",
-                   "client_eligibility_changes"]),
+                   "client_eligibility_changes", "ad_audience_overlap"]),
         (lint, ["rule_lint", "client_lint", "orphan_ads", "unknown_partner_ads", "duplicate_rules",
                 "duplicate_records", "late_records"]),
         (streaming, ["stream_ad_matches", "stream_replay", "stream_match_view", "stream_client_table",

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.operators.state import latest_envelope
@@ -16,6 +18,7 @@ from adlens.plans.reference_sql import (
     versions_sql,
     with_ctes,
 )
+from adlens.schemas import log_schema
 from adlens.session import new_run_dir
 from adlens.sources.changelog import log_path, read_log
 from adlens.sources.ingest import all_rejects, clean_records, valid_raw
@@ -158,18 +161,18 @@ def compact_client_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_log(spark, log_path(data_dir, "client"), "client", new_run_dir(spark, "compact_client_log"))
 
 
-def publish_live_rules(spark: SparkSession, source: str, target: str, publish_time) -> DataFrame:
-    """Append one new record per live rule to the changelog folder ``target``.
+def publish_current(spark: SparkSession, source: str, log: str, target: str, publish_time) -> DataFrame:
+    """Append one new record per live key of a changelog to the changelog folder ``target``.
 
-    Each record carries the rule's latest value unchanged, ``ts`` =
+    Each record carries the key's latest value unchanged, ``ts`` =
     ``publish_time`` and a fresh ``seq`` above every ``seq`` already in the
     target. Existing target records are left as they are. Returns the
     appended records.
     """
-    live = latest_envelope(valid_raw(read_log(spark, source, "rule")), keep_deleted=False)
+    live = latest_envelope(valid_raw(read_log(spark, source, log)), keep_deleted=False)
     base = 0
     if path_exists(spark, target):
-        top = read_log(spark, target, "rule").agg(F.max("seq")).first()[0]
+        top = read_log(spark, target, log).agg(F.max("seq")).first()[0]
         base = 0 if top is None else top + 1
     at = publish_time if not isinstance(publish_time, str) else F.lit(publish_time).cast("timestamp")
     records = live.select(
@@ -179,11 +182,31 @@ def publish_live_rules(spark: SparkSession, source: str, target: str, publish_ti
         "value",
     )
     records.write.mode("append").parquet(target)
-    return read_log(spark, target, "rule").where(F.col("seq") >= base)
+    return read_log(spark, target, log).where(F.col("seq") >= base)
+
+
+def last_time(spark: SparkSession, data_dir: str, logs: tuple[str, ...]) -> Column:
+    """The greatest ``ts`` of the given logs, as a column."""
+    tops = [read_log(spark, log_path(data_dir, log), log).agg(F.unix_micros(F.max("ts"))).first()[0] for log in logs]
+    return F.timestamp_micros(F.lit(max((t for t in tops if t is not None), default=None)).cast("long"))
 
 
 def publish_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Re-publish the live rules into a new changelog folder, stamped with the rule log's last time."""
-    source = log_path(data_dir, "rule")
-    last = read_log(spark, source, "rule").agg(F.max("ts")).first()[0]
-    return publish_live_rules(spark, source, new_run_dir(spark, "publish_records"), last)
+    """Re-publish the live rules onto a copy of the rule log, stamped with the log's last time."""
+    source, target = log_path(data_dir, "rule"), new_run_dir(spark, "publish_records")
+    write_table(read_log(spark, source, "rule"), target)
+    return publish_current(spark, source, "rule", target, last_time(spark, data_dir, ("rule",)))
+
+
+PUBLISH_ORDER = ("partner", "ad", "rule", "client")  # what a record refers to is there before it
+
+
+def publish_environment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start new changelogs from the current partners, ads, rules and clients; returns the published records."""
+    target, now = new_run_dir(spark, "publish_environment"), last_time(spark, data_dir, PUBLISH_ORDER)
+    published = []
+    for log in PUBLISH_ORDER:
+        records = publish_current(spark, log_path(data_dir, log), log, log_path(target, log), now)
+        values = [F.col("value").alias(c) if c == log else F.lit(None).cast(log_schema(c)["value"].dataType).alias(c) for c in PUBLISH_ORDER]
+        published.append(records.select(F.lit(log).alias("log"), "key", "ts", "seq", *values))
+    return reduce(DataFrame.unionByName, published)

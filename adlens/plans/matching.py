@@ -256,12 +256,13 @@ def matches_as_of(spark: SparkSession, data_dir: str, instant) -> DataFrame:
 
 
 def last_record_time(spark: SparkSession, data_dir: str, logs=("client", "rule", "ad")):
-    """Greatest ``ts`` over the given logs."""
+    """Greatest ``ts`` over the given logs, as a column, so that no time zone but Spark's plays a part."""
     tops = [inputs.raw(spark, data_dir, log).agg(F.max("ts").alias("t")) for log in logs]
     union = tops[0]
     for t in tops[1:]:
         union = union.unionByName(t)
-    return union.agg(F.max("t")).first()[0]
+    micros = union.agg(F.unix_micros(F.max("t"))).first()[0]
+    return F.timestamp_micros(F.lit(micros).cast("long"))
 
 
 def ad_matches_as_of(spark: SparkSession, data_dir: str, instant=None) -> DataFrame:

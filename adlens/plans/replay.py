@@ -42,7 +42,7 @@ def run_increment(
         "rule": read_log(spark, rule_source, "rule"),
         "ad": read_log(spark, ad_source, "ad"),
     }
-    new_client = raws["client"].where(F.col("seq") > floor)
+    new_client = raws["client"] if mark is None else raws["client"].where(F.col("seq") > mark)
     top = new_client.agg(F.max("seq")).first()[0]
     log_dir = f"{state_dir}/match_log"
     if top is not None:

@@ -21,6 +21,7 @@ from adlens.plans import inputs
 from adlens.session import work_root
 from adlens.plans.matching import match_pings, snapshot_matches, with_partners
 from adlens.plans.reference_sql import (
+    SNAPSHOT_MATCHES,
     MATCH_KEY_SQL,
     TIMED_MATCHES,
     UTC_DAY,
@@ -34,6 +35,7 @@ from adlens.plans.reference_sql import (
     valid_cte,
     with_ctes,
 )
+from adlens.sources.sinks import materialize
 
 # Sketch size of the distinct-count estimates: 2^14 buckets, about 0.8% relative error.
 HLL_LG_K = 14
@@ -624,3 +626,34 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     new = first.groupBy(utc_day("_first.ts").alias("n_day")).agg(F.count("*").alias("new_clients"))
     out = daily.join(new, F.col("day") == F.col("n_day"), "left")
     return out.select("day", "pings", "clients", "deletions", F.coalesce("new_clients", F.lit(0)).cast("long").alias("new_clients"))
+
+
+# ---------------------------------------------------------------- audience overlap
+
+AD_AUDIENCE_OVERLAP_SQL = SNAPSHOT_MATCHES + (
+    ", seen AS (SELECT DISTINCT ad_announcement_id AS ad, client_id FROM snap), "
+    "sizes AS (SELECT ad, count(*) AS n FROM seen GROUP BY ad), "
+    "both AS (SELECT a.ad AS ad_a, b.ad AS ad_b, count(*) AS shared FROM seen a JOIN seen b "
+    "ON a.client_id = b.client_id AND a.ad < b.ad GROUP BY a.ad, b.ad) "
+    "SELECT ad_a, ad_b, x.n AS audience_a, y.n AS audience_b, shared, shared / (x.n + y.n - shared) AS jaccard "
+    "FROM both JOIN sizes x ON x.ad = ad_a JOIN sizes y ON y.ad = ad_b"
+)
+
+
+def ad_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many current clients each two ads share, to find ads that compete for the same people.
+
+    Many clients may see the same ads, so clients are first counted by their set
+    of ads, and only distinct sets are taken apart into pairs.
+    """
+    per_client = snapshot_matches(spark, data_dir).groupBy("client_id")
+    ads = per_client.agg(F.array_sort(F.collect_set("ad_announcement_id")).alias("ads"))
+    sets = materialize(spark, ads.groupBy("ads").agg(F.count("*").alias("clients")), "audience_sets")
+    sizes = sets.select(F.explode("ads").alias("ad"), "clients").groupBy("ad").agg(F.sum("clients").alias("n"))
+    first = sets.select("ads", "clients", F.posexplode("ads").alias("pos", "ad_a"))
+    later = F.explode(F.expr("slice(ads, pos + 2, size(ads))")).alias("ad_b")
+    shared = first.select("clients", "ad_a", later).groupBy("ad_a", "ad_b").agg(F.sum("clients").alias("shared"))
+    out = shared.join(sizes.select(F.col("ad").alias("ad_a"), F.col("n").alias("audience_a")), "ad_a")
+    out = out.join(sizes.select(F.col("ad").alias("ad_b"), F.col("n").alias("audience_b")), "ad_b")
+    jaccard = F.col("shared") / (F.col("audience_a") + F.col("audience_b") - F.col("shared"))
+    return out.select("ad_a", "ad_b", "audience_a", "audience_b", "shared", jaccard.alias("jaccard"))

@@ -29,16 +29,19 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and lineage cuts.
 
     This is the folder the cluster names in ``spark.checkpoint.dir``. Where
-    that is unset, the SparkContext's checkpoint folder is used, and failing
-    that a folder under the SQL warehouse, which is then also registered as
-    the checkpoint folder.
+    that is unset, the SparkContext's checkpoint folder is used. On a single
+    machine a folder under the SQL warehouse serves if neither is set; a
+    cluster needs one that all its machines share.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_adlens_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

@@ -6,19 +6,16 @@ from pyspark.sql import functions as F
 from adlens.functions.constraints import lower_list, rule_satisfied
 from adlens.plans import reports
 
-FULL = {"sex": ["male", "female"], "age": [15, 50], "country": ["France", "Germany"], "city": ["Paris", "Berlin"]}
-NO_AGE = {**FULL, "age": None}
+ALL_FOUR = {"city": ["Oslo", "Turku"], "country": ["Norway", "Finland"], "sex": ["female"], "age": [30, 44]}
 
 # (rule, client details, expected); None stands for a null struct. Made up for the tests.
 CASES = [
-    (FULL, {"sex": "female", "age": 19, "country": "France", "city": "Paris"}, True),
-    (FULL, {"sex": "male", "age": 10, "country": "France", "city": "Paris"}, False),
-    (FULL, {"sex": "male", "age": 20, "country": "USA", "city": "Paris"}, False),
-    (FULL, {"sex": "male", "age": 20, "country": "France", "city": "Nantes"}, False),
-    (FULL, {"sex": "male", "age": None, "country": "France", "city": "Paris"}, False),
-    (NO_AGE, {"sex": "female", "age": 19, "country": "France", "city": "Paris"}, True),
-    (NO_AGE, {"sex": "female", "age": 40, "country": "France", "city": "Paris"}, True),
-    (NO_AGE, {"sex": "female", "age": None, "country": "France", "city": "Paris"}, True),
+    (ALL_FOUR, {"city": "turku", "country": "FINLAND", "sex": "Female", "age": 44}, True),
+    (ALL_FOUR, {"city": "Bergen", "country": "Norway", "sex": "female", "age": 31}, False),
+    (ALL_FOUR, {"city": "Oslo", "country": "Sweden", "sex": "female", "age": 31}, False),
+    (ALL_FOUR, {"city": "Oslo", "country": "Norway", "sex": "f", "age": 31}, False),
+    (ALL_FOUR, {"city": "Oslo", "country": "Norway", "sex": "female", "age": 45}, False),
+    ({"age": [18, 99]}, {"city": "Oslo"}, False),
     (None, None, True),
     ({}, None, False),
     ({}, {}, True),

@@ -2,6 +2,7 @@
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from adlens.plans import changelogs, matching, replay
@@ -37,11 +38,11 @@ def test_incremental_runs_cover_the_replay(spark, sf0001, scratch):
 
 def test_publish_round_trip(spark, sf0001, scratch):
     target = f"{scratch}/rules"
-    first = changelogs.publish_live_rules(spark, log_path(sf0001, "rule"), target, "2026-04-01 00:00:00")
+    first = changelogs.publish_current(spark, log_path(sf0001, "rule"), "rule", target, "2026-04-01 00:00:00")
     n = first.count()
     assert n == changelogs.rule_table(spark, sf0001).count()
     assert first.agg(F.min("seq")).first()[0] >= 0
-    second = changelogs.publish_live_rules(spark, log_path(sf0001, "rule"), target, "2026-04-02 00:00:00")
+    second = changelogs.publish_current(spark, log_path(sf0001, "rule"), "rule", target, "2026-04-02 00:00:00")
     assert second.agg(F.min("seq")).first()[0] > first.agg(F.max("seq")).first()[0]
     all_records = read_log(spark, target, "rule")
     assert all_records.count() == 2 * n
@@ -101,3 +102,29 @@ def test_avro_round_trip_keeps_null_and_empty_lists_apart(spark, sf0001, scratch
         F.sum(F.when(F.size("city_constraint") == 0, 1).otherwise(0)).alias("empty_lists"),
     ).first()
     assert lists.null_lists > 0 and lists.empty_lists > 0
+
+
+def test_a_new_environment_starts_from_the_current_state(spark, odd):
+    published = changelogs.publish_environment(spark, odd)
+    for log in ("partner", "ad", "rule", "client"):
+        mine = published.where(F.col("log") == log)
+        assert mine.select("seq").distinct().count() == mine.count()
+        state = table_of(log, clean_records(log, mine.select("key", "ts", "seq", F.col(log).alias("value")))).drop("ts", "seq")
+        assert _same(state, getattr(changelogs, f"{log}_table")(spark, odd).drop("ts", "seq"))
+
+
+def test_republished_rules_follow_the_copied_log(spark, sf0001):
+    last = read_log(spark, log_path(sf0001, "rule"), "rule").agg(F.max("seq"), F.max("ts")).first()
+    new = changelogs.publish_records(spark, sf0001).agg(F.min("seq"), F.min("ts"), F.max("ts")).first()
+    assert new[0] > last[0] and new[1] == new[2] == last[1]
+
+
+def test_a_cluster_needs_a_shared_folder():
+    from types import SimpleNamespace
+
+    from adlens.session import work_root
+
+    context = SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: default), sparkContext=context)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        work_root(session)

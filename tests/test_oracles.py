@@ -34,6 +34,7 @@ CASES = [
     ("client_rule_pairs", audit.client_rule_pairs, audit.CLIENT_RULE_PAIRS_SQL),
     ("rule_lookup_asof", audit.rule_lookup_asof, audit.RULE_LOOKUP_ASOF_SQL),
     ("ping_coverage", audit.ping_coverage, audit.PING_COVERAGE_SQL),
+    ("ad_audience_overlap", reports.ad_audience_overlap, reports.AD_AUDIENCE_OVERLAP_SQL),
     ("constraint_verdicts", reports.constraint_verdicts, reports.CONSTRAINT_VERDICTS_SQL),
     ("eligible_pairs", reports.eligible_pairs, reports.ELIGIBLE_PAIRS_SQL),
     ("rule_funnel", reports.rule_funnel, reports.RULE_FUNNEL_SQL),
