@@ -633,10 +633,10 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 AD_AUDIENCE_OVERLAP_SQL = SNAPSHOT_MATCHES + (
     ", seen AS (SELECT DISTINCT ad_announcement_id AS ad, client_id FROM snap), "
     "sizes AS (SELECT ad, count(*) AS n FROM seen GROUP BY ad), "
-    "both AS (SELECT a.ad AS ad_a, b.ad AS ad_b, count(*) AS shared FROM seen a JOIN seen b "
+    "pairs AS (SELECT a.ad AS ad_a, b.ad AS ad_b, count(*) AS shared FROM seen a JOIN seen b "
     "ON a.client_id = b.client_id AND a.ad < b.ad GROUP BY a.ad, b.ad) "
     "SELECT ad_a, ad_b, x.n AS audience_a, y.n AS audience_b, shared, shared / (x.n + y.n - shared) AS jaccard "
-    "FROM both JOIN sizes x ON x.ad = ad_a JOIN sizes y ON y.ad = ad_b"
+    "FROM pairs JOIN sizes x ON x.ad = ad_a JOIN sizes y ON y.ad = ad_b"
 )
 
 
