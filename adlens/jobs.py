@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from adlens.plans import audit, changelogs, lint, matching, replay, reports
+from adlens.plans import audit, changelogs, corrections, lint, matching, periods, replay, reports
 from adlens.streaming import jobs as streaming
 
 JOBS = {
@@ -22,10 +22,13 @@ JOBS = {
                    "clients_without_ads", "dead_rules", "client_segments", "top_pinging_clients", "daily_activity",
                    "match_key_collisions", "rule_version_reach", "stale_rules",
                    "client_eligibility_changes", "ad_audience_overlap"]),
+        (corrections, ["erase_deleted_clients"]),
+        (periods, ["eligibility_periods"]),
         (lint, ["rule_lint", "client_lint", "orphan_ads", "unknown_partner_ads", "duplicate_rules",
                 "duplicate_records", "late_records"]),
         (streaming, ["stream_ad_matches", "stream_replay", "stream_match_view", "stream_client_table",
-                     "stream_rule_id_list", "stream_ingest_rejects", "stream_match_counts_by_ad"]),
+                     "stream_rule_id_list", "stream_ingest_rejects", "stream_match_counts_by_ad",
+                     "stream_current_matches"]),
     )
     for name in names
 }

@@ -18,10 +18,10 @@ from adlens.plans.reference_sql import (
     versions_sql,
     with_ctes,
 )
-from adlens.schemas import log_schema
+from adlens.schemas import VALUES, log_schema
 from adlens.session import new_run_dir
-from adlens.sources.changelog import log_path, read_log
-from adlens.sources.ingest import all_rejects, clean_records, valid_raw
+from adlens.sources.changelog import log_path, read_log, write_log
+from adlens.sources.ingest import all_rejects, clean_records, one_per_seq, valid_raw
 from adlens.sources.sinks import materialize, path_exists, write_table
 
 
@@ -161,18 +161,18 @@ def compact_client_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_log(spark, log_path(data_dir, "client"), "client", new_run_dir(spark, "compact_client_log"))
 
 
-def publish_current(spark: SparkSession, source: str, log: str, target: str, publish_time) -> DataFrame:
+def publish_current(spark: SparkSession, source: str, log: str, target: str, publish_time, fmt: str = "parquet") -> DataFrame:
     """Append one new record per live key of a changelog to the changelog folder ``target``.
 
     Each record carries the key's latest value unchanged, ``ts`` =
     ``publish_time`` and a fresh ``seq`` above every ``seq`` already in the
-    target. Existing target records are left as they are. Returns the
-    appended records.
+    target. Existing target records are left as they are. ``fmt`` is the
+    target's format. Returns the appended records.
     """
     live = latest_envelope(valid_raw(read_log(spark, source, log)), keep_deleted=False)
     base = 0
     if path_exists(spark, target):
-        top = read_log(spark, target, log).agg(F.max("seq")).first()[0]
+        top = read_log(spark, target, log, fmt).agg(F.max("seq")).first()[0]
         base = 0 if top is None else top + 1
     at = publish_time if not isinstance(publish_time, str) else F.lit(publish_time).cast("timestamp")
     records = live.select(
@@ -181,8 +181,8 @@ def publish_current(spark: SparkSession, source: str, log: str, target: str, pub
         (F.lit(base) + F.monotonically_increasing_id()).alias("seq"),
         "value",
     )
-    records.write.mode("append").parquet(target)
-    return read_log(spark, target, log).where(F.col("seq") >= base)
+    write_log(records, target, log, fmt)
+    return read_log(spark, target, log, fmt).where(F.col("seq") >= base).select(*log_schema(log).names)
 
 
 def last_time(spark: SparkSession, data_dir: str, logs: tuple[str, ...]) -> Column:
@@ -201,12 +201,36 @@ def publish_records(spark: SparkSession, data_dir: str) -> DataFrame:
 PUBLISH_ORDER = ("partner", "ad", "rule", "client")  # what a record refers to is there before it
 
 
+def side_by_side(records: DataFrame, log: str) -> DataFrame:
+    """Records with their value in the column of their log, so that those of all logs fit one table."""
+    values = [F.col("value").alias(c) if c == log else F.lit(None).cast(VALUES[c]).alias(c) for c in PUBLISH_ORDER]
+    return records.select(F.lit(log).alias("log"), *[c for c in records.columns if c not in ("log", "value")], *values)
+
+
 def publish_environment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start new changelogs from the current partners, ads, rules and clients; returns the published records."""
     target, now = new_run_dir(spark, "publish_environment"), last_time(spark, data_dir, PUBLISH_ORDER)
-    published = []
-    for log in PUBLISH_ORDER:
-        records = publish_current(spark, log_path(data_dir, log), log, log_path(target, log), now)
-        values = [F.col("value").alias(c) if c == log else F.lit(None).cast(log_schema(c)["value"].dataType).alias(c) for c in PUBLISH_ORDER]
-        published.append(records.select(F.lit(log).alias("log"), "key", "ts", "seq", *values))
+    published = [
+        side_by_side(publish_current(spark, log_path(data_dir, log), log, log_path(target, log), now), log)
+        for log in PUBLISH_ORDER
+    ]
     return reduce(DataFrame.unionByName, published)
+
+
+def import_dump(spark: SparkSession, sources: dict[str, str], fmt: str, out_dir: str) -> DataFrame:
+    """Import a dump of changelogs in the service's record format (``json`` or ``avro``).
+
+    ``sources`` gives the folder of each log. Valid records become changelogs in
+    ``out_dir``, from which every other job can run; the others go to
+    ``<out_dir>/quarantine`` with their original value and the reason. Returns one
+    row per record: its reason, or its value in the column of its log.
+    """
+    report = []
+    for log, source in sources.items():
+        raw = read_log(spark, source, log, fmt)
+        write_table(one_per_seq(valid_raw(raw)), log_path(out_dir, log))
+        write_table(all_rejects({log: raw}, keep_value=True), f"{out_dir}/quarantine", mode="append")
+        valid = read_log(spark, log_path(out_dir, log), log).withColumn("reason", F.lit(None).cast("string"))
+        report.append(side_by_side(valid, log))
+    rejects = spark.read.parquet(f"{out_dir}/quarantine").drop("value")
+    return reduce(DataFrame.unionByName, report).unionByName(rejects, allowMissingColumns=True)

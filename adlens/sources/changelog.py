@@ -1,13 +1,26 @@
-"""Reading the four changelogs with an explicit schema; nothing is inferred."""
+"""Reading and writing the four changelogs with an explicit schema; nothing is inferred.
+
+The serving side writes JSON and Avro records whose fields are named in camel case
+(``adAnnouncementId``). Both spellings of a known field are read as the same field.
+A record whose ``value`` holds any other field is rejected: a misspelt constraint
+would otherwise be a missing one, and the rule would reach everybody.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from adlens.schemas import log_schema
+from adlens.schemas import VALUES, log_schema
 
 CORRUPT = "_corrupt_record"
+UNKNOWN_FIELD = "_unknown_field"
+ORIGINAL = "_original"
+AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
+MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def log_path(data_dir: str, log: str) -> str:
@@ -15,38 +28,177 @@ def log_path(data_dir: str, log: str) -> str:
     return f"{data_dir.rstrip('/')}/{log}_log.parquet"
 
 
+def service_name(name: str) -> str:
+    """A field's name in the service's records: ``ad_partner_id`` is ``adPartnerId``."""
+    return re.sub("_(.)", lambda m: m.group(1).upper(), name)
+
+
+def _names(field: T.StructField) -> list[str]:
+    return list(dict.fromkeys((field.name, service_name(field.name))))
+
+
+def _both_spellings(kind: T.DataType) -> T.DataType:
+    """A struct type with every field under each of its names."""
+    if not isinstance(kind, T.StructType):
+        return kind
+    return T.StructType([T.StructField(name, _both_spellings(f.dataType)) for f in kind for name in _names(f)])
+
+
+def _one_spelling(value: Column, kind: T.DataType) -> Column:
+    """A value read with both spellings, under the names of ``kind``; a null struct stays null."""
+    if not isinstance(kind, T.StructType):
+        return value
+    fields = [_one_spelling(F.coalesce(*[value[n] for n in _names(f)]), f.dataType).alias(f.name) for f in kind]
+    return F.when(value.isNotNull(), F.struct(*fields))
+
+
+def _other_keys(text: Column, kind: T.StructType) -> Column:
+    """Whether a JSON object, or a struct within it, has a field that ``kind`` lacks."""
+    known = F.array(*[F.lit(n) for f in kind for n in _names(f)])
+    found = F.coalesce(F.size(F.array_except(F.json_object_keys(text), known)) > 0, F.lit(False))
+    for f in kind:
+        if isinstance(f.dataType, T.StructType):
+            for n in _names(f):
+                found = found | _other_keys(F.get_json_object(text, f"$.{n}"), f.dataType)
+    return found
+
+
+def _from_json(lines: DataFrame, log: str) -> DataFrame:
+    """Typed records from rows whose ``value`` is JSON text."""
+    kind, text = VALUES[log], F.col("value")
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+    parsed = lines.withColumn("_parsed", F.from_json(text, _both_spellings(kind).add(CORRUPT, "string"), options))
+    unread = text.isNotNull() & (F.col("_parsed").isNull() | F.col("_parsed")[CORRUPT].isNotNull())
+    return parsed.select(
+        "key",
+        "ts",
+        "seq",
+        F.when(text.isNotNull(), _one_spelling(F.col("_parsed"), kind)).alias("value"),
+        F.coalesce(F.col(CORRUPT), F.when(unread, text)).alias(CORRUPT),
+        _other_keys(text, kind).alias(UNKNOWN_FIELD),
+        F.coalesce(text, F.col(CORRUPT)).alias(ORIGINAL),
+    )
+
+
+def _with_extras(known: T.StructType, found: T.DataType) -> T.StructType:
+    """``known`` and the fields that only ``found`` has."""
+    theirs = {f.name: f.dataType for f in found} if isinstance(found, T.StructType) else {}
+    fields = []
+    for f in known:
+        nested = isinstance(f.dataType, T.StructType) and f.name in theirs
+        fields.append(T.StructField(f.name, _with_extras(f.dataType, theirs[f.name]) if nested else f.dataType))
+    return T.StructType(fields + [T.StructField(n, t) for n, t in theirs.items() if n not in known.names])
+
+
+def _extras_filled(value: Column, known: T.StructType, read: T.StructType) -> Column:
+    """Whether a struct read as ``read`` has a value in a field that ``known`` lacks."""
+    found = F.lit(False)
+    for f in read:
+        if f.name not in known.names:
+            found = found | value[f.name].isNotNull()
+        elif isinstance(f.dataType, T.StructType):
+            found = found | _extras_filled(value[f.name], known[f.name].dataType, f.dataType)
+    return found
+
+
+def _avro_schema(log: str, found: T.StructType | None = None) -> T.StructType:
+    value = _with_extras(_both_spellings(VALUES[log]), found["value"].dataType if found else None)
+    return T.StructType([T.StructField("value", value) if f.name == "value" else f for f in log_schema(log)])
+
+
+def _from_avro(records: DataFrame, log: str) -> DataFrame:
+    value, known, read = F.col("value"), _both_spellings(VALUES[log]), records.schema["value"].dataType
+    return records.select(
+        "key",
+        "ts",
+        "seq",
+        _one_spelling(value, VALUES[log]).alias("value"),
+        _extras_filled(value, known, read).alias(UNKNOWN_FIELD),
+        F.to_json(value).alias(ORIGINAL),
+    )
+
+
+def _lines_schema() -> str:
+    return f"key string, ts timestamp, seq long, value string, {CORRUPT} string"
+
+
 def read_log(spark: SparkSession, path: str, log: str, fmt: str = "parquet") -> DataFrame:
     """Read one changelog under its fixed envelope schema.
 
-    ``fmt`` is ``parquet``, ``json`` or ``avro``. JSON is read permissively
-    with a corrupt-record column, so that a wrongly typed constraint list
-    becomes a rejected record rather than a silently null list.
+    ``fmt`` is ``parquet``, ``json`` or ``avro``. From JSON and Avro the rows also
+    carry their original value and what is wrong with it, so that a wrongly typed
+    or misspelt constraint becomes a rejected record rather than a silently null
+    list. The Avro files of one folder are taken to share one writer schema.
     """
-    schema = log_schema(log)
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(log_schema(log)).parquet(path)
     if fmt == "json":
-        df = (
-            spark.read.schema(schema.add(CORRUPT, "string"))
-            .option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", CORRUPT)
-            .json(path)
-        )
-        return df
+        return _from_json(spark.read.schema(_lines_schema()).option("columnNameOfCorruptRecord", CORRUPT).json(path), log)
     if fmt == "avro":
-        return spark.read.format("org.apache.spark.sql.avro.AvroFileFormat").schema(schema).load(path)
+        found = spark.read.format(AVRO).load(path).schema
+        return _from_avro(spark.read.format(AVRO).schema(_avro_schema(log, found)).load(path), log)
     raise ValueError(f"unknown changelog format: {fmt}")
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
+def read_log_stream(
+    spark: SparkSession, source: str, log: str, max_files_per_trigger: int | None = None, fmt: str = "parquet"
+) -> DataFrame:
+    """A changelog folder (or a single file) read as a stream, with the rows that ``read_log`` gives.
+
+    An Avro stream is read with the known fields alone, as files to come can't be looked into.
+    """
+    schema = {"parquet": log_schema(log), "json": _lines_schema(), "avro": _avro_schema(log)}[fmt]
+    reader = spark.readStream.format(AVRO if fmt == "avro" else fmt).schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if fmt == "json":
+        reader = reader.option("columnNameOfCorruptRecord", CORRUPT)
+    if _is_file(spark, source):
+        source, name = source.rstrip("/").rsplit("/", 1)
+        reader = reader.option("pathGlobFilter", name)
+    rows = reader.load(source)
+    return {"parquet": lambda df, _: df, "json": _from_json, "avro": _from_avro}[fmt](rows, log)
+
+
+def _service_type(kind: T.DataType) -> T.DataType:
+    if isinstance(kind, T.ArrayType):
+        return T.ArrayType(kind.elementType)
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(service_name(f.name), _service_type(f.dataType)) for f in kind])
+    return kind
+
+
+def write_log(records: DataFrame, path: str, log: str, fmt: str = "parquet") -> None:
+    """Append records to a changelog; JSON and Avro records get the service's field names."""
+    if fmt == "parquet":
+        records.write.mode("append").parquet(path)
+        return
+    named = records.withColumn("value", F.col("value").cast(_service_type(VALUES[log])))
+    writer = named.write.mode("append").format(AVRO if fmt == "avro" else fmt)
+    (writer.option("timestampFormat", MICROS) if fmt == "json" else writer).save(path)
+
+
 def read_logs(spark: SparkSession, data_dir: str, logs=("client", "rule", "ad", "partner")) -> dict[str, DataFrame]:
     """Read several changelogs of one data folder."""
     return {log: read_log(spark, log_path(data_dir, log), log) for log in logs}
 
 
-def has_corrupt_column(df: DataFrame) -> bool:
-    return CORRUPT in df.columns
+def corrupt_flag(df: DataFrame) -> Column:
+    """Column telling whether a row failed to parse (always false for typed sources)."""
+    return F.col(CORRUPT).isNotNull() if CORRUPT in df.columns else F.lit(False)
 
 
-def corrupt_flag(df: DataFrame):
-    """Column telling whether a row failed to parse (always false for typed sources)."""
-    return F.col(CORRUPT).isNotNull() if has_corrupt_column(df) else F.lit(False)
+def unknown_field_flag(df: DataFrame) -> Column:
+    """Column telling whether a row's value holds an unknown field (always false for typed sources)."""
+    return F.col(UNKNOWN_FIELD) if UNKNOWN_FIELD in df.columns else F.lit(False)
+
+
+def original_value(df: DataFrame) -> Column:
+    """A row's value as JSON text, as it was written."""
+    return F.col(ORIGINAL) if ORIGINAL in df.columns else F.to_json("value")

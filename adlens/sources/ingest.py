@@ -2,7 +2,7 @@
 
 A record is valid when its key is not null and, unless it is a tombstone, its
 ``value.id`` is not null and equals the key exactly (case and white space
-count). Rows with an equal ``seq`` are one record, so each clean or rejected
+count), and it holds no unknown field. Rows with an equal ``seq`` are one record, so each clean or rejected
 record is kept once.
 
 Copies are identical in every column, so removing them is a ``distinct`` over
@@ -13,13 +13,15 @@ collapses before the shuffle, and columns a job does not use are never read.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.sources.changelog import corrupt_flag
+from adlens.sources.changelog import corrupt_flag, original_value, unknown_field_flag
 
 # Reject reasons, in the order they are tested.
-REASONS = ("unreadable", "null_key", "null_id", "key_mismatch")
+REASONS = ("unreadable", "null_key", "null_id", "key_mismatch", "unknown_field")
 
 
 def reject_reason(df: DataFrame) -> Column:
@@ -30,6 +32,7 @@ def reject_reason(df: DataFrame) -> Column:
         .when(key.isNull(), F.lit("null_key"))
         .when(value.isNotNull() & value["id"].isNull(), F.lit("null_id"))
         .when(value.isNotNull() & (value["id"] != key), F.lit("key_mismatch"))
+        .when(unknown_field_flag(df), F.lit("unknown_field"))
     )
 
 
@@ -111,7 +114,7 @@ def rejected_records(log: str, raw: DataFrame, keep_value: bool = False) -> Data
     """Invalid records of a raw changelog with their first failing reason, one per ``seq``."""
     cols = [F.lit(log).alias("log"), "seq", "key", "ts", F.col("_reason").alias("reason")]
     if keep_value:
-        cols.append("value")
+        cols.append(original_value(raw).alias("value"))
     flagged = raw.withColumn("_reason", reject_reason(raw)).where(F.col("_reason").isNotNull())
     return one_per_seq(flagged.select(*cols))
 
@@ -122,13 +125,4 @@ def all_rejects(raws: dict[str, DataFrame], keep_value: bool = False) -> DataFra
     With ``keep_value`` the original record is kept as JSON text, since the
     four logs have different value types.
     """
-    parts = []
-    for log, raw in raws.items():
-        r = rejected_records(log, raw, keep_value=keep_value)
-        if keep_value:
-            r = r.withColumn("value", F.to_json("value"))
-        parts.append(r)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, [rejected_records(log, raw, keep_value) for log, raw in raws.items()])

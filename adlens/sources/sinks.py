@@ -49,8 +49,8 @@ def write_text_lines(df: DataFrame, column: str, path: str, mode: str = "errorif
     df.select(F.col(column).alias("value")).write.mode(mode).text(path)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a parquet folder, or an empty DataFrame of ``schema`` if nothing was written there."""
+def read_or_empty(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+    """Read a folder, or an empty DataFrame of ``schema`` if nothing was written there."""
     if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(fmt).load(path)
     return spark.createDataFrame([], schema)

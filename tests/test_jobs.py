@@ -94,7 +94,7 @@ def test_avro_round_trip_keeps_null_and_empty_lists_apart(spark, sf0001, scratch
     target = f"{scratch}/rules_avro"
     source.write.format("org.apache.spark.sql.avro.AvroFileFormat").save(target)
     back = read_log(spark, target, "rule", fmt="avro")
-    assert _same(back, source)
+    assert _same(back.select(*source.columns), source)
     via_avro = changelogs.ingest_log(spark, target, "rule", f"{scratch}/out", fmt="avro")
     assert _same(via_avro, changelogs.ingest_rule_log(spark, sf0001))
     lists = via_avro.select(
