@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.constraints import lower_list
-from adlens.operators.joins import lookup_join
 from adlens.plans import inputs
 from adlens.plans.reference_sql import WHITE_SPACE_CLASS, current_cte, lc, valid_cte, with_ctes
 
@@ -240,17 +239,16 @@ def duplicate_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records delivered more than once into each log, and whether the copies agree.
 
-    A first pass counts rows per ``seq`` (a tiny shuffle after map-side
-    aggregation); only the repeated sequence numbers are then compared in full.
+    Each row is reduced to two hashes of its text before the shuffle; copies agree
+    if both hashes do.
     """
     parts = []
     for log in ("client", "rule", "ad", "partner"):
-        raw = inputs.raw(spark, data_dir, log)
-        repeated = raw.groupBy(F.col("seq").alias("_s")).agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
-        rows = lookup_join(raw, repeated, [("seq", "_s", False)], salt_by=["seq"])
         text = F.to_json(F.struct("key", "ts", "seq", "value"))
-        per_seq = rows.groupBy("seq", "copies").agg(F.min(text).alias("_lo"), F.max(text).alias("_hi"))
-        parts.append(per_seq.select(F.lit(log).alias("log"), "seq", "copies", (F.col("_lo") == F.col("_hi")).alias("identical")))
+        rows = inputs.raw(spark, data_dir, log).select("seq", F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2"))
+        alike = (F.min("h1") == F.max("h1")) & (F.min("h2") == F.max("h2"))
+        per_seq = rows.groupBy("seq").agg(F.count("*").alias("copies"), alike.alias("identical")).where("copies > 1")
+        parts.append(per_seq.select(F.lit(log).alias("log"), "seq", "copies", "identical"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -269,7 +267,7 @@ def late_records(
     """
     from pyspark.sql import Window
 
-    recs = inputs.clean(spark, data_dir, "client").select("seq", "key", "ts")
+    recs = inputs.clean(spark, data_dir, "client", dedupe=False).select("seq", "key", "ts").distinct()
     recs = recs.withColumn("_blk", F.floor(F.col("seq") / F.lit(block)))
     w_in = Window.partitionBy("_blk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     recs = recs.withColumn("_max_in", F.max("ts").over(w_in))

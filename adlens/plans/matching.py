@@ -26,7 +26,7 @@ from adlens.operators.matching import (
     satisfied_pairs,
 )
 from adlens.operators.state import in_force, state_at
-from adlens.operators.views import upsert_view
+from adlens.operators.views import TRIPLE, upsert_view
 from adlens.plans import inputs
 from adlens.plans.reference_sql import (
     MATCH_KEY_SQL,
@@ -120,6 +120,19 @@ def match_pings(spark: SparkSession, data_dir: str, strategy: str = "indexed") -
     )
 
 
+def match_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who matched what, and when, without the ads' texts: for jobs that keep few of the matches."""
+    pings = inputs.pings(spark, data_dir).select("seq", "ts", *POINT_COLUMNS)
+    pairs = satisfied_pairs(pings, rule_side(inputs.versions(spark, data_dir, "rule"), timed=True), at="ts")
+    ads = ad_side(inputs.versions(spark, data_dir, "ad"), timed=True).select("a_id", "a_from", "a_to")
+    return attach_ads(pairs, ads, at="ts").select("seq", "ts", "client_id", "rule_id", "ad_announcement_id")
+
+
+def with_ad_texts(spark: SparkSession, data_dir: str, matched: DataFrame) -> DataFrame:
+    """Match rows from the ids of matches, with the ad as it was at that time."""
+    return as_match_rows(attach_ads(matched, ad_side(inputs.versions(spark, data_dir, "ad"), timed=True), at="ts"))
+
+
 def pair_outcomes(pings: DataFrame, rule_versions: DataFrame, ad_versions: DataFrame) -> DataFrame:
     """Satisfied (ping, rule) pairs with their outcome: ``match`` or ``unroutable``.
 
@@ -203,8 +216,9 @@ def ad_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unroutable_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Satisfied (ping, rule) pairs whose rule names no ad: the matching job's rejects."""
-    paths = _run(spark, data_dir, "unroutable_matches")
-    return read_or_empty(spark, paths["unroutable"], MATCH_SCHEMA).select("seq", "ts", "client_id", "rule_id")
+    adless = inputs.versions(spark, data_dir, "rule").where(F.col("ad_announcement_id").isNull())
+    pairs = satisfied_pairs(inputs.pings(spark, data_dir), rule_side(adless, timed=True), at="ts")
+    return materialize(spark, pairs.select("seq", "ts", "client_id", "rule_id"), "unroutable_matches")
 
 
 def repeated_matches(
@@ -273,7 +287,9 @@ def ad_matches_as_of(spark: SparkSession, data_dir: str, instant=None) -> DataFr
 
 def match_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest match per (client, rule, ad), upserted into a view table."""
-    return upsert_view(spark, new_run_dir(spark, "match_view"), match_pings(spark, data_dir))
+    latest = F.max(F.struct("ts", "seq")).alias("_latest")
+    newest = match_ids(spark, data_dir).groupBy(*TRIPLE).agg(latest).select(*TRIPLE, "_latest.*")
+    return upsert_view(spark, new_run_dir(spark, "match_view"), with_ad_texts(spark, data_dir, newest))
 
 
 def match_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -319,13 +335,8 @@ def ads_all_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def first_ad_per_ping(matches: DataFrame) -> DataFrame:
-    """Per ping, the match with the smallest (ad id, rule id) in binary order."""
-    rest = [c for c in MATCH_COLUMNS if c not in ("seq", "ad_announcement_id", "rule_id")]
-    best = F.min(F.struct("ad_announcement_id", "rule_id", *rest)).alias("_best")
-    return matches.groupBy("seq").agg(best).select("seq", "_best.*").select(*MATCH_COLUMNS)
-
-
 def one_ad_per_ping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The single ad to display for each ping that has any match."""
-    return first_ad_per_ping(match_pings(spark, data_dir))
+    """The single ad to display for each ping with any match: the smallest (ad id, rule id) in binary order."""
+    best = F.min(F.struct("ad_announcement_id", "rule_id", "client_id", "ts")).alias("_best")
+    chosen = match_ids(spark, data_dir).groupBy("seq").agg(best).select("seq", "_best.*")
+    return with_ad_texts(spark, data_dir, chosen)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adlens.operators.matching import POINT_COLUMNS
 from adlens.plans import inputs
@@ -14,6 +15,8 @@ from adlens.sources.changelog import log_path, read_log
 from adlens.sources.ingest import all_rejects, clean_records
 from adlens.sources.sinks import path_exists, read_or_empty, write_table
 
+OUTCOME_SCHEMA = T.StructType([*MATCH_SCHEMA, T.StructField("outcome", T.StringType())])
+
 # ---------------------------------------------------------------- scheduled increments
 
 
@@ -30,8 +33,8 @@ def run_increment(
 ) -> DataFrame:
     """One scheduled run: match the pings above the stored mark and append them to the match log.
 
-    The run's rows go to ``match_log/from_seq=<first seq>``, written in
-    overwrite mode, so a run that failed before storing its mark is replaced
+    The run's rows go to ``pairs/from_seq=<first seq>``, matches and unroutable
+    pairs apart by ``outcome``, written in overwrite mode, so a run that failed before storing its mark is replaced
     when retried. The new mark is stored only after the append succeeded.
     Returns the whole match log.
     """
@@ -44,7 +47,7 @@ def run_increment(
     }
     new_client = raws["client"] if mark is None else raws["client"].where(F.col("seq") > mark)
     top = new_client.agg(F.max("seq")).first()[0]
-    log_dir = f"{state_dir}/match_log"
+    pairs_dir = f"{state_dir}/pairs"
     if top is not None:
         batch = new_client.where(F.col("seq") <= top)
         first = floor + 1
@@ -62,18 +65,12 @@ def run_increment(
         rules = inputs.versions_of("rule", clean_records("rule", raws["rule"], dedupe=False))
         ads = inputs.versions_of("ad", clean_records("ad", raws["ad"], dedupe=False))
         outcomes = pair_outcomes(pings, rules, ads)
-        write_table(
-            outcomes.where(F.col("outcome") == "match").select(*MATCH_COLUMNS), f"{log_dir}/from_seq={first}", mode="overwrite"
-        )
-        write_table(
-            outcomes.where(F.col("outcome") == "unroutable").select("seq", "ts", "client_id", "rule_id"),
-            f"{state_dir}/unroutable/from_seq={first}",
-            mode="overwrite",
-        )
+        write_table(outcomes, f"{pairs_dir}/from_seq={first}", mode="overwrite", partition_by=["outcome"])
         spark.createDataFrame([(first, int(top))], "first_seq long, high_water long").write.mode("append").parquet(
             f"{state_dir}/marks"
         )
-    return read_or_empty(spark, log_dir, MATCH_SCHEMA).select(*MATCH_COLUMNS)
+    pairs = read_or_empty(spark, pairs_dir, OUTCOME_SCHEMA)
+    return pairs.where("outcome = 'match'").select(*MATCH_COLUMNS)
 
 
 def ad_matches_incremental(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
@@ -124,6 +121,7 @@ def arrival_order_matches(client_clean: DataFrame, rule_clean: DataFrame, ad_cle
 
 def ad_matches_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay in arrival order, where each lookup sees only the records that had arrived first."""
+    clients = inputs.clean(spark, data_dir, "client", dedupe=False).select("seq", "ts", "deleted", *POINT_COLUMNS).distinct()
     return arrival_order_matches(
-        inputs.clean(spark, data_dir, "client"), inputs.clean(spark, data_dir, "rule"), inputs.clean(spark, data_dir, "ad")
+        clients, inputs.clean(spark, data_dir, "rule"), inputs.clean(spark, data_dir, "ad")
     )

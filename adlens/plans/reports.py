@@ -616,7 +616,8 @@ def top_pinging_clients(spark: SparkSession, data_dir: str, top: int = 100) -> D
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: pings, active clients, deletions and first-seen clients."""
-    records = inputs.clean(spark, data_dir, "client").withColumn("day", utc_day("ts"))
+    records = inputs.clean(spark, data_dir, "client", dedupe=False).select("client_id", "ts", "seq", "deleted").distinct()
+    records = records.withColumn("day", utc_day("ts"))
     daily = records.groupBy("day").agg(
         F.sum(F.when(~F.col("deleted"), 1).otherwise(0)).cast("long").alias("pings"),
         F.countDistinct(F.when(~F.col("deleted"), F.col("client_id"))).alias("clients"),
