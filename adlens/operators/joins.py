@@ -1,7 +1,6 @@
 """Lookup joins that broadcast only a side of checked size.
 
-The lookup side (rules, ads, partners) is broadcast when a bounded scan shows
-it holds at most ``spark.adlens.broadcastMaxRows`` rows and about
+The lookup side (rules, ads, partners) is broadcast when a count shows it holds at most ``spark.adlens.broadcastMaxRows`` rows and about
 ``spark.adlens.broadcastMaxBytes`` bytes (measured as JSON text), so the large
 side (pings, matches) is never shuffled. Beyond that bound the join shuffles on its
 keys, with the large side salted and the lookup side replicated per salt, so a
@@ -34,12 +33,11 @@ def max_broadcast_bytes(df: DataFrame) -> int:
 def fits_broadcast(df: DataFrame, max_rows: int, max_bytes: int | None = None) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes of JSON text.
 
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap however
-    large ``df`` is.
+    Every task measures its own rows, so the check stays cheap however large ``df`` is.
     """
     limit_bytes = max_broadcast_bytes(df) if max_bytes is None else max_bytes
     size = F.coalesce(F.sum(F.length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))), F.lit(0))
-    rows, nbytes = df.limit(max_rows + 1).agg(F.count(F.lit(1)), size).first()
+    rows, nbytes = df.agg(F.count(F.lit(1)), size).first()
     return rows <= max_rows and nbytes <= limit_bytes
 
 
@@ -69,7 +67,7 @@ def lookup_join(
 
     ``keys`` holds ``(big_column, small_column, null_safe)`` triples; column
     names must be distinct across the two sides. ``salt_by`` names the big
-    side's columns hashed into the salt when the join has to shuffle.
+    side's columns hashed into the salt when the join has to shuffle; by default all of them.
     """
     limit = max_broadcast_rows(small) if max_rows is None else max_rows
     small = settle(small)
@@ -82,7 +80,7 @@ def lookup_join(
     if fits_broadcast(small, limit):
         return big.join(F.broadcast(small), condition([]), how)
 
-    salt_cols = salt_by or [b for b, _, _ in keys]
+    salt_cols = salt_by or big.columns
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in salt_cols]), F.lit(salts)))
     salt_range = F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))
     salted_small = small.withColumn("_small_salt", F.explode(salt_range))

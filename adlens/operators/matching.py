@@ -4,9 +4,9 @@ A naive match compares every client record with every rule. Instead each rule
 version is indexed by its lower-cased (country, city) values, with NULL as a
 wildcard for a missing list or a null rule, and each client probes at most
 four keys: its own country and city, each or both replaced by the wildcard.
-A satisfied pair meets on exactly one key, so no deduplication is needed, and
-the full predicate and the validity interval are checked as the residual of a
-hash join. The rule index and the ad versions are small and broadcast after a
+A satisfied pair meets on exactly one key, so no deduplication is needed. The key
+proves that country and city fit; sex, age and the validity interval are checked
+as the residual of a hash join. The rule index and the ad versions are small and broadcast after a
 size check (see ``joins.lookup_join``), so client records are never shuffled
 by the matching itself.
 """
@@ -55,14 +55,14 @@ def rule_side(rules: DataFrame, timed: bool, with_writes: bool = False) -> DataF
 
 def _index_values(has_rule: Column, xs: Column) -> Column:
     # A null rule or a null list is a wildcard; an empty list yields no entry.
-    return F.when(~has_rule | xs.isNull(), F.array(_null_str())).otherwise(F.array_distinct(xs))
+    values = F.array_distinct(F.filter(xs, lambda x: x.isNotNull()))
+    return F.when(~has_rule | xs.isNull(), F.array(_null_str())).otherwise(values)
 
 
 def index_rules(rules: DataFrame) -> DataFrame:
-    """One row per rule version and (country, city) index key."""
-    return rules.withColumn("rk_country", F.explode(_index_values(F.col("has_rule"), F.col("r_country")))).withColumn(
-        "rk_city", F.explode(_index_values(F.col("has_rule"), F.col("r_city")))
-    )
+    """One row per rule version and (country, city) index key, which takes the place of both lists."""
+    by_country = rules.withColumn("rk_country", F.explode(_index_values(F.col("has_rule"), F.col("r_country")))).drop("r_country")
+    return by_country.withColumn("rk_city", F.explode(_index_values(F.col("has_rule"), F.col("r_city")))).drop("r_city")
 
 
 def probe_points(points: DataFrame) -> DataFrame:
@@ -77,15 +77,16 @@ def probe_points(points: DataFrame) -> DataFrame:
     )
 
 
-def verdict() -> Column:
-    """The predicate between a probed point and a rule-side row."""
+def verdict(place_fits: bool = False) -> Column:
+    """The predicate between a probed point and a rule-side row; with ``place_fits`` country and city need no check."""
+    no_list = F.lit(None).cast("array<string>")
     return rule_satisfied(
         F.col("has_rule"),
         F.col("has_details"),
         F.col("r_sex"),
         F.col("r_age"),
-        F.col("r_country"),
-        F.col("r_city"),
+        no_list if place_fits else F.col("r_country"),
+        no_list if place_fits else F.col("r_city"),
         F.col("p_sex"),
         F.col("age"),
         F.col("p_country"),
@@ -107,7 +108,7 @@ def satisfied_pairs(points: DataFrame, rules: DataFrame, at: str | None = None,
     """
     if strategy not in STRATEGIES:
         raise ValueError(f"unknown strategy: {strategy}")
-    residual = verdict()
+    residual = verdict(place_fits=strategy == "indexed")
     if at is not None:
         residual = in_force(F.col("r_from"), F.col("r_to"), F.col(at)) & residual
     if strategy == "nested":

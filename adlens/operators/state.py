@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKET_SECONDS = 3600
+BUCKET_RECORDS = 1_000_000
 
 
 def latest_per_key(clean: DataFrame, key: str, payload: list[str], keep_deleted: bool = False) -> DataFrame:
@@ -42,6 +43,17 @@ def _bucket(bucket_seconds: int) -> Column:
     return F.floor(F.unix_micros("ts") / F.lit(bucket_seconds * 1_000_000)).cast("long")
 
 
+def bucket_seconds_for(records: DataFrame, key: str, most: int = BUCKET_RECORDS) -> int:
+    """A bucket width at which even the busiest key has about ``most`` records in a bucket.
+
+    An hour, or less in proportion to the busiest hour of any key. One
+    aggregation with map-side combining finds that hour.
+    """
+    per_hour = records.groupBy(key, _bucket(DEFAULT_BUCKET_SECONDS)).count()
+    busiest = per_hour.agg(F.max("count")).first()[0] or 0
+    return max(1, DEFAULT_BUCKET_SECONDS * most // max(busiest, most))
+
+
 def with_validity(
     clean: DataFrame,
     key: str,

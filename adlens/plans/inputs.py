@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.operators.matching import POINT_COLUMNS
-from adlens.operators.state import latest_per_key, with_validity
+from adlens.operators.state import DEFAULT_BUCKET_SECONDS, bucket_seconds_for, latest_per_key, with_validity
 from adlens.sources.changelog import log_path, read_log
 from adlens.sources.ingest import clean_records
 
@@ -68,7 +68,9 @@ def versions(spark: SparkSession, data_dir: str, log: str, count_writes: bool =
 
 
 def versions_of(log: str, clean_df: DataFrame, count_writes: bool = False) -> DataFrame:
-    v = with_validity(clean_df, KEY[log], count_writes=count_writes)
+    # Only the client log grows, and one client can write a large share of it.
+    width = bucket_seconds_for(clean_df, KEY[log]) if log == "client" else DEFAULT_BUCKET_SECONDS
+    v = with_validity(clean_df, KEY[log], width, count_writes)
     cols = [KEY[log], "seq", "valid_from", "valid_to", "deleted", *PAYLOAD[log]]
     if count_writes:
         cols.append("writes")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from adlens.functions.constraints import age_ok, city_ok, country_ok, lower_list, rule_satisfied, sex_ok
 from adlens.functions.keys import utc_day
 from adlens.operators.joins import lookup_join
-from adlens.operators.state import with_previous
+from adlens.operators.state import bucket_seconds_for, with_previous
 from adlens.operators.matching import POINT_COLUMNS, ad_side, attach_ads, rule_side, satisfied_pairs
 from adlens.plans import inputs
 from adlens.session import work_root
@@ -518,7 +518,8 @@ def stale_rules(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
 def eligibility_changes(pings: DataFrame, matches: DataFrame) -> DataFrame:
     """Ads gained and lost by each ping against the same client's previous ping."""
     ads = matches.groupBy(F.col("seq").alias("a_seq")).agg(F.collect_set("ad_announcement_id").alias("ads"))
-    ordered = with_previous(pings.select("seq", "ts", "client_id"), "client_id").where(F.col("prev_seq").isNotNull())
+    times = pings.select("seq", "ts", "client_id")
+    ordered = with_previous(times, "client_id", bucket_seconds_for(times, "client_id")).where(F.col("prev_seq").isNotNull())
     now = ordered.join(ads, F.col("seq") == F.col("a_seq"), "left").select(
         "seq", "ts", "client_id", "prev_seq", F.coalesce("ads", F.array().cast("array<string>")).alias("now_ads")
     )
