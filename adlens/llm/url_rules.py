@@ -4,6 +4,9 @@ A rule is matched at the start of a host or of any of its subdomains, and goes
 on into the path; ``*`` stands for any characters. So ``example.net/en/`` fits
 every page below ``/en/`` on ``example.net`` and ``www.example.net``.
 
+A rule between two ``^`` is matched anywhere in a host, as whole words between dots
+and hyphens: ``^bets^`` fits ``www.free-bets.example.com``, not ``alphabets.example.com``.
+
 A list can hold far more rules than any URL could be tried against. Each rule is
 therefore indexed by one token that must be in every URL it fits: of these, the
 one found in the fewest URLs. A URL looks up its own tokens and runs the regular
@@ -22,21 +25,21 @@ from adlens.operators.joins import fits_broadcast
 TOKEN = "[a-z0-9]+"
 # Within a rule, only tokens with a literal separator on both sides are whole tokens of the URL.
 WHOLE_TOKEN = "(?<![a-z0-9*])[a-z0-9]+(?=[^a-z0-9*])"
+HOST_WORDS = r"^\^[^/^*]+\^\z"
 ANY_URL = ""
 
-# Hosts named for what they sell, and paths that hold listings or adverts instead of prose.
-SPAM_PATTERNS = (
-    "spam-farm.",
-    "cheap-pills.",
-    "casino.",
-    "free-money.",
-    "adserver.",
-    "ads.",
-    "*/ads/",
-    "*/banner/",
-    "*/affiliate/",
-    "*/cgi-bin/",
+# Words that hosts are named for when they sell or advertise instead of publishing prose.
+SPAM_WORDS = (
+    *("ads", "adserver", "adservers", "adservice", "advert", "adverts", "advertising", "banner", "banners"),
+    *("affiliate", "affiliates", "clickbait", "doubleclick", "popunder", "popup", "popups"),
+    *("baccarat", "bet", "bets", "betting", "blackjack", "bookmaker", "bookmakers", "casino", "casinos", "gambling"),
+    *("jackpot", "jackpots", "lottery", "lotto", "poker", "roulette", "slots", "sportsbook", "wager", "wagers"),
+    *("cialis", "levitra", "pills", "tramadol", "viagra", "xanax"),
+    *("camgirls", "escorts", "porn", "porno", "xxx"),
+    *("backlinks", "free-money", "linkfarm", "payday", "replica-watches", "spam", "warez"),
 )
+# Those hosts, and paths that hold listings or adverts.
+SPAM_PATTERNS = (*[f"^{word}^" for word in SPAM_WORDS], "*/ads/", "*/banner/", "*/affiliate/", "*/cgi-bin/")
 
 RULE_SCHEMA = "rule string, action string, site boolean"
 MAX_BROADCAST_RULES = 1_000_000
@@ -62,11 +65,13 @@ def compile_rules(rules: DataFrame) -> DataFrame:
     """Add each rule's regular expression and the tokens that every URL it fits must have."""
     literal = F.regexp_replace("rule", r"\\E", r"\\E\\\\E\\Q")
     body = F.regexp_replace(literal, r"\*", r"\\E(?s:.*)\\Q")
+    start = F.concat(F.lit(r"^(?:[^/]*\.)?\Q"), body, F.lit(r"\E"))
+    words = F.concat(F.lit(r"^(?:[^/]*[.-])?\Q"), F.btrim(body, F.lit("^")), F.lit(r"\E(?:[.:/-]|\z)"))
     return rules.where(F.col("rule").isNotNull()).select(
         "rule",
         "action",
         "site",
-        F.concat(F.lit(r"^(?:[^/]*\.)?\Q"), body, F.lit(r"\E")).alias("regex"),
+        F.when(F.rlike("rule", F.lit(HOST_WORDS)), words).otherwise(start).alias("regex"),
         F.regexp_extract_all(lower_ascii(F.col("rule")), F.lit(WHOLE_TOKEN), F.lit(0)).alias("tokens"),
     )
 

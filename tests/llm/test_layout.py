@@ -42,6 +42,17 @@ def test_urls_against_trying_every_rule(spark):
     assert url_rules.judge_urls(pages, url_rules.rules_table(spark, (), ())).where("verdict <> 'allow'").count() == 0
 
 
+def test_spam_words_are_whole_words_of_a_host(spark):
+    spam = ["http://m.casino-win.org/a", "https://free-bets.org", "http://my-ads.track.org:80/", "http://a.org.poker", "http://POKER?x", "http://x-free-money-y.org/"]
+    fine = ["http://alphabets.org/", "http://casinoville.org/", "http://a.org/casino-win", "http://roads.org/", "http://money-free.org/", "http://poker_x.org/"]
+    pages = spark.createDataFrame(list(enumerate(spam + fine)), "page_id long, url string")
+    rows = url_rules.judge_urls(pages, url_rules.rules_table(spark, ())).where("verdict = 'block'").collect()
+    assert {r["page_id"] for r in rows} == set(range(len(spam)))
+    assert {r["pattern"] for r in rows} == {"^casino^", "^bets^", "^ads^", "^poker^", "^free-money^"}
+    allowed = url_rules.rules_table(spark, [("allow", "free-bets.org")])
+    assert url_rules.judge_urls(pages.where("page_id = 1"), allowed).first()["verdict"] == "allow"
+
+
 def test_sources_reach_their_targets(spark):
     texts = [prose(i, 1 + i % 37) for i in range(300)] + ODD_TEXTS
     sources = [[None, "a", "b", "c", "c", "c", "c", "c", "é", "B"][i % 10] for i in range(len(texts))]
