@@ -1,49 +1,46 @@
-"""Scoring texts with a Katz back-off model learned from the corpus itself.
-
-Every distinct word of the training texts is counted, however rare. Contexts are
-counted between word classes: each of the most frequent words is a class of its
-own, less frequent words share a class per magnitude of their counts, and the
-tail (the rarest words and all unseen ones) is one class. The probability of a
-word after another is
-
-    P(class of word | class of previous word) * P(word | class)
-
-Where a pair of classes was seen, its count is discounted by Good and Turing's
-estimate; where it was not, the model backs off to the class alone, with a weight
-that makes the probabilities after each class add up to exactly one. Within the
-tail, word counts are discounted in the same way, and what that frees belongs to
-unseen words.
-
-Word counts and class pairs are tables in the shared folder. What every task needs
-at hand has a fixed bound: the frequent words and a square table of classes. Tail
-words are looked up by a join on the word.
+"""Scoring texts with a Katz back-off model of word trigrams, learned from the corpus itself.
+
+Every n-gram of the training texts is counted, however rare. A word's probability
+after two others comes from its trigram's count, discounted by Good and Turing's
+estimate. Where the trigram was not seen, the model backs off to the word pair, and
+from there to the word alone, with weights that make the probabilities after each
+context add up to exactly one.
+
+The n-grams are partitioned by their middle word. A trigram then lies beside the word
+pair that it backs off to, so one shuffle brings together all that counting, weighing
+and scoring need. There are as many partitions as the corpus needs to keep each one
+small. A word too frequent for one partition is spread over several by the word before
+it; each of these gets the counts of its word pairs.
+
+Words are known by 64-bit hashes. The counts of frequent words are held by every task,
+and those of all others are joined to the partitions that need them.
 """
 
 from __future__ import annotations
 
-import math
-from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
-from itertools import repeat
+from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adlens.llm.common import settle, text_of
 
-CLASSES = 2048
-FREQUENT_WORDS = 1 << 18
+FREQUENT_WORDS = 1 << 20
+PARTITION_TOKENS = 2_000_000
+SAMPLED_TOKENS = 1_000_000  # n-grams of about so many tokens show how many have each count
+TOKENS_AT_ONCE = 3_000_000
+CACHED_WORDS = 500_000
 DISCOUNTED = 5  # counts up to this one are discounted
 
 END = b""  # no word is empty
-END_CLASS, TAIL_CLASS, FIRST_BAND, FIRST_WORD = 0, 1, 2, 66
-COUNTED_AT_ONCE = 500_000
-PAIR_ROWS = 64  # preceding classes added up together
+LEARN, SCORE = 1, 2
+WORD_COUNT, PAIR_COUNT, PAIR_SAMPLE, TRIGRAM_SAMPLE = range(4)
 
 
 def words_of(text: str) -> list[bytes]:
@@ -68,166 +65,319 @@ def good_turing(seen: dict[int, int], most: int = DISCOUNTED) -> np.ndarray:
     return np.array(factors)
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """How often each word occurs in the column ``text``; the end of a text counts as a word."""
+def pair_key(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of two numbers in their order."""
+    x = a * np.uint64(0x9E3779B97F4A7C15) + b
+    x ^= x >> np.uint64(32)
+    x *= np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts: Counter = Counter()
 
-        def flush() -> pa.RecordBatch:
-            columns = [pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())]
-            counts.clear()
-            return pa.RecordBatch.from_arrays(columns, names=["word", "count"])
+class WordHashes(dict):
+    def __missing__(self, word: bytes) -> int:
+        self[word] = h = xxhash.xxh3_64_intdigest(word)
+        return h
 
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                counts.update(words_of(text))
-                if len(counts) > COUNTED_AT_ONCE:
-                    yield flush()
-        yield flush()
 
-    parts = texts.select("text").mapInArrow(count, "word binary, count long")
-    return parts.groupBy("word").agg(F.sum("count").alias("count"))
+@dataclass
+class Tokens:
+    """The tokens of some texts, each with the two before it; ends stand before a text's first word."""
+
+    ids: list
+    uses: np.ndarray  # by text: LEARN, SCORE or both
+    lengths: np.ndarray
+    words: np.ndarray
+    before: np.ndarray = field(init=False)
+    before_that: np.ndarray = field(init=False)
+    text: np.ndarray = field(init=False)
+
+    def __post_init__(self):
+        self.before = self.shifted(self.words, self.words[-1])
+        self.before_that = self.shifted(self.before, self.words[-1])
+        self.text = np.repeat(np.arange(len(self.lengths), dtype=np.uint32), self.lengths)
+        self.learned = (self.uses[self.text] & LEARN) > 0
+
+    def shifted(self, values: np.ndarray, end) -> np.ndarray:
+        """For each token the value of the one before it, which is ``end`` for a text's first."""
+        moved = np.roll(values, 1)
+        moved[np.cumsum(self.lengths) - self.lengths] = end
+        return moved
+
+
+def read_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Tokens]:
+    """Tokens of rows ``doc_id, text, uses``, some millions at a time."""
+    hashes, ids, uses, words, n = WordHashes(), [], [], [], 0
+
+    def held() -> Tokens:
+        return Tokens(ids, np.array(uses, np.uint8), np.array([len(w) for w in words]), np.concatenate(words))
+
+    for batch in batches:
+        for doc_id, text, use in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+            found = words_of(text)
+            words.append(np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found)))
+            ids.append(doc_id)
+            uses.append(use)
+            n += len(found)
+            if len(hashes) > CACHED_WORDS:
+                hashes.clear()
+            if n >= TOKENS_AT_ONCE:
+                yield held()
+                ids, uses, words, n = [], [], [], 0
+    if words:
+        yield held()
+
+
+def _batch(names: str, *columns) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c) for c in columns], names=names.split())
+
+
+def count_words(rows: DataFrame) -> DataFrame:
+    """How often each word occurs in the texts to learn from; the end of a text counts as a word."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for t in read_tokens(batches):
+            word, n = np.unique(t.words[t.learned], return_counts=True)
+            yield _batch("word count", word.view(np.int64), n)
+
+    learned = rows.where(F.col("uses").bitwiseAND(LEARN) > 0)
+    return learned.mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
 @dataclass
 class Vocabulary:
-    """The words that tasks hold in memory, and what is known of all words together."""
+    """What is known of all words together, and the counts of frequent ones."""
 
-    ids: dict[bytes, int]  # rank of each frequent word
-    classes: np.ndarray  # by rank; the last entry stands for tail words
-    in_class: np.ndarray  # log10 P(word | class) by rank, 0 for tail words
-    base: np.ndarray  # log10 of count + 1 by rank, 0 for tail words
+    words: np.ndarray  # sorted hashes of frequent words
+    counts: np.ndarray
     tokens: int
     distinct: int
-    tail_tokens: int
-    discounts: np.ndarray  # of tail words, by count
-    unseen: float  # log10 P(an unseen word | tail)
-    alone: np.ndarray  # P(class) in any place
+    discounts: np.ndarray
+    unseen: float  # P(an unseen word)
+    partitions: int
+    spread_words: np.ndarray  # sorted hashes of words too frequent for one partition
+    spread: np.ndarray  # over how many each goes
+
+    def probability(self, counts: np.ndarray) -> np.ndarray:
+        """P(word) by the word's count."""
+        return np.where(counts > 0, _discounted(counts, self.discounts) / (self.tokens + 1), self.unseen)
+
+    def is_spread(self, words: np.ndarray) -> np.ndarray:
+        return _find(self.spread_words, words)[1]
+
+    def partition(self, before: np.ndarray, middle: np.ndarray) -> np.ndarray:
+        at, found = _find(self.spread_words, middle)
+        part = np.where(found, before % np.append(self.spread, 1)[at].astype(np.uint64), np.uint64(0))
+        return (pair_key(middle, part) % np.uint64(self.partitions)).astype(np.int32)
+
+
+def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value is in the sorted ``table``, and whether it is there."""
+    at = np.searchsorted(table, values)
+    return at, np.append(table, np.uint64(0))[at] == values if len(table) else np.zeros(len(values), bool)
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct key, and the number of every key among them."""
+    values, number = np.unique(keys, return_inverse=True)
+    at = np.empty(len(values), np.int64)
+    at[number] = np.arange(len(keys))
+    return at, number
+
 
-    def ranks(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.ids.get, words, repeat(len(self.ids))), np.int64, len(words))
+def _discounted(counts: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    factors = np.concatenate(([1.0], discounts, [1.0]))
+    return counts * factors[np.minimum(counts, len(discounts) + 1).astype(np.int64)]
 
 
-def build_vocabulary(counts: DataFrame, classes: int = CLASSES, frequent: int = FREQUENT_WORDS) -> Vocabulary:
-    """Split counted words into frequent ones, held in memory, and the tail."""
+def build_vocabulary(counts: DataFrame, frequent: int = FREQUENT_WORDS, partition_tokens: int = PARTITION_TOKENS) -> Vocabulary:
+    """Sum up counted words, and take the most frequent ones, ``frequent`` at most."""
     eighth = F.floor(F.log2("count") * 8).alias("eighth")  # counts in steps of an eighth of a magnitude
     sizes = counts.groupBy(eighth).agg(F.count(F.lit(1)).alias("words"), F.sum("count").alias("tokens"), F.min("count").alias("least"))
-    least, held, tokens, distinct = None, 0, 0, 0
+    least, tokens, distinct = 1 << 62, 0, 0
     for row in sorted(sizes.collect(), key=lambda r: -r["eighth"]):
-        tokens, distinct, held = tokens + row["tokens"], distinct + row["words"], held + row["words"]
-        if held <= frequent and row["least"] > DISCOUNTED:
+        tokens, distinct = tokens + row["tokens"], distinct + row["words"]
+        if distinct <= frequent:
             least = row["least"]
     rare = counts.where(F.col("count") <= DISCOUNTED + 1).groupBy("count").agg(F.count(F.lit(1)).alias("words"))
     seen = {r["count"]: r["words"] for r in rare.collect()}
     discounts = good_turing(seen)
-
-    known = counts.where((F.col("count") >= least) | (F.col("word") == F.lit(END))) if least else counts.where(F.col("word") == F.lit(END))
-    table = known.toPandas().sort_values(["count", "word"], ascending=[False, True], ignore_index=True)
-    count = table["count"].to_numpy(np.int64)
-    is_end = (table["word"] == END).to_numpy(bool)
-    own = np.arange(len(table)) + FIRST_WORD
-    of_word = np.where(own < classes, own, FIRST_BAND + np.log2(np.maximum(count, 1)).astype(np.int64))
-    of_word = np.where(is_end, END_CLASS, of_word)
-    totals = np.bincount(of_word, weights=count, minlength=classes)
-    tail_tokens = int(tokens - count.sum())
-    totals[END_CLASS] = max(totals[END_CLASS], 1)
-    alone = totals.copy()
-    alone[TAIL_CLASS] = tail_tokens + 1
+    table = counts.where(F.col("count") >= least).toArrow()
+    words, n = table["word"].to_numpy().view(np.uint64), table["count"].to_numpy()
+    order = np.argsort(words)
+    words, n = words[order], n[order]
     freed = sum((1 - d) * r * seen.get(r, 0) for r, d in enumerate(discounts, 1))
+    wide = n > partition_tokens // 2
     return Vocabulary(
-        ids={bytes(w): i for i, w in enumerate(table["word"])},
-        classes=np.append(of_word, TAIL_CLASS),
-        in_class=np.append(np.log10(count / totals[of_word]), 0.0),
-        base=np.append(np.log10(count + 1.0), 0.0),
+        words=words,
+        counts=n,
         tokens=tokens,
         distinct=distinct,
-        tail_tokens=tail_tokens,
         discounts=discounts,
-        unseen=math.log10((1 + freed) / (tail_tokens + 1)),
-        alone=alone / alone.sum(),
+        unseen=(1 + freed) / (tokens + 1),
+        partitions=tokens // partition_tokens + 1,
+        spread_words=words[wide],
+        spread=n[wide] * 2 // partition_tokens + 1,
     )
 
 
-def count_pairs(texts: DataFrame, vocabulary, classes: int = CLASSES) -> DataFrame:
-    """How often each class follows each other class, as one row per preceding class with all its counts."""
+def back_off(counts: np.ndarray, lower: np.ndarray, discounts: np.ndarray, context: np.ndarray | None = None) -> np.ndarray:
+    """P(word | context) for distinct pairs of a context and a word.
+
+    ``counts`` says how often each was seen and ``lower`` is the word's probability
+    in the shorter context. ``context`` numbers the contexts; without it there is
+    one. All words seen after a context must be given.
+    """
+    context = np.zeros(len(counts), np.int64) if context is None else context
+    total = np.bincount(context, counts)
+    p = _discounted(counts, discounts) / np.maximum(total, 1)[context]
+    kept = np.bincount(context, p)
+    left = 1 - np.bincount(context, np.where(counts > 0, lower, 0.0))
+    some_left = left > 1e-12
+    freed = np.where(some_left, np.maximum(1 - kept, 1 / (total + 1)), 0.0)  # at least one event, if nothing was discounted
+    seen = p * ((1 - freed) / np.where(kept > 0, kept, 1))[context]
+    weight = np.where(some_left & (total > 0), freed / np.where(some_left, left, 1), 1.0)
+    return np.where(counts > 0, seen, weight[context] * lower)
+
+
+def count_shared(rows: DataFrame, vocabulary) -> DataFrame:
+    """What partitions can't count by themselves: ``kind, context, word, partition, count``.
+
+    These are the rarer words of each partition (not counted yet), the word pairs
+    whose first word is spread over partitions, and a sample of all pairs and
+    trigrams, chosen by their hashes, each with its whole count.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = np.zeros(classes * classes, np.int32)
         v = vocabulary.value
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                after = v.classes[v.ranks(words_of(text))]
-                before = np.concatenate(([END_CLASS], after[:-1]))
-                np.add.at(pairs, before * classes + after, 1)
-        pairs = pairs.reshape(classes, classes)
-        for i in range(0, classes, 256):
-            rows = [(h, np.flatnonzero(pairs[h])) for h in range(i, min(i + 256, classes))]
-            rows = [(h, to.astype("<u2").tobytes(), pairs[h][to].astype("<u4").tobytes()) for h, to in rows if len(to)]
-            if rows:
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), (pa.int32(), pa.binary(), pa.binary()), strict=True)]
-                yield pa.RecordBatch.from_arrays(columns, names=["before", "after", "counts"])
-
-    def add_up(group: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-        first = int(group[0]) * PAIR_ROWS
-        total = np.zeros((PAIR_ROWS, classes), np.int64)
-        for before, after, counts in zip(parts["before"], parts["after"], parts["counts"], strict=True):
-            total[before - first, np.frombuffer(after, "<u2")] += np.frombuffer(counts, "<u4")
-        rows = np.flatnonzero(total.any(1))
-        seen = [[int((total[i] == r).sum()) for r in range(1, DISCOUNTED + 2)] for i in rows]
-        return pd.DataFrame({"before": rows + first, "counts": [total[i].astype("<i8").tobytes() for i in rows], "seen": seen})
-
-    parts = texts.select("text").mapInArrow(count, "before int, after binary, counts binary")
-    group = F.floor(F.col("before") / PAIR_ROWS).alias("group")
-    return parts.groupBy(group).applyInPandas(add_up, "before int, counts binary, seen array<long>")
-
-
-def back_off(counts: np.ndarray, alone: np.ndarray, discounts: np.ndarray) -> np.ndarray:
-    """P(class | previous class) for one previous class, adding up to exactly one.
-
-    ``counts`` are those after the previous class, and ``alone`` is the
-    probability of each class in any place.
+        share = np.uint64(min(1.0, SAMPLED_TOKENS / max(v.tokens, 1)) * (2**64 - 2**12))
+
+        def rows_of(kind: int, keys: np.ndarray, context: np.ndarray, word: np.ndarray, partition: np.ndarray) -> pa.RecordBatch:
+            at, number = _distinct(keys)
+            columns = context[at].view(np.int64), word[at].view(np.int64), partition[at].astype(np.int32), np.bincount(number)
+            return _batch("kind context word partition count", np.full(len(at), kind, np.int32), *columns)
+
+        for t in read_tokens(batches):
+            none = np.zeros(len(t.words), np.uint64)
+            if len(v.words) < v.distinct:
+                rare = ~_find(v.words, t.words)[1]
+                word, partition = t.words[rare], v.partition(t.before_that[rare], t.before[rare])
+                yield rows_of(WORD_COUNT, pair_key(word, partition.astype(np.uint64)), none, word, partition)
+            pairs = pair_key(t.before, t.words)
+            spread = t.learned & v.is_spread(t.before)
+            yield rows_of(PAIR_COUNT, pairs[spread], t.before[spread], t.words[spread], none)
+            for kind, keys in ((PAIR_SAMPLE, pairs), (TRIGRAM_SAMPLE, pair_key(t.before_that, pairs))):
+                keys = keys[t.learned & (keys <= share)]
+                yield rows_of(kind, keys, keys, keys, none)
+
+    parts = rows.mapInArrow(count, "kind int, context long, word long, partition int, count long")
+    return parts.groupBy("kind", "context", "word", "partition").agg(F.sum("count").alias("count"))
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed numbers, with bytes of the same weight side by side."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(packed: bytes, n: int, kind) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed, n * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).ravel()
+
+
+def deal_trigrams(rows: DataFrame, vocabulary) -> DataFrame:
+    """All trigrams by partition, packed: ``partition, run, n, n_words, words, trigrams, texts``.
+
+    ``run`` numbers the texts read together. Its ids and lengths lie in a partition
+    of their own, below 0.
     """
-    total = counts.sum()
-    if not total:
-        return alone
-    factor = np.ones(len(counts))
-    low = (counts > 0) & (counts <= len(discounts))
-    factor[low] = discounts[counts[low] - 1]
-    p = factor * counts / total
-    unseen = np.where(counts == 0, alone, 0.0)
-    if not unseen.sum():
-        return p / p.sum()
-    freed = 1 - p.sum()
-    if freed < 1 / (total + 1):  # only frequent pairs follow, and nothing was discounted
-        p *= (1 - 1 / (total + 1)) / p.sum()
-        freed = 1 / (total + 1)
-    return p + unseen * (freed / unseen.sum())
-
-
-def class_table(pairs: DataFrame, alone: np.ndarray, classes: int = CLASSES) -> np.ndarray:
-    """log10 P(class | previous class) for all pairs of classes."""
-    n = pairs.agg(*[F.sum(F.col("seen")[r]) for r in range(DISCOUNTED + 1)]).first()
-    discounts = good_turing({r + 1: c or 0 for r, c in enumerate(n)})
-
-    def weigh(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            rows = [back_off(np.frombuffer(c, "<i8"), alone, discounts) for c in frame["counts"]]
-            with np.errstate(divide="ignore"):
-                yield pd.DataFrame({"before": frame["before"], "p": [np.log10(p).astype("<f4").tobytes() for p in rows]})
-
-    with np.errstate(divide="ignore"):
-        table = np.tile(np.log10(alone).astype(np.float32), (classes, 1))
-    for row in pairs.select("before", "counts").mapInPandas(weigh, "before int, p binary").toLocalIterator():
-        table[row["before"]] = np.frombuffer(row["p"], "<f4")
-    return table
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        v, names = vocabulary.value, "partition run n n_words words trigrams texts"
+        for k, t in enumerate(read_tokens(batches)):
+            run = (TaskContext.get().partitionId() << 24) + k
+            partition = v.partition(t.before_that, t.before)
+            context = pair_key(t.before, t.before_that) >> np.uint64(32)
+            order = np.argsort((partition.astype(np.uint64) << np.uint64(32)) | context)
+            bounds = np.flatnonzero(np.diff(partition[order], prepend=-1, append=-1))
+            texts = (t.text * np.uint32(4) + t.uses[t.text])[order]
+            kinds, code = np.unique(t.words, return_inverse=True)
+            code = code.astype(np.uint32)
+            before = t.shifted(code, code[-1])
+            trigrams = np.stack([t.shifted(before, code[-1])[order], before[order], code[order]])
+            number = np.zeros(len(kinds), np.uint32)
+            for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+                used = np.zeros(len(kinds), bool)
+                used[trigrams[:, a:b]] = True
+                words = kinds[used]
+                number[used] = np.arange(len(words))
+                packed = _pack(words), _pack(number[trigrams[:, a:b]].ravel()), _pack(texts[a:b])
+                yield _batch(names, *[pa.array([x], y) for x, y in zip((int(partition[order[a]]), run, b - a, len(words)), TYPES, strict=True)], *[[x] for x in packed])
+            ids = np.array([i or 0 for i in t.ids], np.int64)
+            uses = t.uses + np.array([4 * (i is None) for i in t.ids], np.uint8)
+            packed = _pack(ids), _pack(t.lengths.astype(np.int64)), _pack(uses)
+            yield _batch(names, *[pa.array([x], y) for x, y in zip((-1 - run % 1024, run, len(ids), 0), TYPES, strict=True)], *[[x] for x in packed])
+
+    return rows.mapInArrow(deal, "partition int, run long, n int, n_words int, words binary, trigrams binary, texts binary")
+
+
+TYPES = (pa.int32(), pa.int64(), pa.int32(), pa.int32())
+
+
+def score_partition(v: Vocabulary, discounts: list[np.ndarray], dealt: pd.DataFrame, shared: pd.DataFrame) -> Iterator[tuple]:
+    """For each run, its texts in this partition with the sums over their tokens: known words, base score and score."""
+    parts = []
+    for r in dealt.itertuples():
+        parts.append(_unpack(r.words, r.n_words, np.uint64)[_unpack(r.trigrams, 3 * r.n, np.uint32)].reshape(3, r.n))
+    before_that, before, word = np.concatenate(parts, axis=1)
+    texts = np.concatenate([_unpack(r.texts, r.n, np.uint32) for r in dealt.itertuples()])
+    learned = (texts & LEARN) > 0
+
+    other_context, other_word = (shared[c].to_numpy(np.int64).view(np.uint64) for c in ("context", "word"))
+    is_pair = (shared["kind"] == PAIR_COUNT).to_numpy(bool)
+    pair_count, word_count = (shared[c].to_numpy(np.int64) for c in ("count", "word_count"))
+
+    # Word pairs: those of spread words come with their whole counts, all others are counted here.
+    first, second = np.append(before, other_context[is_pair]), np.append(word, other_word[is_pair])
+    at, pair = _distinct(pair_key(first, second))
+    times = np.bincount(pair, np.append(learned & ~v.is_spread(before), pair_count[is_pair])).astype(np.int64)
+    place, held = _find(v.words, second[at])
+    count = np.where(held, np.append(v.counts, 0)[place], 0)
+    order = np.argsort(other_word)
+    place, rare = _find(other_word[order], second[at])
+    count = np.where(rare, np.append(word_count[order], 0)[place], count)
+    _, context = np.unique(first[at], return_inverse=True)
+    p_pair = back_off(times, v.probability(count), discounts[0], context)
+
+    pair = pair[: len(word)]
+    contexts = pair_key(before_that, before)
+    at, trigram = _distinct(pair_key(contexts, word))
+    _, context = np.unique(contexts[at], return_inverse=True)
+    p = back_off(np.bincount(trigram, learned).astype(np.int64), p_pair[pair[at]], discounts[1], context)
+
+    known, base, score = count[pair] > 0, np.log10(count + 1.0)[pair], np.log10(p)[trigram]
+    a = 0
+    for r in dealt.itertuples():
+        own = a + np.flatnonzero(texts[a : a + r.n] & SCORE)
+        found, text = np.unique(texts[own] >> np.uint32(2), return_inverse=True)
+        if len(found):
+            yield r.run, found, *[np.bincount(text, x[own]) for x in (known, base, score)]
+        a += r.n
 
 
 def score_texts(
-    docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text", classes: int = CLASSES, frequent: int = FREQUENT_WORDS
+    docs: DataFrame,
+    training: DataFrame | Column,
+    key: str = "doc_id",
+    text: str = "text",
+    frequent: int = FREQUENT_WORDS,
+    partition_tokens: int = PARTITION_TOKENS,
 ) -> DataFrame:
     """Score every row of ``docs`` by a model learned from ``training``.
 
+    ``training`` is a table, or a condition that chooses rows of ``docs``; the
+    latter deals out each text only once.
+
     Returns ``doc_id``; ``n_tokens``, words and one end; ``n_known``, tokens seen in
     training; ``train_tokens`` and ``train_words``; ``base_score``, the log10
     probability under word counts with one added to each; and ``score``, that of
@@ -237,54 +387,66 @@ def score_texts(
     - Rows that repeat an id are scored one by one.
     - An empty training table leaves every word unseen; scores stay finite.
     """
-    if not FIRST_WORD < classes <= 1 << 16:
-        raise ValueError(f"classes must be above {FIRST_WORD} and at most {1 << 16}")
+    columns = F.col(key).cast("long").alias("doc_id"), text_of(text).alias("text")
+    if isinstance(training, Column):
+        rows = docs.select(*columns, F.when(training, LEARN | SCORE).otherwise(SCORE).alias("uses"))
+    else:
+        learn = training.select(F.lit(None).cast("long").alias("doc_id"), columns[1], F.lit(LEARN).alias("uses"))
+        rows = docs.select(*columns, F.lit(SCORE).alias("uses")).unionByName(learn)
     spark = docs.sparkSession
-    learn = training.select(text_of(text).alias("text"))
-    counts = settle(count_words(learn), "word_counts")
-    v = build_vocabulary(counts, classes, frequent)
-    shared_words = spark.sparkContext.broadcast(v)
-    pairs = settle(count_pairs(learn, shared_words, classes), "class_pairs")
-    shared_table = spark.sparkContext.broadcast(class_table(pairs, v.alone, classes))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        v, table = shared_words.value, shared_table.value
-        row = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            out = []
-            for doc_id, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                words = words_of(body)
-                ranks = v.ranks(words)
-                after = v.classes[ranks]
-                before = np.concatenate(([END_CLASS], after[:-1]))
-                p = table[before, after].sum(dtype=np.float64) + v.in_class[ranks].sum()
-                tail = [words[i] for i in np.flatnonzero(ranks == len(v.ids))]
-                out.append((row, doc_id, len(words), float(v.base[ranks].sum()), float(p), tail))
-                row += 1
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary()))
-            columns = zip(*out, strict=True) if out else [[]] * len(types)
-            names = ["row", "doc_id", "n_tokens", "base", "p", "tail"]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
-
-    rows = docs.select(F.col(key).cast("long").alias("doc_id"), text_of(text).alias("text"))
-    schema = "row long, doc_id long, n_tokens long, base double, p double, tail array<binary>"
-    scored = settle(rows.mapInArrow(score, schema), "scored_texts")
-
-    tail = scored.select("row", F.explode("tail").alias("word")).join(counts, "word", "left")
-    discount = F.coalesce(F.get(F.array(*map(F.lit, v.discounts.tolist())), F.col("count").cast("int") - 1), F.lit(1.0))
-    in_tail = F.log10(discount * F.col("count") / F.lit(v.tail_tokens + 1.0))
-    looked_up = tail.groupBy("row").agg(
-        F.sum(F.log10(F.coalesce("count", F.lit(0)) + 1.0)).alias("tail_base"),
-        F.sum(F.coalesce(in_tail, F.lit(v.unseen))).alias("tail_p"),
-        F.sum(F.col("count").isNull().cast("long")).alias("unseen"),
-    )
-    even = math.log10(v.tokens + v.distinct + 1)
-    return scored.drop("tail").join(looked_up, "row", "left").select(
+    counts = settle(count_words(rows), "word_counts")
+    v = build_vocabulary(counts, frequent, partition_tokens)
+    vocabulary = spark.sparkContext.broadcast(v)
+    shared = settle(count_shared(rows, vocabulary), "shared_counts")
+
+    few = shared.where((F.col("kind") >= PAIR_SAMPLE) & (F.col("count") <= DISCOUNTED + 1)).groupBy("kind", "count").agg(F.count(F.lit(1)).alias("n"))
+    seen: dict[int, dict[int, int]] = {PAIR_SAMPLE: {}, TRIGRAM_SAMPLE: {}}
+    for r in few.collect():
+        seen[r["kind"]][r["count"]] = r["n"]
+    discounts = [good_turing(n) for n in seen.values()]
+
+    places = [
+        (int(w.view(np.int64)), int(p))
+        for w, n in zip(v.spread_words, v.spread, strict=True)
+        for p in set(v.partition(np.arange(n, dtype=np.uint64), np.full(n, w)).tolist())
+    ]
+    places = spark.createDataFrame(places, "context long, partition int")
+    rare = shared.where(F.col("kind") == WORD_COUNT)
+    pairs = shared.where(F.col("kind") == PAIR_COUNT).drop("partition").join(F.broadcast(places), "context")
+    lookups = rare.unionByName(pairs).join(counts.withColumnRenamed("count", "word_count"), "word")
+
+    def score(dealt: pd.DataFrame, lookups: pd.DataFrame) -> pd.DataFrame:
+        out = []
+        if len(dealt) and dealt["partition"].iloc[0] < 0:
+            out = [(r.run, r.n, True, r.words, r.trigrams, r.texts, None) for r in dealt.itertuples()]
+        elif len(dealt):
+            for run, texts, known, base, p in score_partition(vocabulary.value, discounts, dealt, lookups):
+                packed = _pack(texts.astype(np.uint32)), _pack(known.astype(np.uint32)), _pack(base), _pack(p)
+                out.append((run, len(texts), False, *packed))
+        return pd.DataFrame(out, columns=["run", "n", "is_run", "a", "b", "c", "d"])
+
+    def add_up(parts: pd.DataFrame) -> pd.DataFrame:
+        run = next(parts[parts["is_run"]].itertuples())
+        ids, lengths, uses = _unpack(run.a, run.n, np.int64), _unpack(run.b, run.n, np.int64), _unpack(run.c, run.n, np.uint8)
+        sums = np.zeros((3, run.n))
+        for r in parts[~parts["is_run"]].itertuples():
+            texts = _unpack(r.a, r.n, np.uint32)
+            for total, part in zip(sums, (_unpack(r.b, r.n, np.uint32), _unpack(r.c, r.n, float), _unpack(r.d, r.n, float)), strict=True):
+                total[texts] += part
+        doc_id = pd.Series(ids, dtype="Int64").mask((uses & 4) > 0)
+        table = pd.DataFrame({"doc_id": doc_id, "n_tokens": lengths, "n_known": sums[0].astype(np.int64), "base": sums[1], "score": sums[2]})
+        return table[(uses & SCORE) > 0]
+
+    dealt = deal_trigrams(rows, vocabulary).groupBy("partition").cogroup(lookups.groupBy("partition"))
+    sums = dealt.applyInPandas(score, "run long, n int, is_run boolean, a binary, b binary, c binary, d binary")
+    scored = sums.groupBy("run").applyInPandas(add_up, "doc_id long, n_tokens long, n_known long, base double, score double")
+    even = float(np.log10(v.tokens + v.distinct + 1))
+    return scored.select(
         "doc_id",
         "n_tokens",
-        (F.col("n_tokens") - F.coalesce("unseen", F.lit(0))).alias("n_known"),
+        "n_known",
         F.lit(v.tokens).cast("long").alias("train_tokens"),
         F.lit(v.distinct).cast("long").alias("train_words"),
-        (F.col("base") + F.coalesce("tail_base", F.lit(0.0)) - F.col("n_tokens") * even).alias("base_score"),
-        (F.col("p") + F.coalesce("tail_p", F.lit(0.0))).alias("score"),
+        (F.col("base") - F.col("n_tokens") * even).alias("base_score"),
+        "score",
     )

@@ -34,7 +34,7 @@ def _fold(doc_id: str, folds: int) -> Column:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's probability under a Katz model, which learns from six of seven folds."""
     docs = _table(spark, data_dir, "documents")
-    scores = katz.score_texts(docs, docs.where(_fold("doc_id", LM_FOLDS) != LM_HELD_OUT))
+    scores = katz.score_texts(docs, _fold("doc_id", LM_FOLDS) != LM_HELD_OUT)
     held_out = (_fold("doc_id", LM_FOLDS) == LM_HELD_OUT).alias("held_out")
     return scores.select("doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score")
 

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from adlens.llm import katz, neighbours, toxicity
 from tests.llm.texts import ODD_TEXTS, documents, prose
@@ -22,7 +23,7 @@ def test_back_off_probabilities_add_up_to_one():
 def test_scores_against_plain_counts(spark):
     texts = [" ".join(f"{w} x{w}" for w in prose(i, 60, 100).split()) for i in range(60)] + ODD_TEXTS  # order matters
     docs = documents(spark, texts)
-    rows = {r["doc_id"]: r for r in katz.score_texts(docs, docs.where("doc_id % 5 <> 0"), classes=128, frequent=50).collect()}
+    rows = {r["doc_id"]: r for r in katz.score_texts(docs, docs.where("doc_id % 5 <> 0"), frequent=50).collect()}
     counts = Counter(w for i, t in enumerate(texts) if i % 5 for w in katz.words_of(t or ""))
     total, kinds = sum(counts.values()), len(counts)
     for i, t in enumerate(texts):
@@ -35,21 +36,65 @@ def test_scores_against_plain_counts(spark):
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
 
-def test_word_probabilities_add_up_to_one(spark):
-    docs = documents(spark, [prose(i, 50, 200) for i in range(30)])
-    counts = katz.count_words(docs)
-    v = katz.build_vocabulary(counts, classes=128, frequent=40)
-    n = {bytes(r["word"]): r["count"] for r in counts.collect()}
-    tail = [c for w, c in n.items() if w not in v.ids]
-    in_tail = sum((v.discounts[c - 1] if c <= len(v.discounts) else 1) * c / (v.tail_tokens + 1) for c in tail)
-    assert tail and math.isclose(in_tail + 10**v.unseen, 1)
-    for c in set(v.classes[:-1].tolist()):
-        assert math.isclose(sum(10 ** v.in_class[:-1][v.classes[:-1] == c]), 1)
+def _katz_by_hand(texts, scored):
+    """Trigram scores from plain dictionaries, with the sums over the whole vocabulary written out."""
+    grams = [Counter(), Counter(), Counter()]
+    for t in texts:
+        words = [katz.END, katz.END, *katz.words_of(t or "")]
+        for i in range(2, len(words)):
+            for n in range(3):
+                grams[n][tuple(words[i - n : i + 1])] += 1
+    discounts = [[1, *katz.good_turing(Counter(g.values()))] for g in grams]
+    kept = [{g: c * (discounts[n][c] if c <= katz.DISCOUNTED else 1) for g, c in grams[n].items()} for n in range(3)]
+    tokens, after = sum(grams[0].values()), [{}, {}, {}]
+    for n in (1, 2):
+        for g in grams[n]:
+            after[n].setdefault(g[:-1], []).append(g[-1])
+    unseen = (1 + tokens - sum(kept[0].values())) / (tokens + 1)
+    found = {}
+
+    def p(gram):
+        if gram not in found:
+            n, context = len(gram) - 1, gram[:-1]
+            if n == 0:
+                found[gram] = kept[0][gram] / (tokens + 1) if gram in kept[0] else unseen
+            elif context not in after[n]:
+                found[gram] = p(gram[1:])
+            else:
+                follow = after[n][context]
+                total = sum(grams[n][*context, w] for w in follow)
+                mass = sum(kept[n][*context, w] for w in follow) / total
+                freed = max(1 - mass, 1 / (total + 1))
+                if gram in kept[n]:
+                    found[gram] = kept[n][gram] / total * (1 - freed) / mass
+                else:
+                    found[gram] = freed * p(gram[1:]) / (1 - sum(p((*context[1:], w)) for w in follow))
+        return found[gram]
+
+    scores = []
+    for t in scored:
+        words = [katz.END, katz.END, *katz.words_of(t or "")]
+        scores.append(sum(math.log10(p(tuple(words[i - 2 : i + 1]))) for i in range(2, len(words))))
+    kinds = [g[0] for g in grams[0]]
+    for context in [*list(after[2])[:20], (b"never", b"seen")]:
+        assert math.isclose(sum(p((*context, w)) for w in [*kinds, b"not a word"]), 1)
+    return scores
+
+
+@pytest.mark.parametrize(("frequent", "partition_tokens"), [(1 << 20, 1 << 20), (20, 300)])
+def test_scores_are_those_of_word_trigrams(spark, frequent, partition_tokens):
+    texts = [prose(i, 80, 300) for i in range(60)] + [prose(i, 40, 300) + " new words" for i in range(12)] + ODD_TEXTS
+    docs = documents(spark, texts)
+    want = _katz_by_hand([t for i, t in enumerate(texts) if i % 5], texts)
+    for training in (F.col("doc_id") % 5 != 0, docs.where("doc_id % 5 <> 0")):
+        rows = katz.score_texts(docs, training, frequent=frequent, partition_tokens=partition_tokens).collect()
+        assert len(rows) == len(texts)
+        assert all(math.isclose(r["score"], want[r["doc_id"]], rel_tol=1e-9) for r in rows)
 
 
 def test_an_empty_training_table_gives_finite_scores(spark):
     docs = documents(spark, ["a b", None])
-    rows = katz.score_texts(docs, docs.where("false"), classes=128).collect()
+    rows = katz.score_texts(docs, docs.where("false")).collect()
     assert len(rows) == 2 and all(r["n_known"] == 0 and math.isfinite(r["score"]) for r in rows)
 
 
