@@ -1,6 +1,6 @@
 """Mixing sources to target weights, with exact word budgets.
 
-Every document gets a random key from a hash of its id. The documents are
+Every document gets a random key from a hash of its id, or of other columns. The documents are
 range-sorted by source and key, running word counts are summed over the sorted
 ranges, and each source is cut where its budget ends. A source whose budget
 exceeds its size is repeated in whole epochs first.
@@ -48,6 +48,7 @@ def mix_sources(
     share: float = SHARE,
     max_epochs: int = MAX_EPOCHS,
     seed: int = 0,
+    drawn_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """How many words of each document the mix takes.
 
@@ -57,11 +58,11 @@ def mix_sources(
     - The taken words of a source add up to its target, rounded to whole words.
     - A null text has no words, and a null source is a source of its own.
     - Rows that repeat an id are documents of their own.
-    - The same documents give the same mix, however they are stored.
+    - The same documents give the same mix, however they are stored. Where ``key``
+      depends on how they are stored, ``drawn_by`` names columns to draw them by instead.
     """
     size = F.regexp_count(text_of(text), F.lit(WORD)).cast("long")
-    rows = docs.select(F.col(key).alias("doc_id"), F.col(source).alias("source"), size.alias("size"))
-    rows = rows.withColumn("_key", F.xxhash64(F.lit(seed), F.col("doc_id")))
+    rows = docs.select(F.col(key).alias("doc_id"), F.col(source).alias("source"), size.alias("size"), F.xxhash64(F.lit(seed), *(drawn_by or (key,))).alias("_key"))
     order = ["_key", "doc_id", "size"]
     runs = settle(rows.repartitionByRange("source", *order).withColumn("_run", F.spark_partition_id()), "mix_order")
 

@@ -144,3 +144,27 @@ def test_pipeline_keeps_clean_documents(spark, scratch):
     assert {r["doc_id"] for r in kept.collect()} >= set(range(30)) and kept.count() <= 31
     packed = corpus_pipeline.run(spark, scratch)
     assert packed.agg(F.sum("length")).first()[0] > 0
+
+
+def test_pipeline_with_null_and_repeated_ids(spark, scratch):
+    import corpus_pipeline
+
+    texts = [prose(i, 120) for i in range(24)]
+    plain = documents(spark, [*texts, *[texts[0]] * 4])  # copies of one row
+    doc_id = F.when(F.col("doc_id") >= 24, 0).when(F.col("doc_id") % 4 == 1, None).when(F.col("doc_id") % 4 == 2, 2).otherwise(F.col("doc_id"))
+    docs = plain.withColumn("doc_id", doc_id.cast("long")).withColumn("source", F.lit("s"))
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(0, 0, 1)], "doc_id long, toxic int, quality int").write.parquet(f"{scratch}/labels.parquet")
+    kept = docs
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        kept = stage(spark, kept, scratch)
+    assert sorted(r["text"] for r in kept.collect()) == sorted(texts)
+    mixed = corpus_pipeline.mix_by_weight(spark, kept, scratch)
+    assert mixed.columns == docs.columns
+    rows = mixed.collect()
+    assert sum(len(r["text"].split()) for r in rows) == 1.5 * 24 * 120
+    assert {r["text"] for r in rows} >= set(texts)
+    again = corpus_pipeline.mix_by_weight(spark, kept.repartition(5), scratch)
+    assert sorted(again.collect(), key=str) == sorted(rows, key=str)
+    packed = corpus_pipeline.pack(spark, mixed, scratch)
+    assert packed.where("doc_id is null").count() > 0
