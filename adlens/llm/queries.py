@@ -6,12 +6,27 @@ document, page, piece, passage or neighbour, with digests in place of texts.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.llm import block_naming, hilbert, katz, mixing, neighbours, packing, passages, simhash, toxicity, url_rules
+from adlens.llm import (
+    block_naming,
+    decontamination,
+    hilbert,
+    infill,
+    katz,
+    mixing,
+    neighbours,
+    packing,
+    passages,
+    simhash,
+    toxicity,
+    url_rules,
+    vector_codes,
+)
 
 SITE_RULES = (("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/"))
 LM_FOLDS, LM_HELD_OUT = 7, 2
@@ -91,3 +106,30 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return neighbours.nearest(_table(spark, data_dir, "embeddings"), "vec_id % 100 = 0")
+
+
+def infill_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut and reordered for fill-in-the-middle training, with digests of the output and of the text restored from it."""
+    made = infill.fill_in_middle(_table(spark, data_dir, "documents"))
+    restored = F.sha2(infill.restored_text("output", "form"), 256).alias("restored_sha256")
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), restored)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words that stand in passages of benchmark items."""
+    found = decontamination.benchmark_overlap(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def compressed_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's code and its error, with a digest of the codebooks."""
+    codes, codebooks = vector_codes.compress_vectors(_table(spark, data_dir, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.reshape(-1).tolist())).encode()).hexdigest()
+    return codes.select("vec_id", F.lower(F.hex("codes")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
