@@ -34,7 +34,7 @@ from adlens.llm.common import settle, text_of
 FREQUENT_WORDS = 1 << 20
 PARTITION_TOKENS = 2_000_000
 SAMPLED_TOKENS = 1_000_000  # n-grams of about so many tokens show how many have each count
-TOKENS_AT_ONCE = 3_000_000
+TOKENS_AT_ONCE = 500_000
 CACHED_WORDS = 500_000
 DISCOUNTED = 5  # counts up to this one are discounted
 
