@@ -26,3 +26,17 @@ def utc_day(ts="ts") -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     micros = F.unix_micros(F.col(ts) if isinstance(ts, str) else ts)
     return F.date_from_unix_date(F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
+OFFSET_BITS = 48  # leaves room for 32,768 partitions
+
+
+def record_number(partition="partition", offset="offset") -> Column:
+    """One number for a record of a partitioned topic: larger offsets of a partition have larger numbers."""
+    return F.shiftleft(F.col(partition).cast("long"), OFFSET_BITS).bitwiseOR(F.col(offset).cast("long"))
+
+
+def number_parts(seq="seq") -> tuple[Column, Column]:
+    """The partition and the offset that a record number was made from."""
+    number = F.col(seq)
+    return F.shiftright(number, OFFSET_BITS).cast("int"), number.bitwiseAND(F.lit((1 << OFFSET_BITS) - 1))

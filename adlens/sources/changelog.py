@@ -3,23 +3,29 @@
 The serving side writes JSON and Avro records whose fields are named in camel case
 (``adAnnouncementId``). Both spellings of a known field are read as the same field.
 A record whose ``value`` holds any other field is rejected: a misspelt constraint
-would otherwise be a missing one, and the rule would reach everybody.
+would otherwise be a missing one, and the rule would reach everybody. The Avro files of
+a changelog may come from writers with different schemas; each is read with its own.
+
+Records of a partitioned topic are numbered within their partition. Both numbers
+together make up ``seq``, so equal offsets in two partitions stay two records.
 """
 
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adlens.functions.keys import record_number
 from adlens.schemas import VALUES, log_schema
+from adlens.sources.avro_files import AVRO, files_by_schema
 
 CORRUPT = "_corrupt_record"
 UNKNOWN_FIELD = "_unknown_field"
 ORIGINAL = "_original"
-AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
@@ -44,14 +50,27 @@ def _both_spellings(kind: T.DataType) -> T.DataType:
     return T.StructType([T.StructField(name, _both_spellings(f.dataType)) for f in kind for name in _names(f)])
 
 
-def _one_spelling(value: Column, kind: T.DataType) -> Column:
-    """A value read with both spellings, under the names of ``kind``; a null struct stays null."""
+def _one_spelling(value: Column, kind: T.DataType, read: T.DataType | None = None) -> Column:
+    """A value read as ``read`` (by default with both spellings), under the names of ``kind``; a null struct stays null."""
     if not isinstance(kind, T.StructType):
         return value
-    fields = [_one_spelling(F.coalesce(*[value[n] for n in _names(f)]), f.dataType).alias(f.name) for f in kind]
+    read, fields = read or _both_spellings(kind), []
+    for f in kind:
+        spelt = [_one_spelling(value[n], f.dataType, read[n].dataType) for n in _names(f) if n in read.names]
+        fields.append((F.coalesce(*spelt) if spelt else F.lit(None).cast(f.dataType)).alias(f.name))
     return F.when(value.isNotNull(), F.struct(*fields))
 
 
+def _known(read: T.DataType, kind: T.DataType) -> bool:
+    """Whether every field of ``read`` is one of ``kind``, with the same type."""
+    if isinstance(read, T.StructType) and isinstance(kind, T.StructType):
+        kinds = {n: f.dataType for f in kind for n in _names(f)}
+        return all(f.name in kinds and _known(f.dataType, kinds[f.name]) for f in read)
+    if isinstance(read, T.ArrayType) and isinstance(kind, T.ArrayType):
+        return _known(read.elementType, kind.elementType)
+    return read == kind
+
+
 def _other_keys(text: Column, kind: T.StructType) -> Column:
     """Whether a JSON object, or a struct within it, has a field that ``kind`` lacks."""
     known = F.array(*[F.lit(n) for f in kind for n in _names(f)])
@@ -80,63 +99,50 @@ def _from_json(lines: DataFrame, log: str) -> DataFrame:
     )
 
 
-def _with_extras(known: T.StructType, found: T.DataType) -> T.StructType:
-    """``known`` and the fields that only ``found`` has."""
-    theirs = {f.name: f.dataType for f in found} if isinstance(found, T.StructType) else {}
-    fields = []
-    for f in known:
-        nested = isinstance(f.dataType, T.StructType) and f.name in theirs
-        fields.append(T.StructField(f.name, _with_extras(f.dataType, theirs[f.name]) if nested else f.dataType))
-    return T.StructType(fields + [T.StructField(n, t) for n, t in theirs.items() if n not in known.names])
-
-
-def _extras_filled(value: Column, known: T.StructType, read: T.StructType) -> Column:
-    """Whether a struct read as ``read`` has a value in a field that ``known`` lacks."""
-    found = F.lit(False)
-    for f in read:
-        if f.name not in known.names:
-            found = found | value[f.name].isNotNull()
-        elif isinstance(f.dataType, T.StructType):
-            found = found | _extras_filled(value[f.name], known[f.name].dataType, f.dataType)
-    return found
-
+def typed_records(records: DataFrame, log: str) -> DataFrame:
+    """Records of a changelog from any source, batch or stream, in the rows that ``read_log`` gives.
 
-def _avro_schema(log: str, found: T.StructType | None = None) -> T.StructType:
-    value = _with_extras(_both_spellings(VALUES[log]), found["value"].dataType if found else None)
-    return T.StructType([T.StructField("value", value) if f.name == "value" else f for f in log_schema(log)])
+    ``value`` is a struct with fields of any spelling, or JSON text. A value whose type
+    has other fields than the changelog is checked record by record. Records without
+    ``seq`` are numbered by ``partition`` and ``offset``.
+    """
+    number = F.col("seq") if "seq" in records.columns else record_number("partition", "offset")
+    rows = records.select(F.col("key").cast("string").alias("key"), F.col("ts").cast("timestamp").alias("ts"), number.cast("long").alias("seq"), "value")
+    read, value = rows.schema["value"].dataType, F.col("value")
+    if isinstance(read, T.StructType) and _known(read, VALUES[log]):
+        same = _one_spelling(value, VALUES[log], read).alias("value")
+        nothing = F.lit(None).cast("string").alias(CORRUPT)
+        return rows.select("key", "ts", "seq", same, nothing, F.lit(False).alias(UNKNOWN_FIELD), F.to_json(value).alias(ORIGINAL))
+    text = F.to_json(value) if isinstance(read, T.StructType) else value.cast("string")
+    return _from_json(rows.withColumn("value", text).withColumn(CORRUPT, F.lit(None).cast("string")), log)
 
 
-def _from_avro(records: DataFrame, log: str) -> DataFrame:
-    value, known, read = F.col("value"), _both_spellings(VALUES[log]), records.schema["value"].dataType
-    return records.select(
-        "key",
-        "ts",
-        "seq",
-        _one_spelling(value, VALUES[log]).alias("value"),
-        _extras_filled(value, known, read).alias(UNKNOWN_FIELD),
-        F.to_json(value).alias(ORIGINAL),
-    )
+def _read_avro(spark: SparkSession, paths: str | list[str], log: str) -> DataFrame:
+    found = []
+    for files in files_by_schema(spark, paths):
+        written = spark.read.format(AVRO).load(files[0]).schema
+        found.append(typed_records(spark.read.format(AVRO).schema(written).load(files), log))
+    return reduce(DataFrame.unionByName, found) if found else typed_records(spark.createDataFrame([], log_schema(log)), log)
 
 
 def _lines_schema() -> str:
     return f"key string, ts timestamp, seq long, value string, {CORRUPT} string"
 
 
-def read_log(spark: SparkSession, path: str, log: str, fmt: str = "parquet") -> DataFrame:
+def read_log(spark: SparkSession, path: str | list[str], log: str, fmt: str = "parquet") -> DataFrame:
     """Read one changelog under its fixed envelope schema.
 
     ``fmt`` is ``parquet``, ``json`` or ``avro``. From JSON and Avro the rows also
     carry their original value and what is wrong with it, so that a wrongly typed
     or misspelt constraint becomes a rejected record rather than a silently null
-    list. The Avro files of one folder are taken to share one writer schema.
+    list. Each Avro file is read with the schema of its own writer.
     """
     if fmt == "parquet":
         return spark.read.schema(log_schema(log)).parquet(path)
     if fmt == "json":
         return _from_json(spark.read.schema(_lines_schema()).option("columnNameOfCorruptRecord", CORRUPT).json(path), log)
     if fmt == "avro":
-        found = spark.read.format(AVRO).load(path).schema
-        return _from_avro(spark.read.format(AVRO).schema(_avro_schema(log, found)).load(path), log)
+        return _read_avro(spark, path, log)
     raise ValueError(f"unknown changelog format: {fmt}")
 
 
@@ -146,15 +152,19 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+FILES_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
+
 def read_log_stream(
     spark: SparkSession, source: str, log: str, max_files_per_trigger: int | None = None, fmt: str = "parquet"
 ) -> DataFrame:
-    """A changelog folder (or a single file) read as a stream, with the rows that ``read_log`` gives.
+    """A changelog folder (or a single file) read as a stream.
 
-    An Avro stream is read with the known fields alone, as files to come can't be looked into.
+    An Avro stream gives the names of new files alone, as their schemas differ; every
+    batch of either kind becomes records through ``batch_records``.
     """
-    schema = {"parquet": log_schema(log), "json": _lines_schema(), "avro": _avro_schema(log)}[fmt]
-    reader = spark.readStream.format(AVRO if fmt == "avro" else fmt).schema(schema)
+    schema = {"parquet": log_schema(log), "json": _lines_schema(), "avro": FILES_SCHEMA}[fmt]
+    reader = spark.readStream.format("binaryFile" if fmt == "avro" else fmt).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "json":
@@ -163,7 +173,16 @@ def read_log_stream(
         source, name = source.rstrip("/").rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
     rows = reader.load(source)
-    return {"parquet": lambda df, _: df, "json": _from_json, "avro": _from_avro}[fmt](rows, log)
+    if fmt == "avro":
+        return rows.select("path")
+    return _from_json(rows, log) if fmt == "json" else rows
+
+
+def batch_records(batch: DataFrame, log: str) -> DataFrame:
+    """The records of one batch of ``read_log_stream``."""
+    if batch.columns != ["path"]:
+        return batch
+    return _read_avro(batch.sparkSession, [r["path"] for r in batch.collect()], log)
 
 
 def _service_type(kind: T.DataType) -> T.DataType:

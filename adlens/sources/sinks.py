@@ -44,6 +44,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder; callers do so only with folders that they have made themselves."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def write_text_lines(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
     """Write one text line per row of a string column."""
     df.select(F.col(column).alias("value")).write.mode(mode).text(path)

@@ -84,3 +84,21 @@ def test_the_avro_match_log_after_redelivery_and_restart(spark, sf0001, scratch)
     feed = streaming.read_feed(spark, f"{scratch}/feed")
     assert feed.columns[2:5] == ["ruleId", "clientId", "adAnnouncementId"]
     assert _same(feed, streaming.feed_rows(matches))
+
+
+@pytest.mark.parametrize("misspelt_first", [True, False])
+def test_every_avro_file_shows_its_own_misspelt_fields(spark, scratch, misspelt_first):
+    # Writers of different versions, each with files of their own; the last one has a wrongly typed field.
+    records = [[_record(1, cityConstraint=["Turku"])], [_record(2, cityConstraints=["Turku"])], [_record(3, cityConstraint="Turku")], [_record(4)]]
+    records[3][0]["value"]["rule"] = None
+    for i, some in enumerate(records[::-1] if misspelt_first else records):
+        typed = spark.read.json(_write(scratch, some)).withColumn("ts", F.to_timestamp("ts"))
+        if "rule" not in typed.schema["value"].dataType.names:
+            typed = typed.withColumn("value", F.struct("value.id", "value.name", "value.adAnnouncementId"))
+        typed.coalesce(1).write.mode("append").format("org.apache.spark.sql.avro.AvroFileFormat").save(f"{scratch}/rules/part {i}=x")
+    folders = f"{scratch}/rules/*"
+    clean = changelogs.ingest_log(spark, folders, "rule", f"{scratch}/out", fmt="avro")
+    assert sorted((r.seq, r.city_constraint) for r in clean.collect()) == [(1, ["Turku"]), (4, None)]
+    rejects = spark.read.parquet(f"{scratch}/out/quarantine").collect()
+    assert sorted((r.seq, r.reason) for r in rejects) == [(2, "unknown_field"), (3, "unreadable")]
+    assert all("Turku" in r.value for r in rejects)
