@@ -244,7 +244,7 @@ def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     parts = []
     for log in ("client", "rule", "ad", "partner"):
-        text = F.to_json(F.struct("key", "ts", "seq", "value"))
+        text = F.to_json(F.struct("key", F.unix_micros("ts").alias("ts"), "seq", "value"))
         rows = inputs.raw(spark, data_dir, log).select("seq", F.xxhash64(text).alias("h1"), F.xxhash64(F.lit(1), text).alias("h2"))
         alike = (F.min("h1") == F.max("h1")) & (F.min("h2") == F.max("h2"))
         per_seq = rows.groupBy("seq").agg(F.count("*").alias("copies"), alike.alias("identical")).where("copies > 1")
@@ -275,6 +275,6 @@ def late_records(
     w_blk = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     prior = per_blk.select("_blk", F.max("_blk_max").over(w_blk).alias("_prev_max"))
     out = recs.join(prior, "_blk", "left").withColumn("prior_max", F.greatest("_max_in", "_prev_max"))
-    lag_ms = F.floor((F.unix_micros("prior_max") - F.unix_micros("ts")) / 1000).cast("long")
-    late = out.where(lag_ms > F.lit(int(allowed_lag_seconds) * 1000))
-    return late.select("seq", "key", "ts", lag_ms.alias("lag_ms"))
+    lag = F.unix_micros("prior_max") - F.unix_micros("ts")
+    late = out.where(lag > F.lit(int(allowed_lag_seconds) * 1_000_000))
+    return late.select("seq", "key", "ts", F.floor(lag / 1000).cast("long").alias("lag_ms"))

@@ -185,11 +185,12 @@ def batch_records(batch: DataFrame, log: str) -> DataFrame:
     return _read_avro(batch.sparkSession, [r["path"] for r in batch.collect()], log)
 
 
-def _service_type(kind: T.DataType) -> T.DataType:
+def service_type(kind: T.DataType) -> T.DataType:
+    """A record type under the service's field names."""
     if isinstance(kind, T.ArrayType):
         return T.ArrayType(kind.elementType)
     if isinstance(kind, T.StructType):
-        return T.StructType([T.StructField(service_name(f.name), _service_type(f.dataType)) for f in kind])
+        return T.StructType([T.StructField(service_name(f.name), service_type(f.dataType)) for f in kind])
     return kind
 
 
@@ -198,7 +199,7 @@ def write_log(records: DataFrame, path: str, log: str, fmt: str = "parquet") ->
     if fmt == "parquet":
         records.write.mode("append").parquet(path)
         return
-    named = records.withColumn("value", F.col("value").cast(_service_type(VALUES[log])))
+    named = records.withColumn("value", F.col("value").cast(service_type(VALUES[log])))
     writer = named.write.mode("append").format(AVRO if fmt == "avro" else fmt)
     (writer.option("timestampFormat", MICROS) if fmt == "json" else writer).save(path)
 

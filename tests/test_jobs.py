@@ -1,15 +1,17 @@
 """Jobs with side effects: incremental runs, publishing, compaction and typed ingest."""
 
+import datetime as dt
 import json
 
 import pytest
 from pyspark.sql import functions as F
 
-from adlens.plans import changelogs, matching, replay
+from adlens.plans import changelogs, lint, matching, replay
 from adlens.schemas import MATCH_COLUMNS
 from adlens.sources.changelog import log_path, read_log
 from adlens.sources.ingest import clean_records
 from adlens.plans.inputs import CLEAN_COLUMNS, table_of
+from tests.builders import at, write_logs
 
 
 def _same(a, b):
@@ -128,3 +130,13 @@ def test_a_cluster_needs_a_shared_folder():
     session = SimpleNamespace(conf=SimpleNamespace(get=lambda key, default=None: default), sparkContext=context)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         work_root(session)
+
+
+def test_copies_and_late_records_count_microseconds(spark, scratch):
+    # Made up: copies whose times differ by a microsecond, and a record an hour and half a millisecond late.
+    moment = dt.timedelta(microseconds=1)
+    rows = [("c", at(2), 1, None), ("c", at(2) + moment, 1, None), ("c", at(3), 2, None), ("c", at(3), 2, None)]
+    rows += [("d", at(2) - 500 * moment, 5, None), ("d", at(2), 6, None)]
+    folder = write_logs(spark, scratch, client=rows)
+    assert {(r.seq, r.copies, r.identical) for r in lint.duplicate_records(spark, folder).collect()} == {(1, 2, False), (2, 2, True)}
+    assert [(r.seq, r.lag_ms) for r in lint.late_records(spark, folder).collect()] == [(5, 3_600_000)]
