@@ -1,13 +1,14 @@
 """Removing passages that repeat across documents, by content-defined chunks.
 
-A gear hash rolls over the bytes of each text. A chunk begins at a word whose hash
-is smaller than those of its neighbours, so boundaries depend on nearby text alone:
-an insertion moves the chunks around it, and all later ones stay as they are. Every
-chunk's digest is looked up among all documents. Adjacent chunks that occurred
-earlier form a repeated passage, which counts if it is long enough.
-
-Digests have 64 bits. A passage takes several of them in a row, so two chunks that
-share a digest by chance don't make one.
+A gear hash rolls over the bytes of each text. A chunk begins at a word whose hash is
+the least among ten neighbouring words, so boundaries depend on nearby text alone: an
+insertion moves the chunks around it, and all later ones stay as they are. Every
+chunk's digest is looked up among all documents, which gives the first document that
+has it and where.
+
+Chunks are short, and ordinary phrases fill some by chance. So chunks only tell which
+two texts to compare, and at which shift. The words around them are then compared one
+by one, and what counts is a run of equal words that is long enough.
 """
 
 from __future__ import annotations
@@ -18,14 +19,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adlens.llm.common import settle, text_of
+from adlens.llm.common import MAX_BROADCAST_IDS, settle, text_of
+from adlens.operators.joins import fits_broadcast
 
-NEIGHBOURS = 2
-# Whole chunks cover a passage but for some ten words at its ends: this finds passages of 50 words and more.
-MIN_WORDS = 30
+NEIGHBOURHOOD = 10
+MIN_WORDS = 51
+LEAST_IN_CHUNKS = 10  # words in shared chunks that make two texts worth comparing
 
 GEAR = np.random.default_rng(0).integers(0, 1 << 16, 256, np.uint16)
 GEAR_BYTES = 16
@@ -45,22 +47,17 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return h
 
 
-def chunks_of(text: str, neighbours: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray, list[int]]:
-    """First word, number of words and digest of each chunk."""
-    raw = text.encode("utf-8", "replace")
+def chunks_of(text: str, neighbourhood: int = NEIGHBOURHOOD) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """First word, number of words and digest of each chunk; white space between words plays no part."""
+    raw = b" ".join(text.encode("utf-8", "replace").split())
+    if not raw:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), []
     data = np.frombuffer(raw, np.uint8)
-    space = np.concatenate(([True], SPACE[data], [True]))
-    edges = np.flatnonzero(space[1:] != space[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return starts, starts, []
-    h = gear_hashes(data)[ends - 1].astype(np.int64)
-    least = np.ones(len(h), bool)
-    for k in range(1, min(neighbours, len(h) - 1) + 1):
-        least[k:] &= h[k:] < h[:-k]
-        least[:-k] &= h[:-k] <= h[k:]
-    least[0] = True
-    first = np.flatnonzero(least)
+    ends = np.append(np.flatnonzero(data == 32), len(raw))
+    starts = np.append(0, ends[:-1] + 1)
+    h = gear_hashes(data)[ends - 1]
+    least = np.lib.stride_tricks.sliding_window_view(h, min(neighbourhood, len(h)))[:, ::-1].argmin(1)  # of equals, the last
+    first = np.unique(np.append(0, np.arange(len(least)) + min(neighbourhood, len(h)) - 1 - least))
     last = np.append(first[1:], len(h)) - 1
     digest = xxhash.xxh3_64_intdigest
     return first, last - first + 1, [digest(raw[a:b]) for a, b in zip(starts[first].tolist(), ends[last].tolist(), strict=True)]
@@ -83,30 +80,81 @@ def text_chunks(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     return rows.mapInArrow(cut, "digest long, doc_id long, first_word long, words long")
 
 
+def comparisons(chunks: DataFrame) -> DataFrame:
+    """Which texts to compare: ``doc_id, first_doc_id, shift`` and the words ``low`` to ``high`` of ``doc_id`` between which they share chunks.
+
+    Word ``i`` of ``doc_id`` is compared with word ``i - shift`` of ``first_doc_id``, the
+    smallest id with one of the chunks.
+    """
+    owners = chunks.groupBy("digest").agg(F.min(F.struct("doc_id", "first_word")).alias("first"), F.max("doc_id").alias("last"))
+    shared = owners.where("first.doc_id < last").select("digest", F.col("first.doc_id").alias("first_doc_id"), F.col("first.first_word").alias("_at"))
+    copied = chunks.join(shared, "digest").where("doc_id > first_doc_id")
+    found = copied.groupBy("doc_id", "first_doc_id", (F.col("first_word") - F.col("_at")).alias("shift")).agg(
+        F.min("first_word").alias("low"), F.max(F.col("first_word") + F.col("words")).alias("high"), F.sum("words").alias("_words")
+    )
+    return found.where(F.col("_words") >= LEAST_IN_CHUNKS).drop("_words")
+
+
+def _excerpts(texts: DataFrame, wanted: DataFrame, by: str, low: Column, high: Column, name: str) -> DataFrame:
+    """The words ``low`` to ``high`` of the texts that ``by`` names, for each comparison."""
+
+    @F.pandas_udf("array<string>")
+    def words_between(text: pd.Series, low: pd.Series, high: pd.Series) -> pd.Series:
+        words = [t.encode("utf-8", "replace").split()[a:b] for t, a, b in zip(text, low, high, strict=True)]
+        return pd.Series([[w.decode() for w in some] for some in words], dtype=object)
+
+    small = wanted.withColumnRenamed(by, "_by")
+    if fits_broadcast(small, MAX_BROADCAST_IDS):
+        small = F.broadcast(small)
+    joined = texts.join(small, F.col("_id") == F.col("_by")).withColumnRenamed("_by", by)
+    return joined.select("doc_id", "first_doc_id", "shift", "low", words_between("_text", low, high).alias(name))
+
+
 def repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """Passages of ``min_words`` words and more that a document with a smaller id has as well.
 
     Returns ``doc_id``, ``first_word`` (from 0), ``words`` and ``first_doc_id``, the
-    smallest id that has some of the passage. Passages of a document don't overlap.
+    smallest id that was found with some of the passage. Overlapping passages of a
+    document are given as one; each word lies in a run of ``min_words`` words that some
+    earlier document has too.
 
+    - In text that repeats one phrase over and over, the part given may be shorter
+      than what is shared.
     - The document with the smallest id keeps its passage and has no row for it.
     - Null, empty and short texts have no passages. Rows without an id are left out.
     - Rows that repeat an id and its text count once.
+    - Other columns play no part, whatever their names.
     """
-    chunks = settle(text_chunks(docs, key, text), "text_chunks")
-    owners = chunks.groupBy("digest").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id"))
-    shared = owners.where("first_doc_id < last_doc_id").drop("last_doc_id")
-    copied = chunks.join(shared, "digest").where("doc_id > first_doc_id")
-
-    in_text = Window.partitionBy("doc_id").orderBy("first_word")
-    copied = copied.withColumn("_last", F.lag("first_word").over(in_text))
-    copied = copied.where("_last is null or _last < first_word")
-    before = F.sum("words").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    copied = copied.withColumn("_gap", F.col("first_word") - F.coalesce(before, F.lit(0)))  # equal for adjacent chunks
-    runs = copied.groupBy("doc_id", "_gap").agg(
-        F.min("first_word").alias("first_word"), F.sum("words").alias("words"), F.min("first_doc_id").alias("first_doc_id")
+    wanted = settle(comparisons(settle(text_chunks(docs, key, text), "text_chunks")), "text_comparisons")
+    texts = docs.select(F.col(key).cast("long").alias("_id"), text_of(text).alias("_text"))
+    start, end = F.greatest(F.col("low") - min_words, F.col("shift"), F.lit(0)), F.col("high") + min_words
+    later = _excerpts(texts, wanted, "doc_id", start, end, "later")
+    earlier = _excerpts(texts, wanted, "first_doc_id", start - F.col("shift"), end - F.col("shift"), "earlier")
+
+    @F.pandas_udf("array<struct<at: long, words: long>>")
+    def equal_runs(one: pd.Series, other: pd.Series) -> pd.Series:
+        return pd.Series([_equal_runs(a, b, min_words) for a, b in zip(one, other, strict=True)], dtype=object)
+
+    compared = later.join(earlier.drop("low"), ["doc_id", "first_doc_id", "shift"])
+    runs = compared.select("doc_id", "first_doc_id", start.alias("start"), F.explode(equal_runs("later", "earlier")).alias("run"))
+    spans = runs.select("doc_id", "first_doc_id", (F.col("start") + F.col("run.at")).alias("first_word"), "run.words")
+
+    in_text = Window.partitionBy("doc_id").orderBy("first_word", "words")
+    reached = F.max(F.col("first_word") + F.col("words")).over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    spans = spans.withColumn("_new", F.coalesce(F.col("first_word") >= reached, F.lit(True)).cast("int"))
+    spans = spans.withColumn("_passage", F.sum("_new").over(in_text.rowsBetween(Window.unboundedPreceding, 0)))
+    end = F.max(F.col("first_word") + F.col("words"))
+    merged = spans.groupBy("doc_id", "_passage").agg(
+        F.min("first_word").alias("first_word"), (end - F.min("first_word")).alias("words"), F.min("first_doc_id").alias("first_doc_id")
     )
-    return runs.where(F.col("words") >= min_words).select("doc_id", "first_word", "words", "first_doc_id")
+    return merged.drop("_passage")
+
+
+def _equal_runs(one, other, min_words: int) -> list[dict]:
+    """Runs of at least ``min_words`` equal words at equal places."""
+    same = np.array([False, *(a == b for a, b in zip(one, other)), False])
+    edges = np.flatnonzero(same[1:] != same[:-1])
+    return [{"at": a, "words": b - a} for a, b in zip(edges[::2].tolist(), edges[1::2].tolist(), strict=True) if b - a >= min_words]
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -81,3 +81,25 @@ def test_long_passages_are_found_and_removed(spark):
         words = texts[r["doc_id"]].split()
         assert cleaned[r["doc_id"]].split() == words[: r["first_word"]] + words[r["first_word"] + r["words"] :]
     assert passages.repeated_passages(docs.withColumn("digest", F.lit(1)).unionByName(docs.withColumn("digest", F.lit(2)))).count() == len(rows)
+
+
+def test_passages_are_exactly_the_words_in_shared_runs(spark):
+    """A small vocabulary, so that short phrases are shared by chance everywhere."""
+    texts = [prose(i, 200, 30) for i in range(60)] + ["same " * 70, "same " * 90, prose(1, 51, 30), prose(1, 50, 30)]
+    for i in range(60, 100):
+        part = texts[i % 60].split()
+        texts.append(" ".join([*part[: i % 70], "new", *part[i % 70 : 60 + i], f"x{i}", *prose(i, i, 30).split()]))
+    docs = documents(spark, [*texts, None, "a " * 20_000, "b\n" * 20_000])
+    least, seen, want = 51, set(), {}
+    for i, t in enumerate(texts):
+        words = t.split()
+        windows = [tuple(words[k : k + least]) for k in range(len(words) - least + 1)]
+        want[i] = {w for k, cut in enumerate(windows) if cut in seen for w in range(k, k + least)}
+        seen.update(windows)
+    got = {i: set() for i in range(len(texts))}
+    for r in passages.repeated_passages(docs.withColumn("shift", F.lit("x"))).collect():
+        got[r["doc_id"]] |= set(range(r["first_word"], r["first_word"] + r["words"]))
+        assert r["first_doc_id"] < r["doc_id"]
+    repeating = 61  # one word over and over matches at every shift, of which some are compared
+    assert len(got[repeating]) >= least and got.pop(repeating) <= want.pop(repeating)
+    assert got == want and sum(map(bool, want.values())) > 35
