@@ -285,40 +285,57 @@ def _unpack(packed: bytes, n: int, kind) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, n).T).view(kind).ravel()
 
 
+def _pack_words(words: np.ndarray, known: np.ndarray) -> tuple[bytes, bytes]:
+    """Sorted hashes as the steps between their places in ``known``, where those missing take no step, and the missing ones."""
+    at, held = _find(known, words)
+    steps = np.zeros(len(words), np.uint32)
+    steps[held] = np.diff(at[held] + 1, prepend=0)
+    return _pack(steps), _pack(words[~held])
+
+
+def _unpack_words(steps: bytes, missing: bytes, n: int, known: np.ndarray) -> np.ndarray:
+    steps = _unpack(steps, n, np.uint32)
+    held, words = steps > 0, np.empty(n, np.uint64)
+    words[held] = known[np.cumsum(steps, dtype=np.int64)[held] - 1]
+    words[~held] = _unpack(missing, n - int(held.sum()), np.uint64)
+    return words
+
+
 def deal_trigrams(rows: DataFrame, vocabulary) -> DataFrame:
-    """All trigrams by partition, packed: ``partition, run, n, n_words, words, trigrams, texts``.
+    """All trigrams by partition, packed: ``partition, run, n, n_words, words, rare, trigrams, texts``.
 
     ``run`` numbers the texts read together. Its ids and lengths lie in a partition
     of their own, below 0.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        v, names = vocabulary.value, "partition run n n_words words trigrams texts"
+        v, names = vocabulary.value, "partition run n n_words words rare trigrams texts"
         for k, t in enumerate(read_tokens(batches)):
             run = (TaskContext.get().partitionId() << 24) + k
             partition = v.partition(t.before_that, t.before)
-            context = pair_key(t.before, t.before_that) >> np.uint64(32)
-            order = np.argsort((partition.astype(np.uint64) << np.uint64(32)) | context)
-            bounds = np.flatnonzero(np.diff(partition[order], prepend=-1, append=-1))
-            texts = (t.text * np.uint32(4) + t.uses[t.text])[order]
             kinds, code = np.unique(t.words, return_inverse=True)
             code = code.astype(np.uint32)
             before = t.shifted(code, code[-1])
-            trigrams = np.stack([t.shifted(before, code[-1])[order], before[order], code[order]])
+            before_that = t.shifted(before, code[-1])
+            # Equal contexts side by side take little space once packed.
+            order = np.lexsort((before_that, before, partition))
+            bounds = np.flatnonzero(np.diff(partition[order], prepend=-1, append=-1))
+            texts = (t.text * np.uint32(4) + t.uses[t.text])[order]
+            trigrams = np.stack([before_that[order], before[order], code[order]])
             number = np.zeros(len(kinds), np.uint32)
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                 used = np.zeros(len(kinds), bool)
                 used[trigrams[:, a:b]] = True
                 words = kinds[used]
                 number[used] = np.arange(len(words))
-                packed = _pack(words), _pack(number[trigrams[:, a:b]].ravel()), _pack(texts[a:b])
+                packed = *_pack_words(words, v.words), _pack(number[trigrams[:, a:b]].ravel()), _pack(texts[a:b])
                 yield _batch(names, *[pa.array([x], y) for x, y in zip((int(partition[order[a]]), run, b - a, len(words)), TYPES, strict=True)], *[[x] for x in packed])
             ids = np.array([i or 0 for i in t.ids], np.int64)
             uses = t.uses + np.array([4 * (i is None) for i in t.ids], np.uint8)
-            packed = _pack(ids), _pack(t.lengths.astype(np.int64)), _pack(uses)
+            packed = _pack(ids), b"", _pack(t.lengths.astype(np.int64)), _pack(uses)
             yield _batch(names, *[pa.array([x], y) for x, y in zip((-1 - run % 1024, run, len(ids), 0), TYPES, strict=True)], *[[x] for x in packed])
 
-    return rows.mapInArrow(deal, "partition int, run long, n int, n_words int, words binary, trigrams binary, texts binary")
+    return rows.mapInArrow(deal, "partition int, run long, n int, n_words int, words binary, rare binary, trigrams binary, texts binary")
 
 
 TYPES = (pa.int32(), pa.int64(), pa.int32(), pa.int32())
@@ -328,7 +345,7 @@ def score_partition(v: Vocabulary, discounts: list[np.ndarray], dealt: pd.DataFr
     """For each run, its texts in this partition with the sums over their tokens: known words, base score and score."""
     parts = []
     for r in dealt.itertuples():
-        parts.append(_unpack(r.words, r.n_words, np.uint64)[_unpack(r.trigrams, 3 * r.n, np.uint32)].reshape(3, r.n))
+        parts.append(_unpack_words(r.words, r.rare, r.n_words, v.words)[_unpack(r.trigrams, 3 * r.n, np.uint32)].reshape(3, r.n))
     before_that, before, word = np.concatenate(parts, axis=1)
     texts = np.concatenate([_unpack(r.texts, r.n, np.uint32) for r in dealt.itertuples()])
     learned = (texts & LEARN) > 0
