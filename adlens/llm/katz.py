@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from adlens.llm.common import settle, text_of
 
 FREQUENT_WORDS = 1 << 20
-PARTITION_TOKENS = 2_000_000
+PARTITION_TOKENS = 1_000_000
 SAMPLED_TOKENS = 1_000_000  # n-grams of about so many tokens show how many have each count
 TOKENS_AT_ONCE = 500_000
 CACHED_WORDS = 500_000
@@ -275,7 +275,7 @@ def count_shared(rows: DataFrame, vocabulary) -> DataFrame:
 
 def _pack(values: np.ndarray) -> bytes:
     """Compressed numbers, with bytes of the same weight side by side."""
-    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
     return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
@@ -318,7 +318,8 @@ def deal_trigrams(rows: DataFrame, vocabulary) -> DataFrame:
             before = t.shifted(code, code[-1])
             before_that = t.shifted(before, code[-1])
             # Equal contexts side by side take little space once packed.
-            order = np.lexsort((before_that, before, partition))
+            order = np.argsort((before.astype(np.uint64) << np.uint64(32)) | before_that)
+            order = order[np.argsort(partition[order].astype(np.min_scalar_type(v.partitions)), kind="stable")]
             bounds = np.flatnonzero(np.diff(partition[order], prepend=-1, append=-1))
             texts = (t.text * np.uint32(4) + t.uses[t.text])[order]
             trigrams = np.stack([before_that[order], before[order], code[order]])
