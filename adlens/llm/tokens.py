@@ -9,8 +9,9 @@ from functools import lru_cache
 
 ID_BYTES = 4
 
-# A word that needs no splitting inside its letters, and the marks behind it.
-PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([^\w\s']*)")
+# A word that needs no splitting inside its letters, and the ASCII marks behind it. Any
+# other character may belong to the letters, like an accent written on its own.
+PLAIN_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-^`{-~]*)")
 
 
 class WordTokenizer(dict):
@@ -29,7 +30,6 @@ class WordTokenizer(dict):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         # Byte-level vocabularies write the bytes 0x80-0xA0 and 0xAD as letters of their own.
         self._spelling = {b: 0x100 + n for n, b in enumerate([*range(0x21), *range(0x7F, 0xA1), 0xAD])}
         self._older: dict[str, bytes] = {}

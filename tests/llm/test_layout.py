@@ -1,6 +1,7 @@
 """URL rules, mixing, sharding and packing: brute force and exact round trips."""
 
 import os
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from adlens.llm import hilbert, mixing, packing, url_rules
 from adlens.llm.queries import SITE_RULES, tokenizer_path
+from adlens.llm.tokens import word_tokenizer
 from tests.llm.texts import ODD_TEXTS, documents, prose
 
 URLS = [
@@ -105,6 +107,17 @@ def test_shards_are_even_and_round_trip(spark, scratch):
     assert hilbert.assign_shards(docs.where("false")).count() == 0
 
 
+def test_ids_are_those_of_a_plain_tokenizer_call():
+    from tokenizers import Tokenizer
+
+    plain, ours, r = Tokenizer.from_file(tokenizer_path()), word_tokenizer(tokenizer_path()), random.Random(1)
+    special = [t.content for t in plain.get_added_tokens_decoder().values()][:5]
+    bits = ["caf\u0065\u0301", "noir", "\u0301", "\u0308a", "é", "ß", "ﬁ", "É", "x", "'s", "?!", "—", "\u200b", "\u00a0", "\U0001f600", "7", " ", " ", "\n", "\t", "  ", *special]
+    for _ in range(3000):
+        text = "".join(r.choice(bits) for _ in range(r.randint(1, 12)))
+        assert np.frombuffer(ours.encode(text), "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_packed_pieces_hold_every_token_once(spark):
     from tokenizers import Tokenizer
 
@@ -117,7 +130,6 @@ def test_packed_pieces_hold_every_token_once(spark):
         pieces[r["doc_id"]].append((r["start"], ids))
         sequences[r["sequence_id"]].append((r["offset"], r["length"]))
     whole = Tokenizer.from_file(tokenizer_path())
-    whole.encode_special_tokens = True
     for i, t in enumerate(texts):
         ids = [x for _, part in sorted(pieces[i]) for x in part]
         assert ids == [*whole.encode(t or "", add_special_tokens=False).ids, 1], t
