@@ -178,7 +178,7 @@ def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A place of each distinct key, and the number of every key among them."""
-    values, number = np.unique(keys, return_inverse=True)
+    number, values = pd.factorize(keys)
     at = np.empty(len(values), np.int64)
     at[number] = np.arange(len(keys))
     return at, number
@@ -313,8 +313,9 @@ def deal_trigrams(rows: DataFrame, vocabulary) -> DataFrame:
         for k, t in enumerate(read_tokens(batches)):
             run = (TaskContext.get().partitionId() << 24) + k
             partition = v.partition(t.before_that, t.before)
-            kinds, code = np.unique(t.words, return_inverse=True)
-            code = code.astype(np.uint32)
+            code, kinds = pd.factorize(t.words)
+            order = np.argsort(kinds)
+            code, kinds = np.argsort(order).astype(np.uint32)[code], kinds[order]
             before = t.shifted(code, code[-1])
             before_that = t.shifted(before, code[-1])
             # Equal contexts side by side take little space once packed.
@@ -364,13 +365,13 @@ def score_partition(v: Vocabulary, discounts: list[np.ndarray], dealt: pd.DataFr
     order = np.argsort(other_word)
     place, rare = _find(other_word[order], second[at])
     count = np.where(rare, np.append(word_count[order], 0)[place], count)
-    _, context = np.unique(first[at], return_inverse=True)
+    context, _ = pd.factorize(first[at])
     p_pair = back_off(times, v.probability(count), discounts[0], context)
 
     pair = pair[: len(word)]
     contexts = pair_key(before_that, before)
     at, trigram = _distinct(pair_key(contexts, word))
-    _, context = np.unique(contexts[at], return_inverse=True)
+    context, _ = pd.factorize(contexts[at])
     p = back_off(np.bincount(trigram, learned).astype(np.int64), p_pair[pair[at]], discounts[1], context)
 
     known, base, score = count[pair] > 0, np.log10(count + 1.0)[pair], np.log10(p)[trigram]
