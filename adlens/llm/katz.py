@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from adlens.llm.common import settle, text_of
 
 FREQUENT_WORDS = 1 << 20
-PARTITION_TOKENS = 1_000_000
+PARTITION_TOKENS = 700_000
 SAMPLED_TOKENS = 1_000_000  # n-grams of about so many tokens show how many have each count
 TOKENS_AT_ONCE = 500_000
 CACHED_WORDS = 500_000
@@ -345,10 +345,11 @@ TYPES = (pa.int32(), pa.int64(), pa.int32(), pa.int32())
 
 def score_partition(v: Vocabulary, discounts: list[np.ndarray], dealt: pd.DataFrame, shared: pd.DataFrame) -> Iterator[tuple]:
     """For each run, its texts in this partition with the sums over their tokens: known words, base score and score."""
-    parts = []
+    before_that, before, word = trigrams = np.empty((3, int(dealt["n"].sum())), np.uint64)
+    a = 0
     for r in dealt.itertuples():
-        parts.append(_unpack_words(r.words, r.rare, r.n_words, v.words)[_unpack(r.trigrams, 3 * r.n, np.uint32)].reshape(3, r.n))
-    before_that, before, word = np.concatenate(parts, axis=1)
+        trigrams[:, a : a + r.n] = _unpack_words(r.words, r.rare, r.n_words, v.words)[_unpack(r.trigrams, 3 * r.n, np.uint32)].reshape(3, r.n)
+        a += r.n
     texts = np.concatenate([_unpack(r.texts, r.n, np.uint32) for r in dealt.itertuples()])
     learned = (texts & LEARN) > 0
 
