@@ -22,7 +22,7 @@ from adlens.schemas import VALUES, log_schema
 from adlens.session import new_run_dir
 from adlens.sources.changelog import log_path, read_log, write_log
 from adlens.sources.ingest import all_rejects, clean_records, one_per_seq, valid_raw
-from adlens.sources.sinks import materialize, path_exists, write_table
+from adlens.sources.sinks import claim_offsets, materialize, move_files, path_exists, remove_folder, write_table
 
 
 # DuckDB SQL stating what the jobs below return.
@@ -168,21 +168,23 @@ def publish_current(spark: SparkSession, source: str, log: str, target: str, pub
     ``publish_time`` and a fresh ``seq`` above every ``seq`` already in the
     target. Existing target records are left as they are. ``fmt`` is the
     target's format. Returns the appended records.
+
+    Several publishers can append at once: each claims its offsets before it
+    writes, and writes to a folder of its own, whose files then join the target.
     """
     live = latest_envelope(valid_raw(read_log(spark, source, log)), keep_deleted=False)
-    base = 0
-    if path_exists(spark, target):
-        top = read_log(spark, target, log, fmt).agg(F.max("seq")).first()[0]
-        base = 0 if top is None else top + 1
+    live = materialize(spark, live.select("key", "value", F.monotonically_increasing_id().alias("_at")), "published")
+    top = read_log(spark, target, log, fmt).agg(F.max("seq")).first()[0] if path_exists(spark, target) else None
+    span = live.agg(F.coalesce(F.max("_at") + 1, F.lit(1))).first()[0]
+    base = claim_offsets(spark, target, 0 if top is None else top + 1, span)
     at = publish_time if not isinstance(publish_time, str) else F.lit(publish_time).cast("timestamp")
-    records = live.select(
-        "key",
-        F.lit(at).cast("timestamp").alias("ts"),
-        (F.lit(base) + F.monotonically_increasing_id()).alias("seq"),
-        "value",
-    )
-    write_log(records, target, log, fmt)
-    return read_log(spark, target, log, fmt).where(F.col("seq") >= base).select(*log_schema(log).names)
+    records = live.select("key", F.lit(at).cast("timestamp").alias("ts"), (F.lit(base) + F.col("_at")).alias("seq"), "value")
+    own = f"{target}/_publishing_{base}"
+    write_log(records, own, log, fmt)
+    move_files(spark, own, target)
+    remove_folder(spark, own)
+    appended = F.col("seq").between(base, base + span - 1)
+    return read_log(spark, target, log, fmt).where(appended).select(*log_schema(log).names)
 
 
 def last_time(spark: SparkSession, data_dir: str, logs: tuple[str, ...]) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +53,54 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
+def place_file(spark: SparkSession, path: str, text: str) -> bool:
+    """Put a small file at ``path``, whole or not at all; False if there is one already.
+
+    Of several writers at once, one succeeds. This holds on local disks and where a
+    rename never replaces a file, as on HDFS.
+    """
+    jvm = spark.sparkContext._jvm
+    final = jvm.org.apache.hadoop.fs.Path(path)
+    draft = jvm.org.apache.hadoop.fs.Path(final.getParent(), f".{uuid.uuid4().hex}")
+    fs = final.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(draft)
+    out.write(text.encode())
+    out.close()
+    try:
+        if fs.getUri().getScheme() != "file":
+            return not fs.exists(final) and fs.rename(draft, final)
+        os.link(draft.toUri().getPath(), final.toUri().getPath())
+        return True
+    except FileExistsError:
+        return False
+    finally:
+        fs.delete(draft, False)
+
+
+def claim_offsets(spark: SparkSession, log: str, first: int, count: int) -> int:
+    """Reserve ``count`` offsets of the changelog folder ``log``, none below ``first``; returns the lowest.
+
+    Claims are numbered files in ``<log>/_offsets``, each with the offset after its last.
+    Whoever places the next number gets the offsets that follow; the others try again.
+    """
+    folder = f"{log}/_offsets"
+    while True:
+        claims = sorted(int(n) for n in list_names(spark, folder) if n.isdigit())
+        if claims:
+            first = max(first, int(spark.read.text(f"{folder}/{claims[-1]}").first()[0]))
+        if place_file(spark, f"{folder}/{claims[-1] + 1 if claims else 0}", str(first + count)):
+            return first
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files of a folder that the caller has written to ``target``, beside what is there."""
+    jvm = spark.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs.Path(target).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for name in list_names(spark, source):
+        if name[0] not in "._" and not fs.rename(*[jvm.org.apache.hadoop.fs.Path(d, name) for d in (source, target)]):
+            raise OSError(f"cannot move {source}/{name} to {target}")
+
+
 def write_text_lines(df: DataFrame, column: str, path: str, mode: str = "errorifexists") -> None:
     """Write one text line per row of a string column."""
     df.select(F.col(column).alias("value")).write.mode(mode).text(path)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from adlens.plans import changelogs, lint, matching, replay
 from adlens.schemas import MATCH_COLUMNS
 from adlens.sources.changelog import log_path, read_log
 from adlens.sources.ingest import clean_records
+from adlens.sources.sinks import claim_offsets
 from adlens.plans.inputs import CLEAN_COLUMNS, table_of
 from tests.builders import at, write_logs
 
@@ -54,6 +56,18 @@ def test_publish_round_trip(spark, sf0001, scratch):
     assert _same(republished, original)
 
 
+def test_publishers_at_once_share_no_offset(spark, sf0001, scratch):
+    target, source = f"{scratch}/rules", log_path(sf0001, "rule")
+    with ThreadPoolExecutor(4) as pool:
+        starts = list(pool.map(lambda n: (claim_offsets(spark, f"{scratch}/claimed", 5, n), n), range(1, 13)))
+        parts = list(pool.map(lambda day: changelogs.publish_current(spark, source, "rule", target, f"2026-04-0{day} 00:00:00"), range(1, 5)))
+    ends = sorted((start, start + n) for start, n in starts)
+    assert ends[0][0] == 5 and all(a[1] == b[0] for a, b in zip(ends, ends[1:]))
+    live = changelogs.rule_table(spark, sf0001).count()
+    assert [(p.count(), p.select("ts").distinct().count()) for p in parts] == [(live, 1)] * 4
+    assert read_log(spark, target, "rule").select("seq").distinct().count() == 4 * live
+
+
 def test_compaction_is_idempotent_and_keeps_state(spark, sf0001, scratch):
     once = changelogs.compact_log(spark, log_path(sf0001, "client"), "client", f"{scratch}/once")
     twice = changelogs.compact_log(spark, f"{scratch}/once", "client", f"{scratch}/twice")
