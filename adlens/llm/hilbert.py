@@ -51,14 +51,26 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _as_number(df: DataFrame, column: str) -> Column:
-    """A number in the column's own order: numbers as they are, text by its first six bytes; null is lowest."""
+def _sort_key(df: DataFrame, column: str) -> Column:
+    """The column's values in their own order, whole texts included; null is lowest."""
     if dict(df.dtypes)[column] == "string":
-        head = F.rpad(F.hex(F.substring(F.encode(F.col(column), "UTF-8"), 1, 6)), 12, "0")
-        return F.coalesce(F.conv(head, 16, 10).cast("double"), F.lit(-1.0))
+        return F.coalesce(F.concat(F.lit("="), F.col(column)), F.lit(""))
     return F.coalesce(F.col(column).cast("double"), F.lit(-1.0))
 
 
+def _text_cuts(rows: DataFrame, column: str, total: int, cells: int) -> list[str]:
+    """The last text of each cell but the highest, where cells hold about equally many rows."""
+    counts = rows.groupBy(column).agg(F.count(F.lit(1)).alias("n")).repartitionByRange(column)
+    counts = settle(counts.withColumn("_run", F.spark_partition_id()), "text_ranks")
+    before = Window.rowsBetween(Window.unboundedPreceding, -1)
+    runs = counts.groupBy("_run").agg(F.sum("n").alias("_n"))
+    starts = runs.select("_run", F.coalesce(F.sum("_n").over(before.orderBy("_run")), F.lit(0)).alias("_start"))
+    within = F.coalesce(F.sum("n").over(before.partitionBy("_run").orderBy(column)), F.lit(0))
+    ranks = counts.withColumn("_within", within).join(starts, "_run")
+    cell = F.floor((F.col("_start") + F.col("_within")) * cells / max(total, 1)).alias("cell")
+    return sorted(r["last"] for r in ranks.groupBy(cell).agg(F.max(column).alias("last")).collect())[:-1]
+
+
 def assign_shards(
     docs: DataFrame,
     key: str = "doc_id",
@@ -83,20 +95,26 @@ def assign_shards(
         F.col(key).alias("doc_id"),
         (F.octet_length(content).cast("long") + 16).alias("size"),
         F.crc32(content).alias("text_crc32"),
-        *[_as_number(docs, c).alias(f"_d{i}") for i, c in enumerate(dimensions)],
+        *[_sort_key(docs, c).alias(f"_d{i}") for i, c in enumerate(dimensions)],
     )
     rows = settle(rows, "shard_rows")
     steps = [i / (1 << bits) for i in range(1, 1 << bits)]
-    bounds = rows.agg(F.count(F.lit(1)), *[F.percentile_approx(f"_d{i}", steps, 10_000) for i in range(n)]).first()
-    total, cuts = bounds[0], [sorted(set(b or [])) for b in bounds[1:]]
+    texts = [i for i in range(n) if dict(rows.dtypes)[f"_d{i}"] == "string"]
+    numbers = [i for i in range(n) if i not in texts]
+    total, *bounds = rows.agg(F.count(F.lit(1)), *[F.percentile_approx(f"_d{i}", steps, 10_000) for i in numbers]).first()
+    cuts = {i: sorted(set(b or [])) for i, b in zip(numbers, bounds, strict=True)}
+    cuts |= {i: _text_cuts(rows, f"_d{i}", total, 1 << bits) for i in texts}
+
+    def cell(i: int) -> Column:
+        """How many cuts of a dimension lie below its value."""
+        return F.size(F.filter(F.array(*map(F.lit, cuts[i])), lambda cut: cut < F.col(f"_d{i}"))) if cuts[i] else F.lit(0)
 
     @F.pandas_udf("long")
-    def curve(*values: pd.Series) -> pd.Series:
-        cells = [np.searchsorted(np.array(c), v.to_numpy(), side="left") for c, v in zip(cuts, values, strict=True)]
+    def curve(*cells: pd.Series) -> pd.Series:
         return pd.Series(hilbert_index(np.stack(cells, axis=1), bits))
 
     order = ["curve", "text_crc32", "doc_id", "size"]
-    rows = rows.select("doc_id", "size", "text_crc32", curve(*[f"_d{i}" for i in range(n)]).alias("curve"))
+    rows = rows.select("doc_id", "size", "text_crc32", curve(*map(cell, range(n))).alias("curve"))
     runs = settle(rows.repartitionByRange(*order).withColumn("_run", F.spark_partition_id()), "shard_order")
     counts = runs.groupBy("_run").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)

@@ -107,6 +107,16 @@ def test_shards_are_even_and_round_trip(spark, scratch):
     assert hilbert.assign_shards(docs.where("false")).count() == 0
 
 
+def test_shards_tell_apart_sources_with_a_common_start(spark):
+    sources = [f"https://example.org/{'abcd'[i % 4]}" for i in range(80)]
+    docs = documents(spark, [f"text {i:02}" for i in range(80)], sources)
+    placed = hilbert.assign_shards(docs, shards=4).join(docs, "doc_id").groupBy("shard").agg(F.collect_set("source").alias("held"))
+    assert sorted(r["held"] for r in placed.collect()) == [[s] for s in sources[:4]]
+    unnamed = docs.withColumn("source", F.when(F.col("doc_id") % 4 != 0, F.col("source")))
+    placed = hilbert.assign_shards(unnamed, shards=4).join(unnamed, "doc_id")
+    assert placed.where("source is null").select("shard").distinct().count() == 1
+
+
 def test_ids_are_those_of_a_plain_tokenizer_call():
     from tokenizers import Tokenizer
 
