@@ -33,14 +33,13 @@ from adlens.llm.common import settle, text_of
 
 FREQUENT_WORDS = 1 << 20
 PARTITION_TOKENS = 700_000
-SAMPLED_TOKENS = 1_000_000  # n-grams of about so many tokens show how many have each count
 TOKENS_AT_ONCE = 500_000
 CACHED_WORDS = 500_000
 DISCOUNTED = 5  # counts up to this one are discounted
 
 END = b""  # no word is empty
 LEARN, SCORE = 1, 2
-WORD_COUNT, PAIR_COUNT, PAIR_SAMPLE, TRIGRAM_SAMPLE = range(4)
+WORD_COUNT, PAIR_COUNT, PAIRS_SEEN, TRIGRAMS_SEEN = range(4)
 
 
 def words_of(text: str) -> list[bytes]:
@@ -242,14 +241,12 @@ def back_off(counts: np.ndarray, lower: np.ndarray, discounts: np.ndarray, conte
 def count_shared(rows: DataFrame, vocabulary) -> DataFrame:
     """What partitions can't count by themselves: ``kind, context, word, partition, count``.
 
-    These are the rarer words of each partition (not counted yet), the word pairs
-    whose first word is spread over partitions, and a sample of all pairs and
-    trigrams, chosen by their hashes, each with its whole count.
+    These are the rarer words of each partition (not counted yet), and the word
+    pairs whose first word is spread over partitions, with their whole counts.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = vocabulary.value
-        share = np.uint64(min(1.0, SAMPLED_TOKENS / max(v.tokens, 1)) * (2**64 - 2**12))
 
         def rows_of(kind: int, keys: np.ndarray, context: np.ndarray, word: np.ndarray, partition: np.ndarray) -> pa.RecordBatch:
             at, number = _distinct(keys)
@@ -262,12 +259,9 @@ def count_shared(rows: DataFrame, vocabulary) -> DataFrame:
                 rare = ~_find(v.words, t.words)[1]
                 word, partition = t.words[rare], v.partition(t.before_that[rare], t.before[rare])
                 yield rows_of(WORD_COUNT, pair_key(word, partition.astype(np.uint64)), none, word, partition)
-            pairs = pair_key(t.before, t.words)
             spread = t.learned & v.is_spread(t.before)
-            yield rows_of(PAIR_COUNT, pairs[spread], t.before[spread], t.words[spread], none)
-            for kind, keys in ((PAIR_SAMPLE, pairs), (TRIGRAM_SAMPLE, pair_key(t.before_that, pairs))):
-                keys = keys[t.learned & (keys <= share)]
-                yield rows_of(kind, keys, keys, keys, none)
+            before, word = t.before[spread], t.words[spread]
+            yield rows_of(PAIR_COUNT, pair_key(before, word), before, word, none)
 
     parts = rows.mapInArrow(count, "kind int, context long, word long, partition int, count long")
     return parts.groupBy("kind", "context", "word", "partition").agg(F.sum("count").alias("count"))
@@ -343,14 +337,39 @@ def deal_trigrams(rows: DataFrame, vocabulary) -> DataFrame:
 TYPES = (pa.int32(), pa.int64(), pa.int32(), pa.int32())
 
 
-def score_partition(v: Vocabulary, discounts: list[np.ndarray], dealt: pd.DataFrame, shared: pd.DataFrame) -> Iterator[tuple]:
-    """For each run, its texts in this partition with the sums over their tokens: known words, base score and score."""
-    before_that, before, word = trigrams = np.empty((3, int(dealt["n"].sum())), np.uint64)
+def unpack_trigrams(v: Vocabulary, dealt: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """A partition's trigrams, as three rows of word hashes, and the text and uses of each."""
+    trigrams = np.empty((3, int(dealt["n"].sum())), np.uint64)
     a = 0
     for r in dealt.itertuples():
         trigrams[:, a : a + r.n] = _unpack_words(r.words, r.rare, r.n_words, v.words)[_unpack(r.trigrams, 3 * r.n, np.uint32)].reshape(3, r.n)
         a += r.n
-    texts = np.concatenate([_unpack(r.texts, r.n, np.uint32) for r in dealt.itertuples()])
+    return trigrams, np.concatenate([_unpack(r.texts, r.n, np.uint32) for r in dealt.itertuples()])
+
+
+def counts_of_counts(v: Vocabulary, dealt: pd.DataFrame) -> Iterator[tuple[int, int, int]]:
+    """How many of a partition's word pairs and trigrams were seen once, twice and so on: ``kind, count, n``.
+
+    Word pairs of spread words are left out, as no partition has all of them.
+    """
+    trigrams, texts = unpack_trigrams(v, dealt)
+    before_that, before, word = trigrams[:, (texts & LEARN) > 0]
+    pairs = pair_key(before, word)
+    for kind, keys in ((PAIRS_SEEN, pairs[~v.is_spread(before)]), (TRIGRAMS_SEEN, pair_key(before_that, pairs))):
+        seen = np.bincount(np.bincount(pd.factorize(keys)[0]), minlength=DISCOUNTED + 2)
+        yield from ((kind, r, int(seen[r])) for r in range(1, DISCOUNTED + 2))
+
+
+def score_partition(v: Vocabulary, dealt: pd.DataFrame, shared: pd.DataFrame) -> Iterator[tuple]:
+    """For each run, its texts in this partition with the sums over their tokens: known words, base score and score."""
+    seen: dict[int, dict[int, int]] = {PAIRS_SEEN: {}, TRIGRAMS_SEEN: {}}
+    is_seen = shared["kind"] >= PAIRS_SEEN
+    for r in shared[is_seen].itertuples():
+        seen[r.kind][r.word_count] = r.count
+    discounts, shared = [good_turing(n) for n in seen.values()], shared[~is_seen]
+
+    trigrams, texts = unpack_trigrams(v, dealt)
+    before_that, before, word = trigrams
     learned = (texts & LEARN) > 0
 
     other_context, other_word = (shared[c].to_numpy(np.int64).view(np.uint64) for c in ("context", "word"))
@@ -385,6 +404,15 @@ def score_partition(v: Vocabulary, discounts: list[np.ndarray], dealt: pd.DataFr
         a += r.n
 
 
+def to_all_partitions(seen: DataFrame, partitions: int, block: int = 4096) -> DataFrame:
+    """Add up counts of counts, and give the few sums to each of the partitions."""
+    sums = seen.groupBy("kind", "word_count").agg(F.sum("count").alias("count"))
+    starts = sums.withColumn("_start", F.explode(F.sequence(F.lit(0), F.lit(partitions - 1), F.lit(block))))
+    ends = F.least(F.col("_start") + block, F.lit(partitions)) - 1
+    none = F.lit(0).cast("long")  # nulls would turn the other rows' hashes into floats
+    return starts.select("kind", none.alias("context"), none.alias("word"), F.explode(F.sequence("_start", ends)).alias("partition"), "count", "word_count")
+
+
 def score_texts(
     docs: DataFrame,
     training: DataFrame | Column,
@@ -419,12 +447,6 @@ def score_texts(
     vocabulary = spark.sparkContext.broadcast(v)
     shared = settle(count_shared(rows, vocabulary), "shared_counts")
 
-    few = shared.where((F.col("kind") >= PAIR_SAMPLE) & (F.col("count") <= DISCOUNTED + 1)).groupBy("kind", "count").agg(F.count(F.lit(1)).alias("n"))
-    seen: dict[int, dict[int, int]] = {PAIR_SAMPLE: {}, TRIGRAM_SAMPLE: {}}
-    for r in few.collect():
-        seen[r["kind"]][r["count"]] = r["n"]
-    discounts = [good_turing(n) for n in seen.values()]
-
     places = [
         (int(w.view(np.int64)), int(p))
         for w, n in zip(v.spread_words, v.spread, strict=True)
@@ -435,12 +457,16 @@ def score_texts(
     pairs = shared.where(F.col("kind") == PAIR_COUNT).drop("partition").join(F.broadcast(places), "context")
     lookups = rare.unionByName(pairs).join(counts.withColumnRenamed("count", "word_count"), "word")
 
+    def count_seen(dealt: pd.DataFrame) -> pd.DataFrame:
+        found = counts_of_counts(vocabulary.value, dealt) if dealt["partition"].iloc[0] >= 0 else ()
+        return pd.DataFrame(found, columns=["kind", "word_count", "count"])
+
     def score(dealt: pd.DataFrame, lookups: pd.DataFrame) -> pd.DataFrame:
         out = []
         if len(dealt) and dealt["partition"].iloc[0] < 0:
             out = [(r.run, r.n, True, r.words, r.trigrams, r.texts, None) for r in dealt.itertuples()]
         elif len(dealt):
-            for run, texts, known, base, p in score_partition(vocabulary.value, discounts, dealt, lookups):
+            for run, texts, known, base, p in score_partition(vocabulary.value, dealt, lookups):
                 packed = _pack(texts.astype(np.uint32)), _pack(known.astype(np.uint32)), _pack(base), _pack(p)
                 out.append((run, len(texts), False, *packed))
         return pd.DataFrame(out, columns=["run", "n", "is_run", "a", "b", "c", "d"])
@@ -457,8 +483,14 @@ def score_texts(
         table = pd.DataFrame({"doc_id": doc_id, "n_tokens": lengths, "n_known": sums[0].astype(np.int64), "base": sums[1], "score": sums[2]})
         return table[(uses & SCORE) > 0]
 
-    dealt = deal_trigrams(rows, vocabulary).groupBy("partition").cogroup(lookups.groupBy("partition"))
-    sums = dealt.applyInPandas(score, "run long, n int, is_run boolean, a binary, b binary, c binary, d binary")
+    # The trigrams are shuffled once: this counts them and then scores them where they lie.
+    dealt = deal_trigrams(rows, vocabulary).groupBy("partition")
+    seen = dealt.applyInPandas(count_seen, "kind int, word_count long, count long")
+    spread_pairs = shared.where((F.col("kind") == PAIR_COUNT) & (F.col("count") <= DISCOUNTED + 1))
+    spread_pairs = spread_pairs.groupBy(F.col("count").alias("word_count")).agg(F.count(F.lit(1)).alias("count"))
+    spread_pairs = spread_pairs.withColumn("kind", F.lit(PAIRS_SEEN))
+    lookups = lookups.unionByName(to_all_partitions(seen.unionByName(spread_pairs), v.partitions))
+    sums = dealt.cogroup(lookups.groupBy("partition")).applyInPandas(score, "run long, n int, is_run boolean, a binary, b binary, c binary, d binary")
     scored = sums.groupBy("run").applyInPandas(add_up, "doc_id long, n_tokens long, n_known long, base double, score double")
     even = float(np.log10(v.tokens + v.distinct + 1))
     return scored.select(
