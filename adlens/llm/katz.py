@@ -10,7 +10,8 @@ The n-grams are partitioned by their middle word. A trigram then lies beside the
 pair that it backs off to, so one shuffle brings together all that counting, weighing
 and scoring need. There are as many partitions as the corpus needs to keep each one
 small. A word too frequent for one partition is spread over several by the word before
-it; each of these gets the counts of its word pairs.
+it; each of these gets the whole counts of the word pairs found there, and the sums over
+all pairs of that word.
 
 Words are known by 64-bit hashes. The counts of frequent words are held by every task,
 and those of all others are joined to the partitions that need them.
@@ -18,6 +19,7 @@ and those of all others are joined to the partitions that need them.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -26,7 +28,7 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adlens.llm.common import settle, text_of
@@ -175,6 +177,13 @@ def _find(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return at, np.append(table, np.uint64(0))[at] == values if len(table) else np.zeros(len(values), bool)
 
 
+def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The value of each wanted key, or 0 without one."""
+    order = np.argsort(keys)
+    at, found = _find(keys[order], wanted)
+    return np.where(found, np.append(values[order], 0)[at], 0)
+
+
 def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A place of each distinct key, and the number of every key among them."""
     number, values = pd.factorize(keys)
@@ -219,52 +228,71 @@ def build_vocabulary(counts: DataFrame, frequent: int = FREQUENT_WORDS, partitio
     )
 
 
-def back_off(counts: np.ndarray, lower: np.ndarray, discounts: np.ndarray, context: np.ndarray | None = None) -> np.ndarray:
+def back_off(
+    counts: np.ndarray, lower: np.ndarray, discounts: np.ndarray, context: np.ndarray | None = None, whole: tuple[np.ndarray, np.ndarray] | None = None
+) -> np.ndarray:
     """P(word | context) for distinct pairs of a context and a word.
 
     ``counts`` says how often each was seen and ``lower`` is the word's probability
     in the shorter context. ``context`` numbers the contexts; without it there is
-    one. All words seen after a context must be given.
+    one. All words seen after a context must be given, unless ``whole`` names the
+    context and holds its sums: of counts, of discounted counts and of ``lower``.
     """
     context = np.zeros(len(counts), np.int64) if context is None else context
-    total = np.bincount(context, counts)
-    p = _discounted(counts, discounts) / np.maximum(total, 1)[context]
-    kept = np.bincount(context, p)
-    left = 1 - np.bincount(context, np.where(counts > 0, lower, 0.0))
+    sums = np.stack([np.bincount(context, x) for x in (counts, _discounted(counts, discounts), np.where(counts > 0, lower, 0.0))])
+    if whole:
+        sums[:, whole[0]] = whole[1]
+    total, kept, left = sums[0], sums[1] / np.maximum(sums[0], 1), 1 - sums[2]
     some_left = left > 1e-12
     freed = np.where(some_left, np.maximum(1 - kept, 1 / (total + 1)), 0.0)  # at least one event, if nothing was discounted
-    seen = p * ((1 - freed) / np.where(kept > 0, kept, 1))[context]
+    seen = _discounted(counts, discounts) * ((1 - freed) / np.where(kept > 0, kept, 1) / np.maximum(total, 1))[context]
     weight = np.where(some_left & (total > 0), freed / np.where(some_left, left, 1), 1.0)
     return np.where(counts > 0, seen, weight[context] * lower)
 
 
-def count_shared(rows: DataFrame, vocabulary) -> DataFrame:
-    """What partitions can't count by themselves: ``kind, context, word, partition, count``.
+def count_shared(rows: DataFrame, vocabulary, counts: DataFrame) -> DataFrame:
+    """What partitions can't count by themselves: ``kind, context, word, partition, count, word_count, first``.
 
-    These are the rarer words of each partition (not counted yet), and the word
-    pairs whose first word is spread over partitions, with their whole counts.
+    These are the rarer words of each partition, and the word pairs there whose first
+    word is spread over partitions. ``count`` is a pair's count over all partitions,
+    of which one row is marked as the ``first``. Words not seen in training are left out.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = vocabulary.value
-
-        def rows_of(kind: int, keys: np.ndarray, context: np.ndarray, word: np.ndarray, partition: np.ndarray) -> pa.RecordBatch:
-            at, number = _distinct(keys)
-            columns = context[at].view(np.int64), word[at].view(np.int64), partition[at].astype(np.int32), np.bincount(number)
-            return _batch("kind context word partition count", np.full(len(at), kind, np.int32), *columns)
-
         for t in read_tokens(batches):
-            none = np.zeros(len(t.words), np.uint64)
-            if len(v.words) < v.distinct:
-                rare = ~_find(v.words, t.words)[1]
-                word, partition = t.words[rare], v.partition(t.before_that[rare], t.before[rare])
-                yield rows_of(WORD_COUNT, pair_key(word, partition.astype(np.uint64)), none, word, partition)
-            spread = t.learned & v.is_spread(t.before)
-            before, word = t.before[spread], t.words[spread]
-            yield rows_of(PAIR_COUNT, pair_key(before, word), before, word, none)
+            partition = v.partition(t.before_that, t.before)
+            for kind, chosen in ((WORD_COUNT, ~_find(v.words, t.words)[1]), (PAIR_COUNT, v.is_spread(t.before))):
+                word, there, learned = t.words[chosen], partition[chosen], t.learned[chosen]
+                context = t.before[chosen] if kind == PAIR_COUNT else np.zeros(len(word), np.uint64)
+                at, number = _distinct(pair_key(pair_key(context, word), there.astype(np.uint64)))
+                n = np.bincount(number, learned, len(at)).astype(np.int64)
+                yield _batch("kind context word partition count", np.full(len(at), kind, np.int32), context[at].view(np.int64), word[at].view(np.int64), there[at], n)
 
     parts = rows.mapInArrow(count, "kind int, context long, word long, partition int, count long")
-    return parts.groupBy("kind", "context", "word", "partition").agg(F.sum("count").alias("count"))
+    parts = parts.groupBy("kind", "context", "word", "partition").agg(F.sum("count").alias("count"))
+    everywhere = Window.partitionBy("kind", "context", "word")
+    whole = parts.repartition("word").select(  # as the join below needs it
+        "kind",
+        "context",
+        "word",
+        "partition",
+        F.sum("count").over(everywhere).alias("count"),
+        (F.col("partition") == F.min("partition").over(everywhere)).alias("first"),
+    )
+    return whole.join(counts.withColumnRenamed("count", "word_count"), "word")
+
+
+def sum_spread_pairs(v: Vocabulary, shared: DataFrame) -> np.ndarray:
+    """For each spread word its pairs' total count, the sum of their second words' probabilities, and how many have each low count."""
+    factors = F.array(*[F.lit(float(d)) for d in (1.0, *v.discounts, 1.0)])
+    p = F.col("word_count") * F.get(factors, F.least("word_count", F.lit(DISCOUNTED + 1)).cast("int")) / (v.tokens + 1)
+    low = [F.count_if(F.col("count") == r).alias(f"n{r}") for r in range(1, DISCOUNTED + 2)]
+    pairs = shared.where((F.col("kind") == PAIR_COUNT) & F.col("first") & (F.col("count") > 0))
+    table = pairs.groupBy("context").agg(F.sum("count").alias("total"), F.sum(p).alias("lower"), *low).toPandas()
+    sums = np.zeros((len(v.spread_words), DISCOUNTED + 3))
+    sums[_find(v.spread_words, table["context"].to_numpy(np.int64).view(np.uint64))[0]] = table.drop(columns="context").to_numpy(float)
+    return sums
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -360,12 +388,12 @@ def counts_of_counts(v: Vocabulary, dealt: pd.DataFrame) -> Iterator[tuple[int,
         yield from ((kind, r, int(seen[r])) for r in range(1, DISCOUNTED + 2))
 
 
-def score_partition(v: Vocabulary, dealt: pd.DataFrame, shared: pd.DataFrame) -> Iterator[tuple]:
+def score_partition(v: Vocabulary, spread: np.ndarray, dealt: pd.DataFrame, shared: pd.DataFrame) -> Iterator[tuple]:
     """For each run, its texts in this partition with the sums over their tokens: known words, base score and score."""
-    seen: dict[int, dict[int, int]] = {PAIRS_SEEN: {}, TRIGRAMS_SEEN: {}}
+    seen = {PAIRS_SEEN: Counter(dict(enumerate(spread[:, 2:].sum(0), 1))), TRIGRAMS_SEEN: Counter()}
     is_seen = shared["kind"] >= PAIRS_SEEN
     for r in shared[is_seen].itertuples():
-        seen[r.kind][r.word_count] = r.count
+        seen[r.kind][r.word_count] += r.count
     discounts, shared = [good_turing(n) for n in seen.values()], shared[~is_seen]
 
     trigrams, texts = unpack_trigrams(v, dealt)
@@ -377,18 +405,19 @@ def score_partition(v: Vocabulary, dealt: pd.DataFrame, shared: pd.DataFrame) ->
     pair_count, word_count = (shared[c].to_numpy(np.int64) for c in ("count", "word_count"))
 
     # Word pairs: those of spread words come with their whole counts, all others are counted here.
-    first, second = np.append(before, other_context[is_pair]), np.append(word, other_word[is_pair])
-    at, pair = _distinct(pair_key(first, second))
-    times = np.bincount(pair, np.append(learned & ~v.is_spread(before), pair_count[is_pair])).astype(np.int64)
-    place, held = _find(v.words, second[at])
-    count = np.where(held, np.append(v.counts, 0)[place], 0)
-    order = np.argsort(other_word)
-    place, rare = _find(other_word[order], second[at])
-    count = np.where(rare, np.append(word_count[order], 0)[place], count)
-    context, _ = pd.factorize(first[at])
-    p_pair = back_off(times, v.probability(count), discounts[0], context)
-
-    pair = pair[: len(word)]
+    at, pair = _distinct(pair_key(before, word))
+    first, second = before[at], word[at]
+    times = np.bincount(pair, learned).astype(np.int64)
+    is_spread = v.is_spread(first)
+    times[is_spread] = _look_up(pair_key(other_context, other_word)[is_pair], pair_count[is_pair], pair_key(first, second)[is_spread])
+    place, held = _find(v.words, second)
+    count = np.where(held, np.append(v.counts, 0)[place], _look_up(other_word, word_count, second))
+    context, firsts = pd.factorize(first)
+    number, wide = _find(v.spread_words, firsts)
+    total, lower, low = spread[number[wide], 0], spread[number[wide], 1], spread[number[wide], 2:-1]
+    whole = np.flatnonzero(wide), np.stack([total, total - low @ ((1 - discounts[0]) * np.arange(1, DISCOUNTED + 1)), lower])
+    p_pair = back_off(times, v.probability(count), discounts[0], context, whole)
+
     contexts = pair_key(before_that, before)
     at, trigram = _distinct(pair_key(contexts, word))
     context, _ = pd.factorize(contexts[at])
@@ -445,17 +474,8 @@ def score_texts(
     counts = settle(count_words(rows), "word_counts")
     v = build_vocabulary(counts, frequent, partition_tokens)
     vocabulary = spark.sparkContext.broadcast(v)
-    shared = settle(count_shared(rows, vocabulary), "shared_counts")
-
-    places = [
-        (int(w.view(np.int64)), int(p))
-        for w, n in zip(v.spread_words, v.spread, strict=True)
-        for p in set(v.partition(np.arange(n, dtype=np.uint64), np.full(n, w)).tolist())
-    ]
-    places = spark.createDataFrame(places, "context long, partition int")
-    rare = shared.where(F.col("kind") == WORD_COUNT)
-    pairs = shared.where(F.col("kind") == PAIR_COUNT).drop("partition").join(F.broadcast(places), "context")
-    lookups = rare.unionByName(pairs).join(counts.withColumnRenamed("count", "word_count"), "word")
+    shared = settle(count_shared(rows, vocabulary, counts), "shared_counts")
+    spread = spark.sparkContext.broadcast(sum_spread_pairs(v, shared))  # at most one row for each frequent word
 
     def count_seen(dealt: pd.DataFrame) -> pd.DataFrame:
         found = counts_of_counts(vocabulary.value, dealt) if dealt["partition"].iloc[0] >= 0 else ()
@@ -466,7 +486,7 @@ def score_texts(
         if len(dealt) and dealt["partition"].iloc[0] < 0:
             out = [(r.run, r.n, True, r.words, r.trigrams, r.texts, None) for r in dealt.itertuples()]
         elif len(dealt):
-            for run, texts, known, base, p in score_partition(vocabulary.value, dealt, lookups):
+            for run, texts, known, base, p in score_partition(vocabulary.value, spread.value, dealt, lookups):
                 packed = _pack(texts.astype(np.uint32)), _pack(known.astype(np.uint32)), _pack(base), _pack(p)
                 out.append((run, len(texts), False, *packed))
         return pd.DataFrame(out, columns=["run", "n", "is_run", "a", "b", "c", "d"])
@@ -486,10 +506,7 @@ def score_texts(
     # The trigrams are shuffled once: this counts them and then scores them where they lie.
     dealt = deal_trigrams(rows, vocabulary).groupBy("partition")
     seen = dealt.applyInPandas(count_seen, "kind int, word_count long, count long")
-    spread_pairs = shared.where((F.col("kind") == PAIR_COUNT) & (F.col("count") <= DISCOUNTED + 1))
-    spread_pairs = spread_pairs.groupBy(F.col("count").alias("word_count")).agg(F.count(F.lit(1)).alias("count"))
-    spread_pairs = spread_pairs.withColumn("kind", F.lit(PAIRS_SEEN))
-    lookups = lookups.unionByName(to_all_partitions(seen.unionByName(spread_pairs), v.partitions))
+    lookups = shared.drop("first").unionByName(to_all_partitions(seen, v.partitions))
     sums = dealt.cogroup(lookups.groupBy("partition")).applyInPandas(score, "run long, n int, is_run boolean, a binary, b binary, c binary, d binary")
     scored = sums.groupBy("run").applyInPandas(add_up, "doc_id long, n_tokens long, n_known long, base double, score double")
     even = float(np.log10(v.tokens + v.distinct + 1))
