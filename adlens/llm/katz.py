@@ -27,6 +27,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -295,10 +296,13 @@ def sum_spread_pairs(v: Vocabulary, shared: DataFrame) -> np.ndarray:
     return sums
 
 
+COMPRESSOR = zstandard.ZstdCompressor(level=1)  # kept, as it costs more to set up than to pack a small partition
+
+
 def _pack(values: np.ndarray) -> bytes:
     """Compressed numbers, with bytes of the same weight side by side."""
     planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T)
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
+    return COMPRESSOR.compress(planes.tobytes())
 
 
 def _unpack(packed: bytes, n: int, kind) -> np.ndarray:
@@ -346,23 +350,19 @@ def deal_trigrams(rows: DataFrame, vocabulary) -> DataFrame:
             bounds = np.flatnonzero(np.diff(partition[order], prepend=-1, append=-1))
             texts = (t.text * np.uint32(4) + t.uses[t.text])[order]
             trigrams = np.stack([before_that[order], before[order], code[order]])
-            number = np.zeros(len(kinds), np.uint32)
+            packed = []
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
-                used = np.zeros(len(kinds), bool)
-                used[trigrams[:, a:b]] = True
+                used, number = np.unique(trigrams[:, a:b].ravel(), return_inverse=True)
                 words = kinds[used]
-                number[used] = np.arange(len(words))
-                packed = *_pack_words(words, v.words), _pack(number[trigrams[:, a:b]].ravel()), _pack(texts[a:b])
-                yield _batch(names, *[pa.array([x], y) for x, y in zip((int(partition[order[a]]), run, b - a, len(words)), TYPES, strict=True)], *[[x] for x in packed])
+                packed.append((int(partition[order[a]]), run, b - a, len(words), *_pack_words(words, v.words), _pack(number.astype(np.uint32)), _pack(texts[a:b])))
             ids = np.array([i or 0 for i in t.ids], np.int64)
             uses = t.uses + np.array([4 * (i is None) for i in t.ids], np.uint8)
-            packed = _pack(ids), b"", _pack(t.lengths.astype(np.int64)), _pack(uses)
-            yield _batch(names, *[pa.array([x], y) for x, y in zip((-1 - run % 1024, run, len(ids), 0), TYPES, strict=True)], *[[x] for x in packed])
-
+            packed.append((-1 - run % 1024, run, len(ids), 0, _pack(ids), b"", _pack(t.lengths.astype(np.int64)), _pack(uses)))
+            yield _batch(names, *map(pa.array, zip(*packed, strict=True), TYPES))
     return rows.mapInArrow(deal, "partition int, run long, n int, n_words int, words binary, rare binary, trigrams binary, texts binary")
 
 
-TYPES = (pa.int32(), pa.int64(), pa.int32(), pa.int32())
+TYPES = (pa.int32(), pa.int64(), pa.int32(), pa.int32(), *[pa.binary()] * 4)
 
 
 def unpack_trigrams(v: Vocabulary, dealt: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
