@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from adlens.operators.matching import POINT_COLUMNS
 from adlens.plans import inputs
-from adlens.plans.matching import MATCH_SCHEMA, pair_outcomes, repeated_matches
+from adlens.plans.matching import MATCH_SCHEMA, repeated_matches, write_outcomes
 from adlens.schemas import MATCH_COLUMNS
 from adlens.session import new_run_dir
 from adlens.sources.changelog import log_path, read_log
@@ -64,8 +64,7 @@ def run_increment(
         pings = inputs.pings_of(clean_records("client", batch, dedupe=False))
         rules = inputs.versions_of("rule", clean_records("rule", raws["rule"], dedupe=False))
         ads = inputs.versions_of("ad", clean_records("ad", raws["ad"], dedupe=False))
-        outcomes = pair_outcomes(pings, rules, ads)
-        write_table(outcomes, f"{pairs_dir}/from_seq={first}", mode="overwrite", partition_by=["outcome"])
+        write_outcomes(pings, rules, ads, f"{pairs_dir}/from_seq={first}", "overwrite")
         spark.createDataFrame([(first, int(top))], "first_seq long, high_water long").write.mode("append").parquet(
             f"{state_dir}/marks"
         )

@@ -2,7 +2,7 @@
 
 import re
 
-from adlens.plans import inputs, matching
+from adlens.plans import audit, inputs, matching
 from adlens.plans.matching import pair_outcomes
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -54,3 +54,34 @@ def test_byte_bound_also_forces_the_salted_join(spark, sf0001):
         assert "_salt" in _plan(matching.match_pings(spark, sf0001))
     finally:
         spark.conf.unset("spark.adlens.broadcastMaxBytes")
+
+
+def test_a_long_client_log_is_dealt_to_more_tasks(spark, sf0001, monkeypatch):
+    before = inputs.pings(spark, sf0001)
+    monkeypatch.setattr(inputs, "PINGS_PER_TASK", 50)
+    dealt = inputs.pings(spark, sf0001)
+    assert _plan(dealt).count("Exchange hashpartitioning") == 1
+    assert dealt.rdd.getNumPartitions() >= before.count() // 50
+    assert dealt.exceptAll(before).count() == 0
+    assert before.exceptAll(dealt).count() == 0
+
+
+def test_matches_are_written_without_sorting_their_texts(spark, sf0001):
+    sides = [inputs.pings(spark, sf0001), inputs.versions(spark, sf0001, "rule"), inputs.versions(spark, sf0001, "ad")]
+    parts = [matching.outcome_rows(*sides, outcome) for outcome in ("match", "unroutable")]
+    assert all("Sort [" not in _plan(part) for part in parts)
+    whole = pair_outcomes(*sides)
+    assert whole.exceptAll(parts[0].union(parts[1])).count() == 0
+    assert whole.count() == sum(part.count() for part in parts)
+
+
+def test_log_lines_of_an_ad_lie_side_by_side(spark, sf0001):
+    lines = matching.match_log_lines(spark, sf0001)
+    assert all(path.endswith(".gz") for path in lines.inputFiles())
+    ads = [re.search(r'"ad_announcement_id":"([^"]*)"', row["line"]).group(1) for row in spark.read.text(lines.inputFiles()[0]).withColumnRenamed("value", "line").collect()]
+    assert ads == sorted(ads)
+
+
+def test_pings_with_the_same_rules_lie_side_by_side(spark, sf0001):
+    parts = audit.client_rule_list(spark, sf0001).select("ts").rdd.glom().collect()
+    assert any(parts) and all([r["ts"] for r in part] == sorted(r["ts"] for r in part) for part in parts)
