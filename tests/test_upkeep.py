@@ -34,6 +34,27 @@ def test_each_partner_gets_its_own_matches(spark, scratch):
     assert idle.count() == 0 and "ruleId" in idle.columns
 
 
+def test_deliveries_move_matches_without_their_texts(spark, scratch, monkeypatch):
+    text = "made up for the test " * 100
+    folder = write_logs(
+        spark,
+        scratch,
+        client=[(f"c{i}", at(5), i, client(f"c{i}")) for i in range(400)],
+        rule=[("r", at(0), 1, rule("r", "a"))],
+        ad=[("a", at(0), 1, ad("a", text=text, partner="p"))],
+        partner=[("p", at(0), 1, partner("p"))],
+    )
+    monkeypatch.setattr(delivery, "MATCHES_PER_FILE", 100)
+    matches, partners = matching.ad_matches(spark, folder), inputs.current(spark, folder, "partner")
+    delivery.deliver_matches(matches.union(matches), partners, f"{scratch}/out")
+    records = delivery.read_deliveries(spark, f"{scratch}/out")
+    assert records.where(F.col("announcementText") == text).select("clientId").distinct().count() == records.count() == 400
+    assert len(records.inputFiles()) > 1  # a partner with many matches is not left to one task
+    moved = delivery.matches_once(matches, delivery.shown_ads(matches, partners), delivered=True)
+    assert "announcement_text" not in moved.columns
+    assert moved._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_profiles_are_completed_since_the_last_deletion(spark, scratch):
     folder = write_logs(
         spark,
