@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators.joins import lookup_join
+from adlens.operators.joins import lookup_join, settle
 from adlens.operators.matching import match_at_time
 from adlens.plans import inputs
 from adlens.plans.matching import MATCH_SCHEMA, run_matching
@@ -26,6 +26,17 @@ def flag_late(clean: DataFrame, allowed_lag_seconds: int = 3600) -> DataFrame:
     return arrived.withColumn("late", lag > allowed_lag_seconds * 1_000_000).withColumn("ts", F.col("event_ts")).drop("event_ts")
 
 
+def kept_matches(stored: DataFrame, touched: DataFrame, removed: DataFrame) -> DataFrame:
+    """The rows of a match log without those in ``removed``, all of which are of rules in ``touched`` (``_touched``).
+
+    Rows of other rules, mostly nearly all, stay where they lie and are not moved between tasks.
+    """
+    of_rule = [("rule_id", "_touched", False)]
+    again = lookup_join(stored, touched, of_rule, how="left_semi", salt_by=["seq"])
+    again = again.join(removed.select("seq", "rule_id"), ["seq", "rule_id"], "left_anti").select(*stored.columns)
+    return again.union(lookup_join(stored, touched, of_rule, how="left_anti", salt_by=["seq"]))
+
+
 def repair_matches(spark: SparkSession, data_dir: str, stored: DataFrame, out_dir: str) -> DataFrame:
     """Correct a stored match log whose matches were made before late rule and ad records arrived.
 
@@ -38,7 +49,7 @@ def repair_matches(spark: SparkSession, data_dir: str, stored: DataFrame, out_di
     late = {log: flag_late(clean[log]).where("late").select(inputs.KEY[log]).distinct() for log in clean}
     late_ads = late["ad"].withColumnRenamed("ad_id", "ad_announcement_id")
     naming = clean["rule"].join(late_ads, "ad_announcement_id", "left_semi").select("rule_id")
-    touched = late["rule"].union(naming).distinct()
+    touched = settle(late["rule"].union(naming).distinct())
 
     rules = inputs.versions_of("rule", clean["rule"]).join(touched, "rule_id", "left_semi")
     now = match_at_time(inputs.pings(spark, data_dir), rules, inputs.versions_of("ad", clean["ad"]))
@@ -50,7 +61,7 @@ def repair_matches(spark: SparkSession, data_dir: str, stored: DataFrame, out_di
     write_table(changed.select(action, *MATCH_COLUMNS), f"{out_dir}/corrections")
 
     corrections = spark.read.parquet(f"{out_dir}/corrections")
-    kept = stored.join(corrections.where("action = 'remove'").select("seq", "rule_id"), ["seq", "rule_id"], "left_anti")
+    kept = kept_matches(stored, known, corrections.where("action = 'remove'"))
     added = corrections.where("action = 'add'").select(*MATCH_COLUMNS)
     write_table(kept.select(*MATCH_COLUMNS).union(added), f"{out_dir}/match_log")
     return corrections

@@ -41,6 +41,22 @@ def test_late_records_are_worked_into_the_match_log(spark, scratch):
     assert corrections.repair_matches(spark, folder, fixed, f"{scratch}/again").isEmpty()
 
 
+def test_matches_of_untouched_rules_are_not_moved(spark, scratch):
+    row = "client_id string, rule_id string, seq long"
+    spark.createDataFrame([("c1", "r1", 1), ("c1", "r2", 1), ("c2", "r1", 2), ("c3", None, 3)], row).write.parquet(f"{scratch}/log")
+    stored, removed = spark.read.parquet(f"{scratch}/log"), spark.createDataFrame([("c1", "r1", 1)], row)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = corrections.kept_matches(stored, spark.createDataFrame([("r1",)], "_touched string"), removed)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.client_id, r.seq) for r in kept.collect()) == [("c1", 1), ("c2", 2), ("c3", 3)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    untouched = plan[plan.rindex("LeftAnti") :]
+    assert "Exchange hashpartitioning" in plan and "Exchange hashpartitioning" not in untouched
+
+
 def test_a_deleted_client_leaves_no_profile_and_no_match(spark, scratch):
     gone = [C(1, 1, "gone"), C(1, 1, "gone"), C(2, 2, "gone"), ("gone", at(3), 3, None)]
     back = [C(1, 4, "back"), ("back", at(2), 5, None), C(3, 6, "back")]
