@@ -19,7 +19,7 @@ from adlens.operators.state import bucket_seconds_for, with_previous
 from adlens.operators.matching import POINT_COLUMNS, ad_side, attach_ads, rule_side, satisfied_pairs
 from adlens.plans import inputs
 from adlens.session import work_root
-from adlens.plans.matching import match_pings, snapshot_matches, with_partners
+from adlens.plans.matching import match_ids, match_pings, snapshot_matches, with_partners
 from adlens.plans.reference_sql import (
     SNAPSHOT_MATCHES,
     MATCH_KEY_SQL,
@@ -538,10 +538,16 @@ def client_eligibility_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def client_ad_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per (client, ad): distinct pings and rules through which the client became eligible."""
-    return match_pings(spark, data_dir).groupBy("client_id", "ad_announcement_id").agg(
-        F.countDistinct("seq").alias("pings"),
-        F.countDistinct("rule_id").alias("rules"),
+    """Per (client, ad): distinct pings and rules through which the client became eligible.
+
+    A ping's matches lie in one task, so they are first reduced to one row per ad with the
+    set of its rules. A client meets few different sets, however many pings it sends.
+    """
+    shown = match_ids(spark, data_dir).groupBy("seq", "ts", "client_id", "ad_announcement_id")
+    per_ping = shown.agg(F.array_sort(F.collect_set("rule_id")).alias("_rules"))
+    return per_ping.groupBy("client_id", "ad_announcement_id").agg(
+        F.count("*").alias("pings"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("_rules")))).cast("long").alias("rules"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )

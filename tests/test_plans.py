@@ -2,7 +2,7 @@
 
 import re
 
-from adlens.plans import audit, inputs, matching
+from adlens.plans import audit, inputs, matching, reports
 from adlens.plans.matching import pair_outcomes
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -85,3 +85,11 @@ def test_log_lines_of_an_ad_lie_side_by_side(spark, sf0001):
 def test_pings_with_the_same_rules_lie_side_by_side(spark, sf0001):
     parts = audit.client_rule_list(spark, sf0001).select("ts").rdd.glom().collect()
     assert any(parts) and all([r["ts"] for r in part] == sorted(r["ts"] for r in part) for part in parts)
+
+
+def test_frequencies_move_each_match_once(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(inputs, "PINGS_PER_TASK", 50)
+    plan = _plan(reports.client_ad_frequency(spark, sf0001))
+    assert "Expand" not in plan
+    moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "ad_announcement_id" in line]
+    assert len(moved) == 1, moved
