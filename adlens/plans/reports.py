@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.functions.constraints import age_ok, city_ok, country_ok, lower_list, rule_satisfied, sex_ok
-from adlens.functions.keys import utc_day
+from adlens.functions.keys import match_key, utc_day
 from adlens.operators.joins import lookup_join
 from adlens.operators.state import bucket_seconds_for, with_previous
 from adlens.operators.matching import POINT_COLUMNS, ad_side, attach_ads, rule_side, satisfied_pairs
@@ -603,9 +603,12 @@ def partner_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match keys that stand for more than one (client, rule, ad) triple."""
-    triples = match_pings(spark, data_dir).select("match_key", "client_id", "rule_id", "ad_announcement_id").distinct()
-    return triples.groupBy("match_key").agg(F.count("*").alias("triples")).where(F.col("triples") > 1)
+    """Match keys that stand for more than one (client, rule, ad) triple.
+
+    The key follows from the triple, so only triples are told apart and the key is made once for each.
+    """
+    triples = match_ids(spark, data_dir).select("client_id", "rule_id", "ad_announcement_id").distinct()
+    return triples.groupBy(match_key().alias("match_key")).agg(F.count("*").alias("triples")).where(F.col("triples") > 1)
 
 
 # ---------------------------------------------------------------- client log activity

@@ -93,3 +93,9 @@ def test_frequencies_move_each_match_once(spark, sf0001, monkeypatch):
     assert "Expand" not in plan
     moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "ad_announcement_id" in line]
     assert len(moved) == 1, moved
+
+
+def test_match_keys_are_made_once_for_each_triple(spark, sf0001):
+    plan = _plan(reports.match_key_collisions(spark, sf0001))
+    exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert not any("match_key" in line and "client_id" in line for line in exchanges), exchanges
