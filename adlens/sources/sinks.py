@@ -12,8 +12,11 @@ from adlens.session import new_run_dir
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists", partition_by=None) -> None:
-    """Write a Parquet table; by default the path must not exist yet, so nothing is ever replaced."""
-    w = df.write.mode(mode)
+    """Write a Parquet table; by default the path must not exist yet, so nothing is ever replaced.
+
+    Match rows repeat ids and texts, which Zstandard packs into about half the room of Spark's default.
+    """
+    w = df.write.mode(mode).option("compression", "zstd")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

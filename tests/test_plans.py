@@ -87,6 +87,11 @@ def test_pings_with_the_same_rules_lie_side_by_side(spark, sf0001):
     assert any(parts) and all([r["ts"] for r in part] == sorted(r["ts"] for r in part) for part in parts)
 
 
+def test_match_logs_are_packed_closely(spark, sf0001):
+    files = matching.ad_matches(spark, sf0001).inputFiles()
+    assert files and all(path.endswith(".zstd.parquet") for path in files)
+
+
 def test_frequencies_move_each_match_once(spark, sf0001, monkeypatch):
     monkeypatch.setattr(inputs, "PINGS_PER_TASK", 50)
     plan = _plan(reports.client_ad_frequency(spark, sf0001))
