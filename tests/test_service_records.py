@@ -71,6 +71,12 @@ def test_an_avro_dump_shows_misspelt_fields_too(spark, scratch):
     assert [(r.seq, r.reason) for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()] == [(2, "unknown_field")]
 
 
+def test_avro_changelogs_are_packed_closely(spark, sf0001, scratch):
+    write_log(read_log(spark, log_path(sf0001, "rule"), "rule"), f"{scratch}/rule", "rule", "avro")
+    files = spark.read.format("binaryFile").load(f"{scratch}/rule")
+    assert all(b"avro.codec\x0edeflate" in bytes(row.content) for row in files.select("content").collect())
+
+
 def test_the_avro_match_log_after_redelivery_and_restart(spark, sf0001, scratch):
     logs = {log: read_log(spark, log_path(sf0001, log), log) for log in ("client", "rule", "ad")}
     for log in ("rule", "ad"):
