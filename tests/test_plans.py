@@ -2,8 +2,11 @@
 
 import re
 
+from pyspark.sql import functions as F
+
 from adlens.plans import audit, inputs, matching, reports
 from adlens.plans.matching import pair_outcomes
+from tests.builders import at, client, rule, write_logs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -104,3 +107,11 @@ def test_match_keys_are_made_once_for_each_triple(spark, sf0001):
     plan = _plan(reports.match_key_collisions(spark, sf0001))
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert not any("match_key" in line and "client_id" in line for line in exchanges), exchanges
+
+
+def test_verdicts_are_spread_over_all_cores(spark, scratch):
+    clients = [(f"c{i}", at(0), i, client(f"c{i}", city="Oslo")) for i in range(200)]
+    logs = write_logs(spark, scratch, client=clients, rule=[("r", at(0), 1, rule("r", "a", cities=["oslo"]))])
+    verdicts = reports.constraint_verdicts(spark, logs)
+    assert verdicts.where("satisfied").count() == 200
+    assert verdicts.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
